@@ -14,6 +14,9 @@ from pyspark.sql import functions as F
 
 from stockledger.functions.money import delivery_date, price_with_tax
 from stockledger.operators import quality as Q
+from stockledger.operators.allocation import allocate_stock
+from stockledger.operators.numbering import dense_number
+from stockledger.plans import ordering as O
 from stockledger.plans import reports as R
 from stockledger.schemas import DEFAULT_POLICY, MASTER_TABLES, PRIMARY_KEYS
 from stockledger.sources.tables import Tables, new_output_path, write_table
@@ -340,3 +343,66 @@ def load_master_data(spark, data_dir):
         )
         flagged.append((table, marked))
     return Q.load_summary(flagged)
+
+
+# ---------------------------------------------------------------- ordering
+
+
+
+def _requests(t: Tables) -> DataFrame:
+    return Q.distinct_requests(t.order_requests)
+
+
+def order_allocate_stock(spark, data_dir):
+    """Status, shipped units and stock after each order request."""
+    t = _t(spark, data_dir)
+    return allocate_stock(_requests(t), t.products, t.customers)
+
+
+def stockout_products(spark, data_dir):
+    """Products that turned away requests for lack of stock, for reordering."""
+    t = _t(spark, data_dir)
+    requests = _requests(t)
+    outcomes = allocate_stock(requests, t.products, t.customers)
+    return O.stockout_products(outcomes, requests, t.products)
+
+
+def assign_identity(spark, data_dir):
+    """Number order requests after the highest order id, in request order; the last
+    id issued is written to ``id_state/order_id`` for the next run."""
+    t = _t(spark, data_dir)
+    last = O._max_id(t.sales_orders, "order_id")
+    numbered = write_table(
+        dense_number(_requests(t).select("request_seq"), "request_seq", "order_id", start_after=last),
+        new_output_path(spark, "order_ids"),
+    )
+    state = numbered.agg(
+        F.lit("order_id").alias("id_name"),
+        F.coalesce(F.max("order_id"), F.lit(last)).cast("long").alias("last_id"),
+    )
+    write_table(state, new_output_path(spark, "id_state/order_id"))
+    return numbered
+
+
+def place_orders(spark, data_dir):
+    """The ordering entry point: allocate, record orders, details, invoices and
+    shipments, lower stock, and return one outcome per request."""
+    t = _t(spark, data_dir)
+    ids = O.current_last_ids(t.sales_orders, t.order_details, t.shipments)
+    run = O.place_orders(_requests(t), t.products, t.customers, ids)
+    for name in ("sales_orders", "order_details", "invoices", "shipments"):
+        write_table(getattr(run, name), new_output_path(spark, f"appended/{name}"))
+    write_table(run.products, new_output_path(spark, "products"), sort_by=["product_id"])
+    return write_table(run.outcomes, new_output_path(spark, "order_outcomes"))
+
+
+def place_orders_restart(spark, data_dir, batches: int = 4):
+    """The order flow in committed batches (resumable); returns the final stock."""
+    t = _t(spark, data_dir)
+    requests = _requests(t)
+    lo, hi = requests.agg(F.min("request_seq"), F.max("request_seq")).first()
+    span = max(1, ((hi or 0) - (lo or 0)) // batches + 1)
+    ids = O.current_last_ids(t.sales_orders, t.order_details, t.shipments)
+    root = new_output_path(spark, "order_batches")
+    final = O.run_in_batches(spark, root, requests, t.products, t.customers, ids, span)
+    return final.select("product_id", "units")
