@@ -285,6 +285,9 @@ def sorted_write(spark, data_dir):
     return shipments.orderBy(F.col("shipment_id").asc_nulls_first())
 
 
+SORTED_WRITE_SQL = "SELECT * FROM shipments ORDER BY shipment_id NULLS FIRST"
+
+
 # ---------------------------------------------------------------- integrity
 
 
