@@ -17,9 +17,10 @@ from stockledger.operators import quality as Q
 from stockledger.operators.allocation import allocate_stock
 from stockledger.operators.numbering import dense_number
 from stockledger.plans import ordering as O
+from stockledger.plans import purchasing as P
 from stockledger.plans import reports as R
 from stockledger.schemas import DEFAULT_POLICY, MASTER_TABLES, PRIMARY_KEYS
-from stockledger.sources.tables import Tables, new_output_path, write_table
+from stockledger.sources.tables import Tables, cut_lineage, new_output_path, write_table
 
 
 def _t(spark: SparkSession, data_dir: str) -> Tables:
@@ -409,3 +410,107 @@ def place_orders_restart(spark, data_dir, batches: int = 4):
     root = new_output_path(spark, "order_batches")
     final = O.run_in_batches(spark, root, requests, t.products, t.customers, ids, span)
     return final.select("product_id", "units")
+
+
+# ---------------------------------------------------------------- landing request logs
+
+
+def ingest_order_requests(spark, data_dir):
+    """Land the order request log with its declared schema, each request once,
+    stored sorted by request_seq; returns the landed table read back."""
+    landed = Q.distinct_requests(_t(spark, data_dir).order_requests)
+    return write_table(landed, new_output_path(spark, "landed/order_requests"), sort_by=["request_seq"])
+
+
+INGEST_ORDER_REQUESTS_SQL = "SELECT DISTINCT * FROM order_requests"
+
+
+def ingest_purchase_requests(spark, data_dir):
+    """Land the purchase request log: each request once, operation normalised, name
+    key added; requests with an unknown operation also go to a quarantine table."""
+    landed = write_table(
+        P.land_purchase_requests(_t(spark, data_dir).purchase_requests),
+        new_output_path(spark, "landed/purchase_requests"),
+        sort_by=["request_seq"],
+    )
+    write_table(landed.where(F.col("op").isNull()), new_output_path(spark, "quarantine/purchase_requests"))
+    return landed
+
+
+# ---------------------------------------------------------------- purchasing
+
+
+def _dims(t: Tables) -> dict[str, DataFrame]:
+    return {name: t[name] for name in ("suppliers", "categories", "brands", "item_kinds")}
+
+
+def _landed_purchases(t: Tables) -> DataFrame:
+    return P.land_purchase_requests(t.purchase_requests)
+
+
+def _keep_last_id(spark, name: str, table: DataFrame, column: str) -> None:
+    state = table.agg(F.lit(column).alias("id_name"), F.max(column).cast("long").alias("last_id"))
+    write_table(state, new_output_path(spark, f"id_state/{name}"))
+
+
+def purchase_record(spark, data_dir):
+    """Record valid Inserts as purchases; writes the purchases table with them appended
+    and the last purchase id issued. Returns the new purchase rows."""
+    t = _t(spark, data_dir)
+    recorded = write_table(
+        P.record_purchases(P.valid_inserts(_landed_purchases(t), t.purchases, _dims(t))),
+        new_output_path(spark, "purchase_record"),
+    )
+    table = write_table(
+        t.purchases.unionByName(recorded.drop("request_seq")),
+        new_output_path(spark, "purchases"),
+        sort_by=["purchase_id"],
+    )
+    _keep_last_id(spark, "purchase_id", table, "purchase_id")
+    return recorded
+
+
+def purchase_upsert_product(spark, data_dir):
+    """Merge valid Inserts into products; writes the products table and the last
+    product id issued. Returns every product after the merge."""
+    t = _t(spark, data_dir)
+    inserts = P.valid_inserts(_landed_purchases(t), t.purchases, _dims(t))
+    table = write_table(
+        P.upsert_products(inserts, t.products), new_output_path(spark, "products"), sort_by=["product_id"]
+    )
+    _keep_last_id(spark, "product_id", table, "product_id")
+    return table
+
+
+def purchase_update(spark, data_dir):
+    """Apply Update requests; writes the purchases and products tables. Returns one
+    row per updated purchase."""
+    t = _t(spark, data_dir)
+    changes, purchases, products = P.update_purchases(
+        _landed_purchases(t), t.purchases, t.products, _dims(t)
+    )
+    write_table(purchases, new_output_path(spark, "purchases"), sort_by=["purchase_id"])
+    write_table(products, new_output_path(spark, "products"), sort_by=["product_id"])
+    return changes
+
+
+def purchase_delete(spark, data_dir):
+    """Apply Delete requests; writes the products table without the deleted rows.
+    Returns the status per named purchase."""
+    t = _t(spark, data_dir)
+    status, products = P.delete_purchases(_landed_purchases(t), t.products, t.sales_orders)
+    status = cut_lineage(status)
+    write_table(products, new_output_path(spark, "products"), sort_by=["product_id"])
+    return status
+
+
+def apply_purchase_log(spark, data_dir):
+    """The buying entry point: apply the purchase log in request order; writes the
+    purchases and products tables and returns one outcome per request."""
+    t = _t(spark, data_dir)
+    run = P.apply_purchase_log(
+        _landed_purchases(t), t.purchases, t.products, t.sales_orders, _dims(t)
+    )
+    write_table(run.purchases, new_output_path(spark, "purchases"), sort_by=["purchase_id"])
+    write_table(run.products, new_output_path(spark, "products"), sort_by=["product_id"])
+    return write_table(run.outcomes, new_output_path(spark, "purchase_outcomes"))
