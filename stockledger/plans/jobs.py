@@ -13,9 +13,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from stockledger.functions.money import delivery_date, price_with_tax
+from stockledger.operators import customers as C
 from stockledger.operators import quality as Q
 from stockledger.operators.allocation import allocate_stock
 from stockledger.operators.numbering import dense_number
+from stockledger.plans import demand as D
 from stockledger.plans import ordering as O
 from stockledger.plans import purchasing as P
 from stockledger.plans import reports as R
@@ -514,3 +516,73 @@ def apply_purchase_log(spark, data_dir):
     write_table(run.purchases, new_output_path(spark, "purchases"), sort_by=["purchase_id"])
     write_table(run.products, new_output_path(spark, "products"), sort_by=["product_id"])
     return write_table(run.outcomes, new_output_path(spark, "purchase_outcomes"))
+
+
+# ---------------------------------------------------------------- customers
+
+
+def assign_sequence(spark, data_dir, start: int = 1, step: int = 1):
+    """Customer numbers from a sequence (start, step) in registration order."""
+    customers = _t(spark, data_dir).customers.select("customer_id")
+    numbered = dense_number(customers, "customer_id", "_n")
+    return numbered.select(
+        "customer_id", (F.lit(start) + F.lit(step) * (F.col("_n") - 1)).cast("long").alias("sequence_id")
+    )
+
+
+ASSIGN_SEQUENCE_SQL = """
+SELECT customer_id, 1 + 1 * (ROW_NUMBER() OVER (ORDER BY customer_id) - 1) AS sequence_id FROM customers
+"""
+
+
+def customer_duplicates(spark, data_dir):
+    """Records of the same person registered more than once."""
+    return C.duplicate_customers(_t(spark, data_dir).customers)
+
+
+CUSTOMER_DUPLICATES_SQL = """
+WITH k AS (
+  SELECT customer_id, lower(upper(regexp_replace(trim(customer_name), ' +', ' ', 'g'))) AS n,
+         cell_phone, address
+  FROM customers WHERE customer_name IS NOT NULL),
+g AS (SELECT n, cell_phone, address, MIN(customer_id) AS person_id, COUNT(*) AS group_size
+      FROM k GROUP BY ALL HAVING COUNT(*) >= 2)
+SELECT k.customer_id, g.person_id, g.group_size
+FROM k JOIN g ON k.n IS NOT DISTINCT FROM g.n AND k.cell_phone IS NOT DISTINCT FROM g.cell_phone
+           AND k.address IS NOT DISTINCT FROM g.address
+"""
+
+
+def customer_entity_resolution(spark, data_dir):
+    """Clusters of customer records linked by a phone or by a name and address."""
+    return C.resolve_customers(_t(spark, data_dir).customers)
+
+
+# ---------------------------------------------------------------- demand
+
+
+def approx_distinct_customers_per_product(spark, data_dir):
+    return D.distinct_customers_per_product(_requests(_t(spark, data_dir)))
+
+
+def approx_order_total_quantiles(spark, data_dir):
+    return D.order_total_quantiles(_t(spark, data_dir).order_details)
+
+
+def approx_top_products(spark, data_dir):
+    return D.top_products(_requests(_t(spark, data_dir)))
+
+
+def demand_forecast(spark, data_dir):
+    """Daily units per product for the four weeks after the order history."""
+    t = _t(spark, data_dir)
+    return D.daily_demand_forecast(t.sales_orders, t.products)
+
+
+# ---------------------------------------------------------------- order notice
+
+
+def order_offer_notice(spark, data_dir):
+    """The order insert notice for every order (batch form; see
+    ``streaming.order_offer_notice_stream`` for the stream form)."""
+    return R.offer_notice(_t(spark, data_dir).sales_orders)
