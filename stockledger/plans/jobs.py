@@ -18,6 +18,7 @@ from stockledger.operators import quality as Q
 from stockledger.operators.allocation import allocate_stock
 from stockledger.operators.numbering import dense_number
 from stockledger.plans import demand as D
+from stockledger.plans.close import close_day
 from stockledger.plans import ordering as O
 from stockledger.plans import purchasing as P
 from stockledger.plans import reports as R
@@ -586,3 +587,22 @@ def order_offer_notice(spark, data_dir):
     """The order insert notice for every order (batch form; see
     ``streaming.order_offer_notice_stream`` for the stream form)."""
     return R.offer_notice(_t(spark, data_dir).sales_orders)
+
+
+# ---------------------------------------------------------------- closing a day
+
+
+def daily_stock_close(spark, data_dir):
+    """Apply the purchase log, then the order log; write the new purchases, products
+    and appended order tables; return the stock reconciliation per product."""
+    t = _t(spark, data_dir)
+    day = close_day(
+        t.purchase_requests, t.order_requests, t.purchases, t.products, t.customers,
+        t.sales_orders, t.order_details, t.shipments, _dims(t),
+    )
+    write_table(day.purchases.purchases, new_output_path(spark, "close/purchases"), sort_by=["purchase_id"])
+    write_table(day.purchases.outcomes, new_output_path(spark, "close/purchase_outcomes"))
+    for name in ("sales_orders", "order_details", "invoices", "shipments", "outcomes"):
+        write_table(getattr(day.orders, name), new_output_path(spark, f"close/{name}"))
+    write_table(day.orders.products, new_output_path(spark, "close/products"), sort_by=["product_id"])
+    return write_table(day.reconciliation, new_output_path(spark, "close/reconciliation"))

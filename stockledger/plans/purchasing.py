@@ -303,10 +303,15 @@ _FOLD_SCHEMA = T.StructType(
         T.StructField("purchase_id", T.LongType()),
         T.StructField("units", T.LongType()),
         T.StructField("retail_unit_price", SCHEMAS["products"]["retail_unit_price"].dataType),
+        T.StructField("bought", T.LongType()),  # product: units added during the run
     ]
 )
 
 
+def _outcome(name, seq: int, status: str, changed: int) -> tuple:
+    return ("outcome", name, seq, status, changed, None, None, None, None, None, None)
+
+
 def _int(v):
     v = _none(v)
     return None if v is None else int(v)
@@ -360,7 +365,7 @@ def _fold_names(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for row in state.products.values():
             out.append(
                 ("product", name, row["new_seq"], None, None, row["product_id"], row["product_name"],
-                 row["purchase_id"], row["units"], row["retail_unit_price"])
+                 row["purchase_id"], row["units"], row["retail_unit_price"], row["bought"])
             )
 
     started = False
@@ -379,7 +384,7 @@ def _fold_names(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 state.add(
                     {"product_id": _int(r.product_id), "new_seq": None, "product_name": r.product_name,
                      "purchase_id": _int(r.purchase_id), "units": _int(r.units),
-                     "retail_unit_price": _none(r.retail_unit_price)}
+                     "retail_unit_price": _none(r.retail_unit_price), "bought": 0}
                 )
                 continue
             seq = int(seq)
@@ -394,29 +399,31 @@ def _fold_names(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                     for k in hits:
                         p = state.products[k]
                         p["units"] = None if p["units"] is None or units is None else p["units"] + units
-                    out.append(("outcome", name, seq, RESTOCKED, len(hits), None, None, None, None, None))
+                        p["bought"] = None if p["bought"] is None or units is None else p["bought"] + units
+                    out.append(_outcome(name, seq, RESTOCKED, len(hits)))
                 else:
                     state.add(
                         {"product_id": None, "new_seq": seq, "product_name": r.product_name,
-                         "purchase_id": int(r.purchase_id), "units": units, "retail_unit_price": retail}
+                         "purchase_id": int(r.purchase_id), "units": units, "retail_unit_price": retail,
+                         "bought": units}
                     )
-                    out.append(("outcome", name, seq, CREATED, 1, None, None, None, None, None))
+                    out.append(_outcome(name, seq, CREATED, 1))
             elif event == "Update":
                 keys = state.of_purchase(int(r.purchase_id))
                 price = _none(r.retail_unit_price)
                 for k in keys:
                     state.products[k]["retail_unit_price"] = price
-                out.append(("outcome", name, seq, UPDATED, len(keys), None, None, None, None, None))
+                out.append(_outcome(name, seq, UPDATED, len(keys)))
             elif event == "Delete":
                 keys = state.of_purchase(int(r.purchase_id))
                 if not keys:
-                    out.append(("outcome", name, seq, NO_PRODUCT, 0, None, None, None, None, None))
+                    out.append(_outcome(name, seq, NO_PRODUCT, 0))
                 elif bool(r.blocked):
-                    out.append(("outcome", name, seq, BLOCKED, 0, None, None, None, None, None))
+                    out.append(_outcome(name, seq, BLOCKED, 0))
                 else:
                     for k in keys:
                         state.remove(k)
-                    out.append(("outcome", name, seq, DELETED, len(keys), None, None, None, None, None))
+                    out.append(_outcome(name, seq, DELETED, len(keys)))
         if out:
             yield _frame(out)
             out = []
@@ -429,7 +436,7 @@ def _fold_names(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 def _frame(rows: list[tuple]) -> pd.DataFrame:
     cols = [f.name for f in _FOLD_SCHEMA.fields]
     pdf = pd.DataFrame.from_records(rows, columns=cols)
-    for c in ("request_seq", "changed", "product_id", "purchase_id", "units"):
+    for c in ("request_seq", "changed", "product_id", "purchase_id", "units", "bought"):
         pdf[c] = pd.array(pdf[c].tolist(), dtype="Int64")
     pdf["retail_unit_price"] = pdf["retail_unit_price"].map(
         lambda v: None if v is None or (isinstance(v, float) and v != v) else Decimal(v)
@@ -445,6 +452,7 @@ class PurchaseRun:
     purchases: DataFrame
     products: DataFrame
     new_purchases: DataFrame
+    bought: DataFrame  # product_id, units added by Inserts (touched products only)
 
 
 def apply_purchase_log(
@@ -568,6 +576,7 @@ def apply_purchase_log(
     new_products = untouched.unionByName(kept_old.select(*product_cols)).unionByName(
         created.select(*product_cols)
     )
+    bought = kept_old.select("product_id", "bought").unionByName(created.select("product_id", "bought"))
 
     # Purchases: the new rows, then the last valid Update per purchase.
     recorded = record_purchases(inserts).drop("request_seq")
@@ -614,7 +623,7 @@ def apply_purchase_log(
         F.lit(0).cast("long").alias("products_changed"),
     )
     outcomes = applied.unionByName(rejected_inserts).unionByName(void).unionByName(unknown)
-    return PurchaseRun(outcomes, new_purchases_table, new_products, record_purchases(inserts))
+    return PurchaseRun(outcomes, new_purchases_table, new_products, record_purchases(inserts), bought)
 
 
 # ---------------------------------------------------------------- reference SQL

@@ -7,6 +7,7 @@ from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
 
+from stockledger.operators.allocation import allocation_oracle
 from stockledger.plans import jobs as J
 from stockledger.plans import purchasing as P
 from stockledger.sources.tables import Tables
@@ -167,3 +168,35 @@ def test_mixed_log_interleaved(spark, data_root):
     ]
     requests = spark.createDataFrame(data, schema)
     _check_log(spark, t, requests)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_daily_close_matches_loops(spark, data_root, folder):
+    """Purchases then orders, replayed by the two plain loops; every product balances."""
+    data_dir = f"{data_root}/{folder}"
+    t = Tables(spark, data_dir)
+    dims = {
+        "supplier_id": {r.supplier_id for r in t.suppliers.collect()},
+        "category_id": {r.category_id for r in t.categories.collect()},
+        "brand_id": {r.brand_id for r in t.brands.collect()},
+        "item_id": {r.item_id for r in t.item_kinds.collect()},
+    }
+    ordered = {r.product_id for r in t.sales_orders.collect()}
+    requests = {r["request_seq"]: r for r in _rows(t.purchase_requests)}.values()
+    _, _, after_purchases = log_oracle(requests, _rows(t.purchases), _rows(t.products), ordered, dims)
+    units = {p["product_id"]: p["units"] for p in after_purchases}
+    orders = {r.request_seq: r for r in t.order_requests.collect()}.values()
+    alloc = allocation_oracle(
+        [(r.request_seq, r.product_id, r.customer_id, r.quantity) for r in orders],
+        units, {r.customer_id for r in t.customers.collect()},
+    )
+    product_of = {r.request_seq: r.product_id for r in orders}
+    closing = dict(units)
+    for seq, (status, ship, _) in alloc.items():
+        if status == "accepted":
+            closing[product_of[seq]] -= ship
+    got = {r.product_id: r for r in J.daily_stock_close(spark, data_dir).collect()}
+    assert {pid: r.closing_units for pid, r in got.items() if r.status != "deleted"} == closing
+    assert not [r for r in got.values() if r.status == "unbalanced"]
+    opening = {r.product_id for r in t.products.collect()}
+    assert {pid for pid, r in got.items() if r.status == "deleted"} == opening - set(closing)
