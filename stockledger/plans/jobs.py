@@ -22,8 +22,11 @@ from stockledger.plans.close import close_day
 from stockledger.plans import ordering as O
 from stockledger.plans import purchasing as P
 from stockledger.plans import reports as R
-from stockledger.schemas import DEFAULT_POLICY, MASTER_TABLES, PRIMARY_KEYS
-from stockledger.sources.tables import Tables, cut_lineage, new_output_path, write_table
+from stockledger.schemas import DEFAULT_POLICY, MASTER_TABLES, PRIMARY_KEYS, SCHEMAS
+from stockledger.sources.tables import Tables, cut_lineage, new_output_path, table_path, write_table
+from stockledger.streaming import batches as SB
+from stockledger.streaming import orders as SO
+from stockledger.streaming import purchases as SP
 
 
 def _t(spark: SparkSession, data_dir: str) -> Tables:
@@ -606,3 +609,61 @@ def daily_stock_close(spark, data_dir):
         write_table(getattr(day.orders, name), new_output_path(spark, f"close/{name}"))
     write_table(day.orders.products, new_output_path(spark, "close/products"), sort_by=["product_id"])
     return write_table(day.reconciliation, new_output_path(spark, "close/reconciliation"))
+
+
+# ---------------------------------------------------------------- streams
+
+
+def _stream(spark, data_dir: str, name: str):
+    return SB.read_table_stream(spark, table_path(data_dir, name), SCHEMAS[name])
+
+
+def order_intake_stream(spark, data_dir):
+    """Land order requests read as a stream; returns the landed table once drained."""
+    return SO.intake_stream(
+        _stream(spark, data_dir, "order_requests"),
+        new_output_path(spark, "stream/order_intake"),
+        new_output_path(spark, "stream/order_intake_checkpoint"),
+    )
+
+
+def order_request_stream(spark, data_dir):
+    """Allocate stock to order requests read as a stream; returns every outcome."""
+    t = _t(spark, data_dir)
+    return SO.allocation_stream(
+        _stream(spark, data_dir, "order_requests"),
+        new_output_path(spark, "stream/order_allocation"),
+        new_output_path(spark, "stream/order_allocation_checkpoint"),
+        t.products,
+        t.customers,
+    )
+
+
+def hourly_order_volume_stream(spark, data_dir):
+    """Requests and units per hour from the request stream, late rows included."""
+    return SO.hourly_volume_stream(
+        _stream(spark, data_dir, "order_requests"),
+        new_output_path(spark, "stream/hourly_volume"),
+        new_output_path(spark, "stream/hourly_volume_checkpoint"),
+    )
+
+
+HOURLY_ORDER_VOLUME_SQL = """
+SELECT time_bucket(INTERVAL 1 HOUR, requested_at) AS hour_start, COUNT(*) AS requests,
+       CAST(SUM(quantity) AS BIGINT) AS units
+FROM (SELECT DISTINCT * FROM order_requests) WHERE requested_at IS NOT NULL GROUP BY 1
+"""
+
+
+def purchase_request_stream(spark, data_dir):
+    """Apply purchase requests read as a stream; returns the products table once drained."""
+    t = _t(spark, data_dir)
+    return SP.purchase_stream(
+        _stream(spark, data_dir, "purchase_requests"),
+        new_output_path(spark, "stream/purchases"),
+        new_output_path(spark, "stream/purchases_checkpoint"),
+        t.purchases,
+        t.products,
+        t.sales_orders,
+        _dims(t),
+    )

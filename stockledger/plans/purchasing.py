@@ -100,12 +100,19 @@ def max_id(df: DataFrame, col: str) -> Column:
     return df.select(F.coalesce(F.max(col), F.lit(0)).cast("long")).scalar()
 
 
-def valid_inserts(landed: DataFrame, purchases: DataFrame, dims: dict[str, DataFrame]) -> DataFrame:
-    """Valid Insert requests numbered as new purchases after the highest purchase id."""
+def valid_inserts(
+    landed: DataFrame,
+    purchases: DataFrame,
+    dims: dict[str, DataFrame],
+    last_purchase_id: int | Column | None = None,
+) -> DataFrame:
+    """Valid Insert requests numbered as new purchases after the last purchase id
+    issued (by default the highest in ``purchases``)."""
     inserts = landed.where(F.col("op") == "Insert").drop("purchase_id")
     checked = _references_ok(inserts, dims, [c for c, _ in DIMENSIONS])
     valid = checked.where(F.col("_refs_ok") & F.col("product_name").isNotNull()).drop("_refs_ok")
-    return dense_number(valid, "request_seq", "purchase_id", start_after=max_id(purchases, "purchase_id"))
+    start = max_id(purchases, "purchase_id") if last_purchase_id is None else last_purchase_id
+    return dense_number(valid, "request_seq", "purchase_id", start_after=start)
 
 
 def record_purchases(new_purchases: DataFrame) -> DataFrame:
@@ -453,6 +460,7 @@ class PurchaseRun:
     products: DataFrame
     new_purchases: DataFrame
     bought: DataFrame  # product_id, units added by Inserts (touched products only)
+    created: DataFrame  # request_seq, product_id of every product created, deleted ones included
 
 
 def apply_purchase_log(
@@ -462,14 +470,23 @@ def apply_purchase_log(
     sales_orders: DataFrame,
     dims: dict[str, DataFrame],
     policy: Policy = DEFAULT_POLICY,
+    last_ids: dict | None = None,
 ) -> PurchaseRun:
     """Apply a landed purchase log (see :func:`land_purchase_requests`) in request order.
 
+    ``last_ids`` may give the last ``purchase_id`` and ``product_id`` issued; by
+    default they are the highest ids in the tables. A caller applying a log in
+    parts passes them on, since the highest id falls when a product is deleted.
+
     Outcomes: one row per request with ``op``, ``status``, ``purchase_id`` (the new
     id for Inserts, the named one otherwise) and ``products_changed``.
     """
     landed = cut_lineage(landed)
-    inserts = cut_lineage(valid_inserts(landed, purchases, dims))
+    last_ids = last_ids or {}
+    last_product = last_ids.get("product_id")
+    if last_product is None:
+        last_product = max_id(products, "product_id")
+    inserts = cut_lineage(valid_inserts(landed, purchases, dims, last_ids.get("purchase_id")))
 
     # Inserts rejected before any product work.
     all_inserts = landed.where(F.col("op") == "Insert")
@@ -567,7 +584,7 @@ def apply_purchase_log(
     # New ids follow creation order and count products created and later deleted too.
     created_all = folded.where((F.col("kind") == "outcome") & (F.col("status") == CREATED))
     numbered_all = dense_number(
-        created_all.select("request_seq"), "request_seq", "product_id", start_after=max_id(products, "product_id")
+        created_all.select("request_seq"), "request_seq", "product_id", start_after=last_product
     )
     created = (
         fold_products.where(F.col("product_id").isNull()).drop("product_id").join(numbered_all, "request_seq")
@@ -623,7 +640,9 @@ def apply_purchase_log(
         F.lit(0).cast("long").alias("products_changed"),
     )
     outcomes = applied.unionByName(rejected_inserts).unionByName(void).unionByName(unknown)
-    return PurchaseRun(outcomes, new_purchases_table, new_products, record_purchases(inserts), bought)
+    return PurchaseRun(
+        outcomes, new_purchases_table, new_products, record_purchases(inserts), bought, numbered_all
+    )
 
 
 # ---------------------------------------------------------------- reference SQL
