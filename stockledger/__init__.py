@@ -20,3 +20,14 @@ Layout:
 """
 
 __version__ = "0.1.0"
+
+import sys as _sys
+
+try:
+    from pyspark import cloudpickle as _cloudpickle
+
+    # Functions run on executors (mapInPandas passes) are shipped by value, so the
+    # workers need not have this package installed or on their path.
+    _cloudpickle.register_pickle_by_value(_sys.modules[__name__])
+except (ImportError, AttributeError, ValueError):
+    pass

@@ -97,9 +97,15 @@ def write_table(
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:
-    """Materialize ``df`` in the shared checkpoint folder and drop its lineage.
+    """Materialize ``df`` as Parquet in a fresh folder under the shared checkpoint
+    folder and return it read back, with no lineage.
 
-    Uses a reliable checkpoint, so results survive the loss of an executor.
+    One job writes the rows (a reliable ``checkpoint()`` would run the plan a
+    second time unless it were cached), the files live on shared storage, so the
+    result survives the loss of an executor, and later filters on the rows can
+    use Parquet statistics.
     """
-    checkpoint_dir(df.sparkSession)
-    return df.checkpoint(eager=True)
+    spark = df.sparkSession
+    path = f"{checkpoint_dir(spark).rstrip('/')}/stockledger-stages/{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").parquet(path)
+    return spark.read.schema(df.schema).parquet(path)
