@@ -224,7 +224,8 @@ def allocate_stock(
 
     ``requests`` must hold each request_seq once (see ``distinct_requests``).
     """
-    return allocate_classified(classify_requests(requests, products, customers, policy), chunk)
+    classified = cut_lineage(classify_requests(requests, products, customers, policy))
+    return allocate_classified(classified, chunk)
 
 
 def allocation_oracle(requests_rows, units: dict, customers: set, policy: Policy = DEFAULT_POLICY):

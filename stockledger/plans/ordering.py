@@ -63,7 +63,7 @@ def place_orders(
     ``order_detail_id``, ``invoice_id`` and ``shipment_id``. The new tables hold
     only the appended rows.
     """
-    classified = classify_requests(requests, products, customers, policy)
+    classified = cut_lineage(classify_requests(requests, products, customers, policy))
     outcome = cut_lineage(allocate_classified(classified))
     req = classified.select("request_seq", "product_id", "customer_id", "quantity", "requested_at")
     price = products.select("product_id", "retail_unit_price")
@@ -73,7 +73,9 @@ def place_orders(
         .join(price, "product_id", "left")
         .withColumn("total_amount", money(F.col("retail_unit_price") * F.col("quantity")))
     )
-    numbered = cut_lineage(dense_number(accepted, "request_seq", "_n"))
+    # dense_number materializes its range-partitioned rows; the numbering on top is
+    # a broadcast join of a per-partition offset table, cheap to repeat per output.
+    numbered = dense_number(accepted, "request_seq", "_n")
     n = F.col("_n")
     sales_orders = numbered.select(
         (F.lit(last_ids["order_id"]) + n).alias("order_id"),
