@@ -104,25 +104,76 @@ def daily_demand_forecast(
     )
 
 
-DEMAND_FORECAST_SQL = """
+def forecast_sql(horizon_days: int = 28, weeks: int = 8) -> str:
+    """The forecast in plain SQL over tables named after themselves."""
+    return f"""
 WITH o AS (
   SELECT product_id, CAST(ordered_at AS DATE) AS day, quantity FROM sales_orders
   WHERE ordered_at IS NOT NULL AND quantity > 0 AND product_id IS NOT NULL
     AND product_id IN (SELECT product_id FROM products)),
 last AS (SELECT MAX(day) AS d FROM o),
-w AS (SELECT o.* FROM o, last WHERE o.day >= last.d - 55),
+w AS (SELECT o.* FROM o, last WHERE o.day >= last.d - {weeks * 7 - 1}),
 bw AS (SELECT product_id, dayofweek(day) AS wd, SUM(quantity) AS units FROM w GROUP BY 1, 2),
 cal AS (SELECT CAST(last.d + CAST(i AS INTEGER) AS DATE) AS forecast_date,
                dayofweek(last.d + CAST(i AS INTEGER)) AS wd
-        FROM last, range(1, 29) t(i))
-SELECT a.product_id, cal.forecast_date, COALESCE(bw.units, 0) / 8.0 AS forecast_units
+        FROM last, range(1, {horizon_days + 1}) t(i))
+SELECT a.product_id, cal.forecast_date, COALESCE(bw.units, 0) / {float(weeks)} AS forecast_units
 FROM (SELECT DISTINCT product_id FROM w) a
 JOIN cal ON TRUE
 LEFT JOIN bw ON bw.product_id = a.product_id AND bw.wd = cal.wd
 """
 
+
+DEMAND_FORECAST_SQL = forecast_sql()
+
 APPROX_TOP_PRODUCTS_SQL = """
 WITH c AS (SELECT product_id, COUNT(*) AS requests
            FROM (SELECT DISTINCT * FROM order_requests) WHERE product_id IS NOT NULL GROUP BY product_id)
 SELECT product_id, requests FROM c WHERE requests * 10000 >= (SELECT SUM(requests) FROM c) * 100
 """
+
+
+# ---------------------------------------------------------------- reordering
+
+
+def reorder_plan(
+    sales_orders: DataFrame,
+    products: DataFrame,
+    lead_days: int = 7,
+    weeks: int = 8,
+) -> DataFrame:
+    """Units to buy per product so stock covers the forecast demand of the next
+    ``lead_days`` days (the forecast of :func:`daily_demand_forecast`).
+
+    One row per product with a forecast and known stock that falls short:
+    product_id, units (stock on hand, summed over rows of the product), demand
+    (forecast units over the lead time, a double), reorder_units = the whole
+    units needed to cover that demand, rounded up. Products with null stock are
+    left out: their shortfall is unknown.
+    """
+    forecast = daily_demand_forecast(sales_orders, products, weeks=weeks, horizon_days=lead_days)
+    demand = forecast.groupBy("product_id").agg(F.sum("forecast_units").alias("demand"))
+    stock = (
+        products.where(F.col("product_id").isNotNull())
+        .groupBy("product_id")
+        .agg(F.sum("units").cast("long").alias("units"))
+        .where(F.col("units").isNotNull())
+    )
+    need = F.ceil(F.col("demand") - F.col("units")).cast("long")
+    return (
+        demand.join(stock, "product_id")
+        .select("product_id", "units", "demand", need.alias("reorder_units"))
+        .where(F.col("reorder_units") > 0)
+    )
+
+
+REORDER_PLAN_SQL = f"""
+WITH f AS ({forecast_sql(horizon_days=7)}),
+d AS (SELECT product_id, SUM(forecast_units) AS demand FROM f GROUP BY product_id),
+s AS (SELECT product_id, CAST(SUM(units) AS BIGINT) AS units FROM products
+      WHERE product_id IS NOT NULL GROUP BY product_id HAVING SUM(units) IS NOT NULL)
+SELECT * FROM (
+  SELECT d.product_id, s.units, d.demand, CAST(CEIL(d.demand - s.units) AS BIGINT) AS reorder_units
+  FROM d JOIN s ON d.product_id = s.product_id)
+WHERE reorder_units > 0
+"""

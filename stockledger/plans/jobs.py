@@ -667,3 +667,9 @@ def purchase_request_stream(spark, data_dir):
         t.sales_orders,
         _dims(t),
     )
+
+
+def reorder_plan(spark, data_dir):
+    """Units to buy per product to cover the next week of forecast demand."""
+    t = _t(spark, data_dir)
+    return D.reorder_plan(t.sales_orders, t.products)

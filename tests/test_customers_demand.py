@@ -18,6 +18,7 @@ CASES = {
     "assign_sequence": (J.assign_sequence, J.ASSIGN_SEQUENCE_SQL),
     "customer_duplicates": (J.customer_duplicates, J.CUSTOMER_DUPLICATES_SQL),
     "demand_forecast": (J.demand_forecast, D.DEMAND_FORECAST_SQL),
+    "reorder_plan": (J.reorder_plan, D.REORDER_PLAN_SQL),
     "approx_top_products": (J.approx_top_products, D.APPROX_TOP_PRODUCTS_SQL),
     "order_offer_notice": (J.order_offer_notice, R.ORDER_OFFER_NOTICE_SQL),
 }
