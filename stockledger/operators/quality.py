@@ -254,7 +254,7 @@ def load_summary(counts: list[tuple[str, DataFrame]]) -> DataFrame:
     return reduce(DataFrame.unionByName, parts)
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- plain SQL
 
 CHECK_PHONE_PREFIX_SQL = """
 SELECT customer_id, cell_phone FROM customers

@@ -645,7 +645,7 @@ def apply_purchase_log(
     )
 
 
-# ---------------------------------------------------------------- reference SQL
+# ---------------------------------------------------------------- plain SQL
 
 LANDED_PURCHASE_REQUESTS_SQL = """
 SELECT request_seq, requested_at,

@@ -1,4 +1,4 @@
-"""Purchasing: single-operation jobs against reference SQL, and the mixed log against
+"""Purchasing: single-operation jobs against plain SQL, and the mixed log against
 a plain loop over the requests."""
 
 from __future__ import annotations

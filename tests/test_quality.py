@@ -1,4 +1,4 @@
-"""Integrity checks and jobs built from order details, compared with reference SQL."""
+"""Integrity checks and jobs built from order details, compared with plain SQL."""
 
 from __future__ import annotations
 

@@ -1,4 +1,4 @@
-"""Reports compared with their reference SQL, on the regular and the odd tables."""
+"""Reports compared with their plain SQL, on the regular and the odd tables."""
 
 from __future__ import annotations
 
