@@ -159,11 +159,11 @@ def upsert_products(
         F.min(F.struct("request_seq", "purchase_id", "product_name")).alias("_first"),
     )
     keyed = products.withColumn("name_key", name_key(F.col("product_name"), policy))
-    restock = groups.select("name_key", "retail_unit_price", "_add")
+    restock = groups.select("name_key", "retail_unit_price", "_add", F.lit(True).alias("_g"))
+    existing_keys = keyed.select("name_key", "retail_unit_price").distinct()
     # A matched group always adds its sum (null when any request had null units).
-    matched_keys = keyed.select("name_key", "retail_unit_price").distinct().withColumn("_m", F.lit(True))
     updated = (
-        keyed.join(restock.withColumn("_g", F.lit(True)), ["name_key", "retail_unit_price"], "left")
+        keyed.join(restock, ["name_key", "retail_unit_price"], "left")
         .withColumn(
             "units",
             F.when(F.col("_g").isNull(), F.col("units")).otherwise(
@@ -172,7 +172,7 @@ def upsert_products(
         )
         .select(*products.columns)
     )
-    created_groups = groups.join(matched_keys, ["name_key", "retail_unit_price"], "left_anti").select(
+    created_groups = groups.join(existing_keys, ["name_key", "retail_unit_price"], "left_anti").select(
         F.col("_first.request_seq").alias("request_seq"),
         F.col("_first.product_name").alias("product_name"),
         F.col("_first.purchase_id").alias("purchase_id"),
