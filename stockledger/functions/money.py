@@ -123,3 +123,18 @@ def normal_operation(op: Column) -> Column:
         .when(key == "update", F.lit("Update"))
         .when(key == "delete", F.lit("Delete"))
     )
+
+
+def register_sql_functions(spark, policy: Policy = DEFAULT_POLICY) -> None:
+    """Make the shop's two scalar functions callable from SQL as
+    ``price_with_tax(money)`` and ``quantity_with_free(int)``. They are SQL
+    functions, so they run inside generated code like any built-in."""
+    rate = Decimal(1) + policy.tax_rate
+    spark.sql(
+        "CREATE OR REPLACE TEMPORARY FUNCTION price_with_tax(price DECIMAL(19,4)) "
+        f"RETURNS DECIMAL(19,4) RETURN CAST(price * {rate} AS DECIMAL(19,4))"
+    )
+    spark.sql(
+        "CREATE OR REPLACE TEMPORARY FUNCTION quantity_with_free(q INT) "
+        f"RETURNS INT RETURN CAST(q + (q div {policy.free_per}) AS INT)"
+    )

@@ -66,13 +66,7 @@ def place_orders(
     classified = cut_lineage(classify_requests(requests, products, customers, policy))
     outcome = cut_lineage(allocate_classified(classified))
     req = classified.select("request_seq", "product_id", "customer_id", "quantity", "requested_at")
-    price = products.select("product_id", "retail_unit_price")
-    accepted = (
-        outcome.where(F.col("status") == ACCEPTED)
-        .join(req, "request_seq")
-        .join(price, "product_id", "left")
-        .withColumn("total_amount", money(F.col("retail_unit_price") * F.col("quantity")))
-    )
+    accepted = order_price(outcome.where(F.col("status") == ACCEPTED).join(req, "request_seq"), products)
     # dense_number materializes its range-partitioned rows; the numbering on top is
     # a broadcast join of a per-partition offset table, cheap to repeat per output.
     numbered = dense_number(accepted, "request_seq", "_n")
@@ -100,14 +94,10 @@ def place_orders(
         (F.lit(last_ids["order_detail_id"]) + n).alias("order_detail_id"),
         delivery_date(F.col("requested_at"), policy).alias("delivery_date"),
     )
-    taken = outcome.where(F.col("status") == ACCEPTED).join(
+    shipped = outcome.where(F.col("status") == ACCEPTED).join(
         req.select("request_seq", "product_id"), "request_seq"
-    ).groupBy("product_id").agg(F.sum("shipped_units").alias("_taken"))
-    new_products = (
-        products.join(taken, "product_id", "left")
-        .withColumn("units", (F.col("units") - F.coalesce(F.col("_taken"), F.lit(0))).cast("int"))
-        .select(*products.columns)
     )
+    new_products = decrement_stock(products, shipped)
     full = numbered.select(
         "request_seq", "total_amount", price_with_tax(F.col("total_amount"), policy).alias("amount_including_tax"),
         delivery_date(F.col("requested_at"), policy).alias("delivery_date"),
@@ -121,6 +111,26 @@ def place_orders(
     return OrderRun(outcomes, sales_orders, details, invoices, shipments, new_products, new_last)
 
 
+def order_price(requests: DataFrame, products: DataFrame) -> DataFrame:
+    """Add ``total_amount``: the product's retail price times the quantity asked for
+    (free units are not charged); null for an unknown product or a null price."""
+    price = products.select("product_id", "retail_unit_price")
+    return requests.join(price, "product_id", "left").withColumn(
+        "total_amount", money(F.col("retail_unit_price") * F.col("quantity"))
+    )
+
+
+def decrement_stock(products: DataFrame, shipped: DataFrame) -> DataFrame:
+    """Products with each one's units lowered by the ``shipped_units`` of its rows in
+    ``shipped`` (free units included; negative shipments add stock)."""
+    taken = shipped.groupBy("product_id").agg(F.sum("shipped_units").alias("_taken"))
+    return (
+        products.join(taken, "product_id", "left")
+        .withColumn("units", (F.col("units") - F.coalesce(F.col("_taken"), F.lit(0))).cast("int"))
+        .select(*products.columns)
+    )
+
+
 def current_last_ids(
     sales_orders: DataFrame, order_details: DataFrame, shipments: DataFrame
 ) -> dict:

@@ -109,3 +109,48 @@ def cut_lineage(df: DataFrame) -> DataFrame:
     path = f"{checkpoint_dir(spark).rstrip('/')}/stockledger-stages/{uuid.uuid4().hex}"
     df.write.mode("errorifexists").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
+
+
+# ---------------------------------------------------------------- table maintenance
+#
+# Parquet tables are immutable, so each change returns a new DataFrame that a job
+# writes as the next version of the table.
+
+
+def insert_rows(table: DataFrame, rows: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Append ``rows`` to ``table``, cast to the table's types. With ``columns``,
+    ``rows`` supplies those columns by position and the others are null; without,
+    ``rows`` matches the table's columns by position."""
+    names = columns or table.columns
+    if len(rows.columns) != len(names):
+        raise ValueError(f"{len(rows.columns)} values for {len(names)} columns")
+    given = dict(zip(names, rows.columns))
+    typed = rows.select(
+        *[
+            (F.col(given[f.name]) if f.name in given else F.lit(None)).cast(f.dataType).alias(f.name)
+            for f in table.schema.fields
+        ]
+    )
+    return table.unionByName(typed)
+
+
+def update_where(table: DataFrame, predicate, assignments: dict) -> DataFrame:
+    """Set columns to Column expressions on rows where ``predicate`` is true; a
+    null predicate leaves the row as it is."""
+    hit = F.coalesce(predicate, F.lit(False))
+    return table.withColumns(
+        {name: F.when(hit, value).otherwise(F.col(name)) for name, value in assignments.items()}
+    )
+
+
+def delete_where(table: DataFrame, predicate) -> DataFrame:
+    """Remove rows where ``predicate`` is true; a null predicate keeps the row."""
+    return table.where(~F.coalesce(predicate, F.lit(False)))
+
+
+def default_timestamp(rows: DataFrame, column: str, as_of) -> DataFrame:
+    """Stamp ``column`` with ``as_of`` when the rows do not supply it; a column that
+    is present keeps its values, explicit nulls included."""
+    if column in rows.columns:
+        return rows
+    return rows.withColumn(column, F.lit(as_of).cast("timestamp_ntz"))
