@@ -120,7 +120,7 @@ def _prefix(tracked: DataFrame, chunk: int) -> DataFrame:
         c.join(offsets, ["product_id", "_chunk"])
         .withColumn("_s", F.col("_opening") - taken_before)
         .withColumn("_misfit", F.col("_forced").isNull() & (F.col("_ship") > F.col("_s")))
-        .drop("_chunk", "_local", "_off")
+        .drop("_local", "_off")
     )
 
 
@@ -184,7 +184,11 @@ def allocate_classified(classified: DataFrame, chunk: int = DEFAULT_CHUNK) -> Da
         .groupBy("product_id")
         .agg(F.min(F.struct(F.col("request_seq").alias("seq"), F.col("_s").alias("s"))).alias("_ff"))
     )
-    joined = prefixed.join(first, "product_id", "left")
+    # Attach each product's first misfit through the small (product, chunk) table and
+    # join on both keys, so a product holding much of the log stays spread over
+    # its chunks instead of landing in one join partition.
+    chunk_first = prefixed.select("product_id", "_chunk").distinct().join(first, "product_id", "left")
+    joined = prefixed.join(chunk_first, ["product_id", "_chunk"], "left")
     before_misfit = F.col("_ff").isNull() | (F.col("request_seq") < F.col("_ff.seq"))
     resolved = joined.where(before_misfit)
     competing = resolved["_forced"].isNull()
