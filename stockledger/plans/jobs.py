@@ -394,6 +394,14 @@ def assign_identity(spark, data_dir):
     return numbered
 
 
+ASSIGN_IDENTITY_SQL = """
+SELECT request_seq,
+       (SELECT COALESCE(MAX(order_id), 0) FROM sales_orders) + ROW_NUMBER() OVER (ORDER BY request_seq)
+         AS order_id
+FROM (SELECT DISTINCT request_seq FROM order_requests)
+"""
+
+
 def place_orders(spark, data_dir):
     """The ordering entry point: allocate, record orders, details, invoices and
     shipments, lower stock, and return one outcome per request."""

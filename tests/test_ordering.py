@@ -13,6 +13,7 @@ from stockledger.plans import jobs as J
 from stockledger.plans import ordering as O
 from stockledger.schemas import SCHEMAS
 from stockledger.sources.tables import Tables, new_output_path
+from tests.oracle import assert_same
 
 FOUR = Decimal("0.0001")
 
@@ -96,3 +97,30 @@ def test_restart_resumes_after_last_commit(spark, data_root):
     assert orders.count() == orders.select("order_id").distinct().count()
     accepted = sum(1 for v in _expected(t)[1].values() if v[0] == "accepted")
     assert orders.count() == accepted
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_assign_identity_matches_sql(spark, data_root, folder):
+    data_dir = f"{data_root}/{folder}"
+    assert_same(J.assign_identity(spark, data_dir), data_dir, J.ASSIGN_IDENTITY_SQL)
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_allocation_and_stockouts_match_loop(spark, data_root, folder):
+    data_dir = f"{data_root}/{folder}"
+    t = Tables(spark, data_dir)
+    _, alloc = _expected(t)
+    got = {r.request_seq: (r.status, r.shipped_units, r.stock_after) for r in J.order_allocate_stock(spark, data_dir).collect()}
+    assert got == alloc
+    products = {r.product_id for r in t.products.collect()}
+    want = {}
+    for r in distinct_requests(t.order_requests).collect():
+        status = alloc[r.request_seq][0]
+        if r.product_id in products and status in ("shortage_or_unknown_product", "promo_shortage"):
+            n, units, first = want.get(r.product_id, (0, None, r.request_seq))
+            if r.quantity is not None:
+                units = (units or 0) + r.quantity
+            want[r.product_id] = (n + 1, units, min(first, r.request_seq))
+    got = {r.product_id: (r.rejected_requests, r.rejected_units, r.first_rejected_seq)
+           for r in J.stockout_products(spark, data_dir).collect()}
+    assert got == want
