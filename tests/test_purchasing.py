@@ -139,13 +139,11 @@ def test_mixed_log_matches_loop(spark, data_root, folder):
     _check_log(spark, t, t.purchase_requests)
 
 
-def test_mixed_log_interleaved(spark, data_root):
+def interleaved_log(spark, t: Tables):
     """Hand-made log: an Update moves a price that a later Insert then matches, a
     Delete makes the next Insert create a product again, and a request names a
     purchase made later in the log."""
-    t = Tables(spark, f"{data_root}/sf0.001")
     top = t.purchases.agg({"purchase_id": "max"}).first()[0]
-    ts = None
     rows = [
         # seq, op, purchase_id, units, price, name
         (1, "Insert", None, 5, Decimal("100.0000"), "Widget"),      # creates (top+1), retail 105
@@ -160,14 +158,19 @@ def test_mixed_log_interleaved(spark, data_root):
         (10, " Delete", top + 1, None, None, None),                 # leading space: unknown
         (11, "Delete", top + 2, None, None, None),                  # restock purchase: no product
         (12, "Insert", None, None, Decimal("190.4762"), "widget"),  # retail 200.0000: null units
+        (13, "Delete", top + 8, None, None, None),                  # deletes the newest product
+        (14, "Insert", None, 7, Decimal("55.0000"), "Gizmo"),       # its id must not be reused
     ]
-    schema = t.purchase_requests.schema
     data = [
-        (seq, ts, op, pid, None, None, None, None, units, price, name)
+        (seq, None, op, pid, None, None, None, None, units, price, name)
         for seq, op, pid, units, price, name in rows
     ]
-    requests = spark.createDataFrame(data, schema)
-    _check_log(spark, t, requests)
+    return spark.createDataFrame(data, t.purchase_requests.schema)
+
+
+def test_mixed_log_interleaved(spark, data_root):
+    t = Tables(spark, f"{data_root}/sf0.001")
+    _check_log(spark, t, interleaved_log(spark, t))
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])

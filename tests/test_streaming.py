@@ -103,3 +103,25 @@ def test_purchase_stream(spark, data_root):
     assert norm_rows(purchases.collect()) == norm_rows(batch.purchases.collect())
     got = SP.stream_outcomes(spark, root)
     assert norm_rows(got.collect()) == norm_rows(batch.outcomes.collect())
+
+
+def test_purchase_stream_keeps_issued_ids(spark, data_root):
+    """The hand-made log in three micro-batches: a product created and deleted in an
+    early batch keeps its id, so later products are numbered as in one run."""
+    from tests.test_purchasing import interleaved_log
+
+    t = Tables(spark, f"{data_root}/sf0.001")
+    dims = {k: t[k] for k in ("suppliers", "categories", "brands", "item_kinds")}
+    log = interleaved_log(spark, t)
+    src = tempfile.mkdtemp(prefix="stream-src-")
+    root = tempfile.mkdtemp(prefix="stream-out-")
+    for i, (lo, hi) in enumerate([(1, 5), (6, 13), (14, 14)]):
+        pq.write_table(log.where(f"request_seq BETWEEN {lo} AND {hi}").toArrow(),
+                       os.path.join(src, f"{i:04d}.parquet"))
+    SP.purchase_stream(B.read_table_stream(spark, src, SCHEMAS["purchase_requests"], files_per_trigger=1),
+                       root, os.path.join(root, "_checkpoint"), t.purchases, t.products, t.sales_orders, dims)
+    batch = P.apply_purchase_log(P.land_purchase_requests(log), t.purchases, t.products, t.sales_orders, dims)
+    purchases, products = SP.current_tables(spark, root, t.purchases, t.products)
+    assert norm_rows(products.collect()) == norm_rows(batch.products.collect())
+    assert norm_rows(purchases.collect()) == norm_rows(batch.purchases.collect())
+    assert norm_rows(SP.stream_outcomes(spark, root).collect()) == norm_rows(batch.outcomes.collect())
