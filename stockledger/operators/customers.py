@@ -7,12 +7,15 @@ to be gathered into one row or one task's memory.
 ``resolve_customers`` clusters records linked through a shared phone or a shared
 name and address, following links through other records (connected
 components). It runs min-label propagation on the bipartite graph of records
-and link keys: each round every key takes the smallest label of its records and
-every record the smallest label of its keys. Both steps are aggregates with
-map-side combining, so a key shared by millions of records costs one partial
-aggregate per task, not one giant group. Each round's labels are checkpointed
-to the shared checkpoint folder, which keeps the plan short and makes a lost
-executor recompute one round at most. Rounds stop when no label changes.
+and link keys: each round every key takes the smallest label of its records,
+every record the smallest label of its keys, and then the label its current
+label holds (pointer jumping, so long chains settle in a logarithmic number of
+rounds). The steps are aggregates with map-side combining and many-to-one key
+joins, so a key shared by millions of records costs one partial aggregate per
+task, not one giant group (adaptive execution splits a skewed join partition).
+Each round's labels are written to the shared checkpoint folder, which keeps the
+plan short and makes a lost executor recompute one round at most. Rounds stop
+when no label changes.
 """
 
 from __future__ import annotations
@@ -89,11 +92,22 @@ def resolve_customers(customers: DataFrame, max_rounds: int = 100) -> DataFrame:
             .groupBy("customer_id")
             .agg(F.min("key_label").alias("offer"))
         )
+        stepped = labels.join(offered, "customer_id", "left").select(
+            "customer_id",
+            "label",
+            F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("_new"),
+        )
+        # Pointer jumping: a record's label is an id of its own cluster, so the
+        # label that record holds is a valid, often smaller, label as well. This
+        # halves long chains every round instead of shortening them by one link.
+        parent = labels.select(F.col("customer_id").alias("_new"), F.col("label").alias("_jump"))
         nxt = cut_lineage(
-            labels.join(offered, "customer_id", "left").select(
+            stepped.join(parent, "_new", "left").select(
                 "customer_id",
-                F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label"),
-                (F.col("offer") < F.col("label")).alias("_moved"),
+                F.least(F.col("_new"), F.coalesce(F.col("_jump"), F.col("_new"))).alias("label"),
+                (F.least(F.col("_new"), F.coalesce(F.col("_jump"), F.col("_new"))) < F.col("label")).alias(
+                    "_moved"
+                ),
             )
         )
         moved = nxt.where(F.col("_moved")).limit(1).count()

@@ -149,3 +149,20 @@ def test_top_products_bounds(spark, data_root):
             assert pid not in got
     for pid, c in got.items():
         assert abs(c - counts[pid]) <= 0.001 * n
+
+
+def test_entity_resolution_long_chain(spark):
+    # Made-up customers in one long chain: record i shares a phone with i + 1 when
+    # i is even and a name and address with i + 1 when i is odd.
+    n = 1000
+    rows = []
+    for i in range(n):
+        phone = f"017{(i // 2):08d}" if i % 2 == 0 else f"017{((i - 1) // 2):08d}"
+        name, address = (f"name{(i - 1) // 2}", f"addr{(i - 1) // 2}") if i % 2 else (f"x{i}", None)
+        rows.append((n - i, name, phone, address))
+    # Ids run against the chain, so the smallest id sits at its far end.
+    customers = spark.createDataFrame(rows, "customer_id long, customer_name string, cell_phone string, address string")
+    got = {r.customer_id: (r.cluster_id, r.cluster_size) for r in C.resolve_customers(customers, max_rounds=30).collect()}
+    want = clusters_by_union_find(customers.collect())
+    assert got == want
+    assert len({v for v in got.values()}) < n
