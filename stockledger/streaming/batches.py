@@ -6,8 +6,9 @@ before it, writes its outputs to folders named after its batch id (overwriting
 on a retry, so a batch that ran but was not recorded in the stream checkpoint
 runs again with the same result) and then writes a small commit marker naming
 its state. Replays are dropped by an anti-join against the keys already
-written, restricted to the batch's key range so Parquet statistics skip most
-files.
+written. Each commit also carries the highest request_seq seen so far: rows
+above it are new without a lookup, so only replays are checked, within their
+own key range, where Parquet statistics skip most files.
 """
 
 from __future__ import annotations
@@ -78,6 +79,35 @@ def earlier_keys(
     )
 
 
+def unseen(
+    rows: DataFrame,
+    written_root: str,
+    schema: T.StructType,
+    batch_id: int,
+    high_water: int | None,
+) -> DataFrame:
+    """Rows (each request_seq once) that no earlier batch wrote under ``written_root``.
+
+    ``high_water`` is the highest request_seq any earlier batch held (None before
+    the first). Rows above it are new without a lookup; only the rest, the
+    replays, are checked against the written keys within their own range, so a
+    batch of fresh requests never scans what earlier batches wrote.
+    """
+    if high_water is None:
+        return rows
+    fresh = rows.where(F.col("request_seq") > high_water)
+    older = rows.where(F.col("request_seq") <= high_water)
+    lo, hi = older.agg(F.min("request_seq"), F.max("request_seq")).first()
+    if lo is None:
+        return fresh
+    seen = earlier_keys(rows.sparkSession, written_root, schema, batch_id, lo, hi)
+    return fresh.unionByName(older.join(seen, "request_seq", "left_anti"))
+
+
+def next_high_water(previous: int | None, batch_hi: int) -> int:
+    return batch_hi if previous is None else max(previous, batch_hi)
+
+
 def write_batch(df: DataFrame, root: str, batch_id: int) -> str:
     path = f"{root}/batch={batch_id}"
     df.write.mode("overwrite").parquet(path)

@@ -37,16 +37,18 @@ HOURLY = T.StructType(
 
 
 def _new_requests(
-    batch: DataFrame, batch_id: int, written_root: str, written_schema: T.StructType
-) -> DataFrame | None:
+    batch: DataFrame, batch_id: int, written_root: str, written_schema: T.StructType, state: dict | None
+) -> tuple[DataFrame, int] | None:
     """The batch's requests, each once, less those earlier batches already wrote
-    under ``written_root``; None for an empty batch."""
+    under ``written_root``, and the new high-water request_seq; None for an empty
+    batch."""
     rows = distinct_requests(batch)
-    lo, hi = rows.agg(F.min("request_seq"), F.max("request_seq")).first()
-    if lo is None:
+    hi = rows.agg(F.max("request_seq")).first()[0]
+    if hi is None:
         return None
-    seen = B.earlier_keys(batch.sparkSession, written_root, written_schema, batch_id, lo, hi)
-    return rows.join(seen, "request_seq", "left_anti")
+    previous = None if state is None else state.get("high_water")
+    new = B.unseen(rows, written_root, written_schema, batch_id, previous)
+    return new, B.next_high_water(previous, hi)
 
 
 # ---------------------------------------------------------------- intake
@@ -55,10 +57,18 @@ def _new_requests(
 def intake_batch(table_root: str):
     """foreachBatch function landing each new request once under ``table_root``."""
 
+    state_root = f"{table_root}/_state"
+
     def land(batch: DataFrame, batch_id: int) -> None:
-        new = _new_requests(batch, batch_id, table_root, REQUESTS)
-        if new is not None:
-            B.write_batch(new.select(*REQUESTS.fieldNames()), table_root, batch_id)
+        spark = batch.sparkSession
+        found = _new_requests(
+            batch, batch_id, table_root, REQUESTS, B.last_commit_before(spark, state_root, batch_id)
+        )
+        if found is None:
+            return
+        new, high_water = found
+        B.write_batch(new.select(*REQUESTS.fieldNames()), table_root, batch_id)
+        B.commit(spark, state_root, batch_id, {"high_water": high_water})
 
     return land
 
@@ -91,9 +101,10 @@ def allocation_batch(
             if state is None
             else spark.read.schema(STOCK).parquet(state["stock"])
         )
-        new = _new_requests(batch, batch_id, outcomes_root, OUTCOME_SCHEMA)
-        if new is None:
+        found = _new_requests(batch, batch_id, outcomes_root, OUTCOME_SCHEMA, state)
+        if found is None:
             return
+        new, high_water = found
         outcomes = allocate_stock(new, stock, customers, policy)
         path = B.write_batch(outcomes, outcomes_root, batch_id)
         written = spark.read.schema(OUTCOME_SCHEMA).parquet(path)
@@ -109,7 +120,7 @@ def allocation_batch(
         )
         stock_path = f"{root}/stock/v={batch_id}"
         next_stock.write.mode("overwrite").parquet(stock_path)
-        B.commit(spark, root, batch_id, {"stock": stock_path})
+        B.commit(spark, root, batch_id, {"stock": stock_path, "high_water": high_water})
 
     return allocate
 

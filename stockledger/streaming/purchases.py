@@ -49,12 +49,12 @@ def purchase_batch(
             cur_products = spark.read.schema(SCHEMAS["products"]).parquet(state["products"])
             last_ids = state["last_ids"]
         landed = P.land_purchase_requests(batch, policy)
-        lo, hi = landed.agg(F.min("request_seq"), F.max("request_seq")).first()
-        if lo is None:
+        hi = landed.agg(F.max("request_seq")).first()[0]
+        if hi is None:
             return
-        seen = B.earlier_keys(spark, outcomes_root, OUTCOMES, batch_id, lo, hi)
+        previous = None if state is None else state.get("high_water")
         run = P.apply_purchase_log(
-            landed.join(seen, "request_seq", "left_anti"),
+            B.unseen(landed, outcomes_root, OUTCOMES, batch_id, previous),
             cur_purchases,
             cur_products,
             sales_orders,
@@ -81,7 +81,12 @@ def purchase_batch(
             spark,
             root,
             batch_id,
-            {"purchases": purchases_path, "products": products_path, "last_ids": next_ids},
+            {
+                "purchases": purchases_path,
+                "products": products_path,
+                "last_ids": next_ids,
+                "high_water": B.next_high_water(previous, hi),
+            },
         )
 
     return apply
