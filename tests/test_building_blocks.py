@@ -66,3 +66,17 @@ def test_sql_functions(spark):
         " quantity_with_free(-3) AS n"
     ).first()
     assert (row.p, row.q, row.n) == (Decimal("24.1379"), 7, -4)
+
+
+def test_product_value_lookup(spark):
+    from stockledger.plans.reports import product_value
+
+    products = spark.createDataFrame(
+        [(1, "Monitor", 1, 3, Decimal("3150.0000"))], SCHEMAS["products"]
+    )
+    row = spark.range(1).select(
+        product_value(products, 1, "retail_unit_price").alias("price"),
+        product_value(products, 1, "units").alias("units"),
+        product_value(products, 7, "units").alias("missing"),
+    ).first()
+    assert (row.price, row.units, row.missing) == (Decimal("3150.0000"), 3, None)
