@@ -7,6 +7,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from stockledger.operators.allocation import allocate_stock, allocation_oracle
+from stockledger.operators.numbering import dense_number, global_rank
 from stockledger.operators.quality import distinct_requests
 from stockledger.sources.tables import Tables
 
@@ -94,3 +95,24 @@ def test_property_matches_loop(spark, reqs, s1, s2):
     got = _run(spark, r, p, c, chunk=4)
     rows = [(i + 1, pid, cid, q) for i, (pid, cid, q) in enumerate(reqs)]
     assert got == allocation_oracle(rows, stock, {1, 2})
+
+
+def test_results_do_not_depend_on_partitioning(spark, data_root):
+    t = Tables(spark, f"{data_root}/odd")
+    requests = distinct_requests(t.order_requests)
+    previous = spark.conf.get("spark.sql.shuffle.partitions")
+    results = []
+    try:
+        for parts in ("3", "11"):
+            spark.conf.set("spark.sql.shuffle.partitions", parts)
+            ids = {r.request_seq: r.n for r in dense_number(
+                requests.select("request_seq"), "request_seq", "n", partitions=int(parts)).collect()}
+            ranks = {r.customer_id: r.rk for r in global_rank(
+                t.customers, "customer_name", "rk", partitions=int(parts)).collect()}
+            alloc = {r.request_seq: tuple(r) for r in allocate_stock(
+                requests, t.products, t.customers, chunk=97).collect()}
+            results.append((ids, ranks, alloc))
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", previous)
+    assert results[0] == results[1]
+    assert sorted(results[0][0].values()) == list(range(1, len(results[0][0]) + 1))
