@@ -224,13 +224,15 @@ def run_in_batches(
         run = place_orders(batch, stock, customers, ids, policy)
         folder = f"{root}/b{next_batch:06d}"
         stock_path = f"{folder}/products"
+        # The folder belongs to this uncommitted batch: a stop in the middle of it
+        # leaves partial tables that the retry replaces.
         for name in ("sales_orders", "order_details", "invoices", "shipments", "outcomes"):
-            write_table(getattr(run, name), f"{folder}/{name}")
-        stock = write_table(run.products, stock_path)
+            write_table(getattr(run, name), f"{folder}/{name}", replace=True)
+        stock = write_table(run.products, stock_path, replace=True)
         state = json.dumps({"products": stock_path, "last_ids": run.last_ids})
-        spark.createDataFrame([(next_batch, hi, state)], _COMMIT_SCHEMA).coalesce(1).write.json(
-            f"{root}/commits/c{next_batch:06d}"
-        )
+        spark.createDataFrame([(next_batch, hi, state)], _COMMIT_SCHEMA).coalesce(1).write.mode(
+            "overwrite"
+        ).json(f"{root}/commits/c{next_batch:06d}")
         ids = run.last_ids
         next_batch += 1
         lo = hi + 1

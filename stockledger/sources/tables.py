@@ -80,11 +80,14 @@ def write_table(
     path: str,
     sort_by: list[str] | None = None,
     partitions: int | None = None,
+    replace: bool = False,
 ) -> DataFrame:
     """Write ``df`` as Parquet at ``path`` and return the table read back.
 
     With ``sort_by``, rows are range-partitioned and sorted by those keys so
-    readers can skip row groups by min/max statistics.
+    readers can skip row groups by min/max statistics. ``replace`` overwrites
+    what a failed attempt of the same step left at ``path``; otherwise an
+    existing path is an error.
     """
     out = df
     if sort_by:
@@ -92,7 +95,7 @@ def write_table(
         out = (
             out.repartitionByRange(partitions, *keys) if partitions else out.repartitionByRange(*keys)
         ).sortWithinPartitions(*keys)
-    out.write.mode("errorifexists").parquet(path)
+    out.write.mode("overwrite" if replace else "errorifexists").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

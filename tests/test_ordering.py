@@ -124,3 +124,24 @@ def test_allocation_and_stockouts_match_loop(spark, data_root, folder):
     got = {r.product_id: (r.rejected_requests, r.rejected_units, r.first_rejected_seq)
            for r in J.stockout_products(spark, data_dir).collect()}
     assert got == want
+
+
+def test_restart_after_a_stop_inside_a_batch(spark, data_root):
+    """A stop after some of a batch's tables were written, before its commit: the
+    restart redoes that batch over the partial files."""
+    t = Tables(spark, f"{data_root}/sf0.001")
+    requests = distinct_requests(t.order_requests)
+    ids = O.current_last_ids(t.sales_orders, t.order_details, t.shipments)
+    one_go = {r.product_id: r.units for r in O.run_in_batches(
+        spark, new_output_path(spark, "one_go"), requests, t.products, t.customers, ids, 10**9
+    ).collect()}
+    root = new_output_path(spark, "restart_inside")
+    with pytest.raises(O.BatchStop):
+        O.run_in_batches(spark, root, requests, t.products, t.customers, ids, 2000, stop_after=1)
+    # What a stop in the middle of batch 1 leaves behind: some orders, no commit.
+    t.sales_orders.limit(5).write.parquet(f"{root}/b000001/sales_orders")
+    final = O.run_in_batches(spark, root, requests, t.products, t.customers, ids, 2000)
+    assert {r.product_id: r.units for r in final.collect()} == one_go
+    orders = O.committed_table(spark, root, "sales_orders", SCHEMAS["sales_orders"])
+    accepted = sum(1 for v in _expected(t)[1].values() if v[0] == "accepted")
+    assert orders.count() == orders.select("order_id").distinct().count() == accepted
