@@ -13,8 +13,9 @@ Layout:
   writing result tables.
 - ``functions``: Column expressions (money, tax, markup, dates, name keys).
 - ``operators``: reusable DataFrame operators (numbering, stock allocation,
-  integrity checks, customer matching, sketches).
-- ``plans``: the shop's jobs: reports, purchasing, ordering, daily close.
+  integrity checks, customer matching).
+- ``plans``: the shop's jobs: reports, purchasing, ordering, the daily close,
+  demand sketches and the forecast; ``plans.jobs`` has one entry point per job.
 - ``streaming``: Structured Streaming forms of intake, allocation and the
   order notice.
 """

@@ -381,7 +381,7 @@ def assign_identity(spark, data_dir):
     """Number order requests after the highest order id, in request order; the last
     id issued is written to ``id_state/order_id`` for the next run."""
     t = _t(spark, data_dir)
-    last = O._max_id(t.sales_orders, "order_id")
+    last = O.highest_id(t.sales_orders, "order_id")
     numbered = write_table(
         dense_number(_requests(t).select("request_seq"), "request_seq", "order_id", start_after=last),
         new_output_path(spark, "order_ids"),

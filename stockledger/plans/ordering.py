@@ -32,7 +32,7 @@ from stockledger.schemas import (
 from stockledger.sources.tables import cut_lineage, write_table
 
 
-def _max_id(df: DataFrame, col: str) -> int:
+def highest_id(df: DataFrame, col: str) -> int:
     """The highest id in a column (0 for an empty table): one aggregate row."""
     return df.agg(F.coalesce(F.max(col), F.lit(0)).cast("long")).first()[0]
 
@@ -135,12 +135,12 @@ def current_last_ids(
     sales_orders: DataFrame, order_details: DataFrame, shipments: DataFrame
 ) -> dict:
     """Highest ids issued so far; invoices share the detail numbering."""
-    detail = _max_id(order_details, "order_detail_id")
+    detail = highest_id(order_details, "order_detail_id")
     return {
-        "order_id": _max_id(sales_orders, "order_id"),
+        "order_id": highest_id(sales_orders, "order_id"),
         "order_detail_id": detail,
         "invoice_id": detail,
-        "shipment_id": _max_id(shipments, "shipment_id"),
+        "shipment_id": highest_id(shipments, "shipment_id"),
     }
 
 
