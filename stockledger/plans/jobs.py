@@ -681,3 +681,9 @@ def reorder_plan(spark, data_dir):
     """Units to buy per product to cover the next week of forecast demand."""
     t = _t(spark, data_dir)
     return D.reorder_plan(t.sales_orders, t.products)
+
+
+def supplier_spend(spark, data_dir):
+    """Purchases, units and money spent per supplier."""
+    t = _t(spark, data_dir)
+    return R.supplier_spend(t.purchases, t.suppliers)

@@ -77,6 +77,7 @@ CASES = {
         R.STOCK_VALUATION_SQL,
     ),
     "daily_sales": (lambda t: R.daily_sales(t.sales_orders, t.order_details), R.DAILY_SALES_SQL),
+    "supplier_spend": (lambda t: R.supplier_spend(t.purchases, t.suppliers), R.SUPPLIER_SPEND_SQL),
 }
 
 
