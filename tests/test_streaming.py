@@ -17,6 +17,7 @@ from stockledger.operators.allocation import allocate_stock
 from stockledger.operators.quality import distinct_requests
 from stockledger.plans import jobs as J
 from stockledger.plans import purchasing as P
+from stockledger.plans import reports as R
 from stockledger.schemas import SCHEMAS
 from stockledger.sources.tables import Tables
 from stockledger.streaming import batches as B
@@ -125,3 +126,21 @@ def test_purchase_stream_keeps_issued_ids(spark, data_root):
     assert norm_rows(products.collect()) == norm_rows(batch.products.collect())
     assert norm_rows(purchases.collect()) == norm_rows(batch.purchases.collect())
     assert norm_rows(SP.stream_outcomes(spark, root).collect()) == norm_rows(batch.outcomes.collect())
+
+
+def test_offer_notice_on_a_stream(spark, data_root):
+    """The notice is stateless, so a stream of new orders gets the batch answer."""
+    data_dir = f"{data_root}/odd"
+    t = Tables(spark, data_dir)
+    src = tempfile.mkdtemp(prefix="stream-src-")
+    out = tempfile.mkdtemp(prefix="stream-out-")
+    ids = [r.order_id for r in t.sales_orders.select("order_id").collect()]
+    cut = sorted(ids)[len(ids) // 2]
+    pq.write_table(t.sales_orders.where(f"order_id <= {cut}").toArrow(), os.path.join(src, "0000.parquet"))
+    pq.write_table(t.sales_orders.where(f"order_id > {cut}").toArrow(), os.path.join(src, "0001.parquet"))
+    notices = SO.offer_notice_stream(
+        B.read_table_stream(spark, src, SCHEMAS["sales_orders"], files_per_trigger=1)
+    )
+    B.drain(notices.writeStream.format("parquet").option("path", f"{out}/notices"), f"{out}/_checkpoint")
+    got = spark.read.parquet(f"{out}/notices")
+    assert_same(got, data_dir, R.ORDER_OFFER_NOTICE_SQL)
