@@ -2,7 +2,8 @@
 
 - ``intake_stream``: land order requests from a stream, each request once.
 - ``allocation_stream``: allocate stock to requests as they arrive; the stock
-  per product is the stream's state, kept as one versioned table per batch.
+  per product is the stream's state, kept copy-on-write in hash buckets so a
+  batch rewrites only the buckets of the products it touched.
 - ``hourly_volume``: requests and units per hour of request time, with a
   three-day watermark so late rows still land in their own hour.
 - ``offer_notice_stream``: the stateless order notice over a stream of orders.
@@ -27,6 +28,7 @@ REQUESTS = SCHEMAS["order_requests"]
 STOCK = T.StructType(
     [T.StructField("product_id", T.LongType()), T.StructField("units", T.IntegerType())]
 )
+STOCK_BUCKETED = T.StructType(list(STOCK.fields) + [T.StructField("bucket", T.LongType())])
 HOURLY = T.StructType(
     [
         T.StructField("hour_start", T.TimestampNTZType()),
@@ -86,25 +88,52 @@ def landed_requests(spark, table_root: str) -> DataFrame:
 # ---------------------------------------------------------------- allocation
 
 
+STOCK_BUCKETS = 64
+
+
+def _bucket(c: Column, buckets: int) -> Column:
+    return F.pmod(F.xxhash64(c), F.lit(buckets))
+
+
+def _read_stock(spark, layout: dict) -> DataFrame:
+    """The stock held in the given buckets' latest versions."""
+    if not layout:
+        return spark.createDataFrame([], STOCK)
+    return spark.read.schema(STOCK).parquet(*layout.values())
+
+
 def allocation_batch(
-    root: str, products: DataFrame, customers: DataFrame, policy: Policy = DEFAULT_POLICY
+    root: str,
+    products: DataFrame,
+    customers: DataFrame,
+    policy: Policy = DEFAULT_POLICY,
+    buckets: int = STOCK_BUCKETS,
 ):
     """foreachBatch function allocating each micro-batch against the stock the
-    previous batch committed (initially ``products``)."""
+    previous batch committed (initially ``products``).
+
+    The stock is kept copy-on-write in ``buckets`` hash buckets of product_id: a
+    batch rewrites only the buckets holding products it touched, and its commit
+    maps every bucket to the folder of its latest version.
+    """
     outcomes_root = f"{root}/outcomes"
 
     def allocate(batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
         state = B.last_commit_before(spark, root, batch_id)
-        stock = (
-            products.select("product_id", "units")
-            if state is None
-            else spark.read.schema(STOCK).parquet(state["stock"])
-        )
         found = _new_requests(batch, batch_id, outcomes_root, OUTCOME_SCHEMA, state)
         if found is None:
             return
         new, high_water = found
+        if state is None:
+            stock, touched, layout = products.select("product_id", "units"), None, {}
+        else:
+            # Only the buckets of this batch's products are read and rewritten.
+            layout = dict(state["stock"])
+            touched = sorted(
+                {r[0] for r in new.select(_bucket(F.col("product_id"), buckets)).distinct().collect()}
+            )
+            stock = _read_stock(spark, {b: layout[str(b)] for b in touched if str(b) in layout})
         outcomes = allocate_stock(new, stock, customers, policy)
         path = B.write_batch(outcomes, outcomes_root, batch_id)
         written = spark.read.schema(OUTCOME_SCHEMA).parquet(path)
@@ -117,10 +146,16 @@ def allocation_batch(
         next_stock = stock.join(taken, "product_id", "left").select(
             "product_id",
             (F.col("units") - F.coalesce(F.col("_taken"), F.lit(0))).cast("int").alias("units"),
+            _bucket(F.col("product_id"), buckets).alias("bucket"),
         )
-        stock_path = f"{root}/stock/v={batch_id}"
-        next_stock.write.mode("overwrite").parquet(stock_path)
-        B.commit(spark, root, batch_id, {"stock": stock_path, "high_water": high_water})
+        version = f"{root}/stock/v={batch_id}"
+        next_stock.write.mode("overwrite").partitionBy("bucket").parquet(version)
+        written_buckets = (
+            spark.read.schema(STOCK_BUCKETED).parquet(version).select("bucket").distinct()
+        )
+        for (b,) in written_buckets.collect():
+            layout[str(b)] = f"{version}/bucket={b}"
+        B.commit(spark, root, batch_id, {"stock": layout, "high_water": high_water})
 
     return allocate
 
@@ -142,6 +177,12 @@ def stream_outcomes(spark, root: str) -> DataFrame:
     return B.latest_rows(spark, f"{root}/outcomes", OUTCOME_SCHEMA)
 
 
+def stream_stock(spark, root: str) -> DataFrame | None:
+    """The stock after the last committed batch (None before the first)."""
+    state = B.last_commit_before(spark, root, 1 << 62)
+    return None if state is None else _read_stock(spark, state["stock"])
+
+
 # ---------------------------------------------------------------- hourly volume
 
 

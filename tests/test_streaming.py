@@ -16,6 +16,7 @@ import pytest
 from stockledger.operators.allocation import allocate_stock
 from stockledger.operators.quality import distinct_requests
 from stockledger.plans import jobs as J
+from stockledger.plans.ordering import decrement_stock
 from stockledger.plans import purchasing as P
 from stockledger.plans import reports as R
 from stockledger.schemas import SCHEMAS
@@ -71,8 +72,12 @@ def test_allocation_stream(spark, data_root):
     )
     got = SO.stream_outcomes(spark, root)
     assert got.count() == got.select("request_seq").distinct().count()
-    want = allocate_stock(distinct_requests(t.order_requests), t.products, t.customers)
+    requests = distinct_requests(t.order_requests)
+    want = allocate_stock(requests, t.products, t.customers)
     assert norm_rows(got.collect()) == norm_rows(want.collect())
+    shipped = want.where("status = 'accepted'").join(requests.select("request_seq", "product_id"), "request_seq")
+    closing = decrement_stock(t.products, shipped).select("product_id", "units")
+    assert norm_rows(SO.stream_stock(spark, root).collect()) == norm_rows(closing.collect())
 
 
 def test_hourly_volume_stream(spark, data_root):
