@@ -15,9 +15,12 @@ Single-operation jobs are plain joins and aggregates:
 A mixed log depends on order: an Update changes the price later Inserts match
 on, and a Delete makes the next Insert create a product again. No operation
 changes a name, so names are independent of each other. ``apply_purchase_log``
-routes every event to the product name(s) it touches, then streams each name's
-events in request order through ``mapInPandas`` over rows hash-partitioned by
-name and sorted by request_seq, carrying only that name's products as state.
+routes every event to the product name(s) it touches. Between two Updates or
+Deletes of a name, Inserts at one price act as one (the first restocks or
+creates, the rest restock the same products), so they are pre-aggregated per
+(name, stretch, price) with map-side combining. The remaining events stream per
+name in request order through ``mapInPandas`` over rows hash-partitioned by name
+and sorted by request_seq, carrying only that name's products as state.
 """
 
 from __future__ import annotations
@@ -27,7 +30,7 @@ from decimal import Decimal
 from typing import Iterator
 
 import pandas as pd
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -451,6 +454,40 @@ def _frame(rows: list[tuple]) -> pd.DataFrame:
     return pdf
 
 
+SEGMENT_CHUNK = 1 << 20  # request_seq values per chunk of the stretch count
+
+
+def _with_stretches(inserts: DataFrame, structure: DataFrame, chunk: int = SEGMENT_CHUNK) -> DataFrame:
+    """Add ``_stretch`` to each Insert: how many Updates and Deletes routed to its
+    name come before it. Between two such events a name's products and prices only
+    grow by creation, so Inserts of one (name, stretch, price) act as one.
+
+    The count is a prefix sum per (name, chunk of request_seq) plus per-chunk
+    offsets, so a name holding much of the log is spread over many tasks.
+    """
+    marks = inserts.select("name_key", "request_seq", (F.col("request_seq") * 0).alias("_s")).unionByName(
+        structure.select("name_key", "request_seq", (F.col("request_seq") * 0 + 1).alias("_s"))
+    )
+    c = marks.withColumn("_chunk", F.floor(F.col("request_seq") / F.lit(chunk)).cast("long"))
+    in_chunk = (
+        Window.partitionBy("name_key", "_chunk")
+        .orderBy("request_seq")
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    )
+    c = c.withColumn("_local", F.sum("_s").over(in_chunk))
+    totals = c.groupBy("name_key", "_chunk").agg(F.sum("_s").alias("_tot"))
+    earlier = Window.partitionBy("name_key").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = totals.select(
+        "name_key", "_chunk", F.coalesce(F.sum("_tot").over(earlier), F.lit(0)).alias("_off")
+    )
+    stretch = (
+        c.where(F.col("_s") == 0)
+        .join(offsets, ["name_key", "_chunk"])
+        .select("name_key", "request_seq", (F.col("_off") + F.col("_local")).cast("long").alias("_stretch"))
+    )
+    return inserts.join(stretch, ["name_key", "request_seq"])
+
+
 @dataclass
 class PurchaseRun:
     """Everything one application of a purchase log produces."""
@@ -546,18 +583,51 @@ def apply_purchase_log(
             F.coalesce(F.col("blocked"), F.lit(False)).alias("blocked"),
         )
     )
-    insert_events = inserts.select(
+    insert_rows = inserts.select(
         "name_key",
-        F.col("op").alias("event"),
+        "op",
         "request_seq",
         "purchase_id",
-        F.lit(None).cast("long").alias("product_id"),
         cut_name(F.col("product_name"), policy).alias("product_name"),
         F.col("units").cast("long").alias("units"),
         retail_price(F.col("unit_price"), policy).alias("retail_unit_price"),
+    )
+    # Priced Inserts of one (name, stretch, price) collapse into one event: the first
+    # decides between restocking and creating, the rest restock the same products.
+    priced = cut_lineage(
+        _with_stretches(insert_rows.where(F.col("retail_unit_price").isNotNull()), routed)
+    )
+    group_keys = ["name_key", "_stretch", "retail_unit_price"]
+    groups = cut_lineage(
+        priced.groupBy(*group_keys).agg(
+            F.min(F.struct("request_seq", "purchase_id", "product_name", "op")).alias("_first"),
+            _null_safe_units_sum("units").alias("units"),
+        )
+    )
+    grouped_events = groups.select(
+        "name_key",
+        F.col("_first.op").alias("event"),
+        F.col("_first.request_seq").alias("request_seq"),
+        F.col("_first.purchase_id").alias("purchase_id"),
+        F.lit(None).cast("long").alias("product_id"),
+        F.col("_first.product_name").alias("product_name"),
+        "units",
+        "retail_unit_price",
+        F.lit(False).alias("blocked"),
+    )
+    # A null price never matches, so each such Insert stays its own event.
+    unpriced_events = insert_rows.where(F.col("retail_unit_price").isNull()).select(
+        "name_key",
+        F.col("op").alias("event"),
+        "request_seq",
+        "purchase_id",
+        F.lit(None).cast("long").alias("product_id"),
+        "product_name",
+        "units",
+        "retail_unit_price",
         F.lit(False).alias("blocked"),
     )
-    events = cut_lineage(insert_events.unionByName(routed))
+    events = cut_lineage(grouped_events.unionByName(unpriced_events).unionByName(routed))
     touched = events.select("name_key").distinct()
     state_rows = keyed.join(touched, "name_key", "left_semi").select(
         "name_key",
@@ -606,8 +676,26 @@ def apply_purchase_log(
         patched = patched.withColumn(c, F.when(F.col("_u").isNotNull(), F.col(f"_u.{c}")).otherwise(F.col(c)))
     new_purchases_table = patched.select(*purchases.columns)
 
-    # Outcomes: fold outcomes combined across names, plus rejections.
-    fold_out = folded.where(F.col("kind") == "outcome").groupBy("request_seq").agg(
+    # Outcomes: fold outcomes, the grouped Inserts after each group's first, and
+    # rejections.
+    fold_outcomes = folded.where(F.col("kind") == "outcome").select("request_seq", "status", "changed")
+    first_result = groups.select(*group_keys, F.col("_first.request_seq").alias("_gseq")).join(
+        fold_outcomes.select(
+            F.col("request_seq").alias("_gseq"), F.col("status").alias("_gstatus"), F.col("changed").alias("_gn")
+        ),
+        "_gseq",
+    )
+    followers = (
+        priced.select("request_seq", *group_keys)
+        .join(first_result, group_keys)
+        .where(F.col("request_seq") != F.col("_gseq"))
+        .select(
+            "request_seq",
+            F.lit(RESTOCKED).alias("status"),
+            F.when(F.col("_gstatus") == CREATED, F.lit(1)).otherwise(F.col("_gn")).cast("long").alias("changed"),
+        )
+    )
+    fold_out = fold_outcomes.unionByName(followers).groupBy("request_seq").agg(
         F.max(F.when(F.col("status") == BLOCKED, 1).otherwise(0)).alias("_blocked"),
         F.first("status").alias("_status"),
         F.sum("changed").alias("products_changed"),

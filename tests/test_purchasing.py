@@ -203,3 +203,32 @@ def test_daily_close_matches_loops(spark, data_root, folder):
     assert not [r for r in got.values() if r.status == "unbalanced"]
     opening = {r.product_id for r in t.products.collect()}
     assert {pid for pid, r in got.items() if r.status == "deleted"} == opening - set(closing)
+
+
+@pytest.mark.parametrize("seed", [1, 2, 3])
+def test_random_logs_with_repeated_names_and_prices(spark, data_root, seed):
+    """Made-up logs that hit the same few names and prices over and over, with
+    Updates and Deletes in between, including ones naming purchases made earlier in
+    the same log."""
+    import random
+
+    rng = random.Random(seed)
+    t = Tables(spark, f"{data_root}/sf0.001")
+    top = t.purchases.agg({"purchase_id": "max"}).first()[0]
+    names = ["Widget", "widget ", "Gadget"]
+    prices = [Decimal("100.0000"), Decimal("200.0000"), Decimal("190.4762"), None]
+    rows, made = [], 0
+    for seq in range(1, 81):
+        roll = rng.random()
+        if roll < 0.7 or made == 0:
+            units = rng.choice([1, 2, 5, None]) if rng.random() < 0.9 else None
+            rows.append((seq, None, "Insert", None, None, None, None, None, units, rng.choice(prices),
+                         rng.choice(names)))
+            made += 1
+        elif roll < 0.85:
+            target = top + rng.randint(1, made + 2)
+            rows.append((seq, None, "Update", target, None, None, None, None, 3, rng.choice(prices[:3]), None))
+        else:
+            target = top + rng.randint(1, made + 2)
+            rows.append((seq, None, "Delete", target, None, None, None, None, None, None, None))
+    _check_log(spark, t, spark.createDataFrame(rows, t.purchase_requests.schema))
