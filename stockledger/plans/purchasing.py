@@ -598,11 +598,9 @@ def apply_purchase_log(
         _with_stretches(insert_rows.where(F.col("retail_unit_price").isNotNull()), routed)
     )
     group_keys = ["name_key", "_stretch", "retail_unit_price"]
-    groups = cut_lineage(
-        priced.groupBy(*group_keys).agg(
-            F.min(F.struct("request_seq", "purchase_id", "product_name", "op")).alias("_first"),
-            _null_safe_units_sum("units").alias("units"),
-        )
+    groups = priced.groupBy(*group_keys).agg(
+        F.min(F.struct("request_seq", "purchase_id", "product_name", "op")).alias("_first"),
+        _null_safe_units_sum("units").alias("units"),
     )
     grouped_events = groups.select(
         "name_key",
