@@ -5,7 +5,8 @@
   per product is the stream's state, kept copy-on-write in hash buckets so a
   batch rewrites only the buckets of the products it touched.
 - ``hourly_volume``: requests and units per hour of request time, with a
-  three-day watermark so late rows still land in their own hour.
+  three-day watermark so late rows still land in their own hour; each hour is
+  written once, when it is final.
 - ``offer_notice_stream``: the stateless order notice over a stream of orders.
 
 Requests arrive in request_seq order apart from replays, so allocating each
@@ -218,7 +219,7 @@ def hourly_volume(stream: DataFrame, lateness: str = "3 days") -> DataFrame:
 
 
 def hourly_batch(root: str):
-    """foreachBatch function writing the hours each micro-batch changed."""
+    """foreachBatch function writing the hours each micro-batch finalized."""
 
     def write(batch: DataFrame, batch_id: int) -> None:
         B.write_batch(batch, root, batch_id)
@@ -226,20 +227,49 @@ def hourly_batch(root: str):
     return write
 
 
+def _open_hours(spark, checkpoint: str) -> DataFrame:
+    """Hours the watermark has not passed yet, read from the stream's saved state
+    (the state data source): the windowed aggregate is the operator whose key
+    holds the window; its value holds the request count and the units sum."""
+    for operator in range(16):
+        try:
+            state = spark.read.format("statestore").option("operatorId", operator).load(checkpoint)
+            keys = state.select("key.*").columns
+        except Exception as err:
+            if "STDS_" in str(err) or "PATH_NOT_FOUND" in str(err):
+                break
+            raise
+        if "window" not in keys:
+            continue
+        hour = next(k for k in keys if k != "window")
+        count, units = state.select("value.*").columns[:2]
+        return state.select(
+            F.col(f"key.{hour}").alias("hour_start"),
+            F.col(f"value.{count}").cast("long").alias("requests"),
+            F.col(f"value.{units}").cast("long").alias("units"),
+        )
+    return spark.createDataFrame([], HOURLY)
+
+
 def hourly_volume_stream(stream: DataFrame, root: str, checkpoint: str, lateness: str = "3 days") -> DataFrame:
-    """Drain ``stream``; return the latest count of every hour."""
-    writer = hourly_volume(stream, lateness).writeStream.outputMode("update").foreachBatch(hourly_batch(root))
+    """Drain ``stream``. Each hour is written once, by the micro-batch in which the
+    watermark passes its end; hours still open when the stream is drained are
+    read from the stream's state and kept as provisional rows, replaced at every
+    drain. Returns every hour."""
+    spark = stream.sparkSession
+    writer = hourly_volume(stream, lateness).writeStream.outputMode("append").foreachBatch(
+        hourly_batch(f"{root}/final")
+    )
     B.drain(writer, checkpoint)
-    return hourly_table(stream.sparkSession, root)
+    _open_hours(spark, checkpoint).write.mode("overwrite").parquet(f"{root}/open")
+    return hourly_table(spark, root)
 
 
 def hourly_table(spark, root: str) -> DataFrame:
-    """One row per hour: the values written by the last batch that changed it."""
-    rows = B.read_or_empty(spark, root, B.with_batch(HOURLY))
-    latest = rows.groupBy("hour_start").agg(
-        F.max_by(F.struct("requests", "units"), F.col("batch")).alias("v")
-    )
-    return latest.select("hour_start", "v.requests", "v.units")
+    """One row per hour: final hours, and provisional ones not final yet."""
+    final = B.read_or_empty(spark, f"{root}/final", B.with_batch(HOURLY)).drop("batch")
+    provisional = B.read_or_empty(spark, f"{root}/open", HOURLY)
+    return final.unionByName(provisional.join(final.select("hour_start"), "hour_start", "left_anti"))
 
 
 # ---------------------------------------------------------------- order notice

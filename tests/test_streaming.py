@@ -86,6 +86,8 @@ def test_hourly_volume_stream(spark, data_root):
     root = _run_in_two_goes(spark, t.order_requests, SCHEMAS["order_requests"],
                             lambda s, r, c: SO.hourly_volume_stream(s, f"{r}/hours", c))
     assert_same(SO.hourly_table(spark, f"{root}/hours"), data_dir, J.HOURLY_ORDER_VOLUME_SQL)
+    final = B.read_or_empty(spark, f"{root}/hours/final", B.with_batch(SO.HOURLY))
+    assert final.count() == final.select("hour_start").distinct().count() > 0
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
