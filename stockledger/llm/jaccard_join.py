@@ -34,6 +34,9 @@ from stockledger.sources.tables import cut_lineage
 SIMILAR = 75
 SHINGLE = 5
 GROUPS = 256
+FINE = 4096
+#: Shingles from which a set has the finer groups too.
+LARGE = 1500
 CELLS = 1 << 18
 LEAF = 16
 PART_SETS = 1024
@@ -83,21 +86,33 @@ def _similar(a: np.ndarray, b: np.ndarray) -> bool:
 
 
 def counts(shingles: np.ndarray) -> np.ndarray:
-    """How many shingles fall in each group, in the smallest type that holds them."""
-    found = np.bincount((shingles % np.uint64(GROUPS)).astype(np.int64), minlength=GROUPS)
+    """How many shingles fall in each group, in the smallest type that holds them. A large
+    set has ``FINE`` groups, each of which is part of one of the ``GROUPS``."""
+    n = GROUPS if len(shingles) <= LARGE else FINE
+    found = np.bincount((shingles % np.uint64(n)).astype(np.int64), minlength=n)
     return found.astype(np.min_scalar_type(found.max()))
 
 
-def _unpacked(points: list[bytes]) -> np.ndarray:
-    kinds = {GROUPS: np.uint8, 2 * GROUPS: np.uint16, 4 * GROUPS: np.uint32}
-    return np.stack([np.frombuffer(p, kinds[len(p)]).astype(np.int32) for p in points])
+def _unpacked(points: list[bytes]) -> list[np.ndarray]:
+    kinds = {n * np.dtype(kind).itemsize: kind for n in (GROUPS, FINE) for kind in (np.uint8, np.uint16, np.uint32)}
+    return [np.frombuffer(p, kinds[len(p)]) for p in points]
+
+
+def _coarse(points: list[np.ndarray]) -> np.ndarray:
+    return np.stack([p.reshape(-1, GROUPS).sum(0, dtype=np.int32) for p in points])
+
+
+def _enough(common: np.ndarray, total: np.ndarray) -> np.ndarray:
+    """Whether sets of ``total`` shingles that share at most ``common`` may be similar."""
+    return (100 + SIMILAR) * common >= SIMILAR * total
 
 
 class CountTree:
     """Boxes over count vectors, packed ``LEAF`` to a box, level by level."""
 
-    def __init__(self, points: np.ndarray) -> None:
-        self.points = points
+    def __init__(self, points: list[np.ndarray]) -> None:
+        self.fine = points
+        self.points = _coarse(points)
         self.sizes = self.points.sum(1)
         self.order = np.lexsort((*self.points.T[:4], self.sizes))
         tops, least = self.points[self.order], self.sizes[self.order]
@@ -107,22 +122,27 @@ class CountTree:
             tops, least = np.maximum.reduceat(tops, heads), np.minimum.reduceat(least, heads)
             self.levels.append((tops, least))
 
-    def near(self, point: np.ndarray) -> np.ndarray:
-        """Rows of the sets that may be similar to one with these counts."""
-        size = point.sum()
+    def near(self, row: int) -> np.ndarray:
+        """Rows of the sets that may be similar to that of ``row``."""
+        point, size = self.points[row], self.sizes[row]
         rows = np.arange(len(self.levels[-1][0]))
         for depth in range(len(self.levels) - 1, -1, -1):
             tops, least = self.levels[depth]
             rows = rows[rows < len(tops)]
-            common = np.minimum(tops[rows], point).sum(1)
-            rows = rows[(100 + SIMILAR) * common >= SIMILAR * (size + least[rows])]
+            rows = rows[_enough(np.minimum(tops[rows], point).sum(1), size + least[rows])]
             if depth:
                 rows = (rows[:, None] * LEAF + np.arange(LEAF)).ravel()
-        return self.order[rows]
+        rows = self.order[rows]
+        return rows if len(self.fine[row]) == GROUPS else rows[[self.close(row, other) for other in rows]]
+
+    def close(self, a: int, b: int) -> bool:
+        """The same bound from the finer groups, where both sets have them."""
+        x, y = self.fine[a], self.fine[b]
+        return len(x) != len(y) or bool(_enough(np.minimum(x, y).sum(dtype=np.int64), self.sizes[a] + self.sizes[b]))
 
 
 def merged(
-    points: np.ndarray, group: np.ndarray, asking: np.ndarray, similar: Callable[[int, int], bool] = lambda a, b: True
+    points: list[np.ndarray], group: np.ndarray, asking: np.ndarray, similar: Callable[[int, int], bool] = lambda a, b: True
 ) -> np.ndarray:
     """Merge the groups of sets whose counts allow enough in common and that are ``similar``.
     ``group`` has a group's number for each set; only pairs with a set of ``asking`` are
@@ -135,7 +155,7 @@ def merged(
         return of
 
     for row in np.flatnonzero(asking):
-        rows = tree.near(points[row])
+        rows = tree.near(row)
         while len(rows):
             own = roots(group[row : row + 1])[0]
             rows = rows[roots(group[rows]) != own]
@@ -149,8 +169,7 @@ def merged(
 
 def linked(sets: list[np.ndarray], group: np.ndarray, asking: np.ndarray) -> np.ndarray:
     """``merged`` for sets, each pair verified."""
-    points = np.stack([counts(s).astype(np.int32) for s in sets])
-    return merged(points, group, asking, lambda a, b: _similar(sets[a], sets[b]))
+    return merged([counts(s) for s in sets], group, asking, lambda a, b: _similar(sets[a], sets[b]))
 
 
 def components(links: DataFrame) -> DataFrame:
@@ -239,11 +258,14 @@ def _candidates(meetings: DataFrame, points: DataFrame) -> DataFrame:
         keys = rows[["meeting", "first", "size"]].to_numpy()
         heads = np.flatnonzero(np.append(True, (keys[1:] != keys[:-1]).any(1)))
         sizes = np.diff(np.append(heads, len(rows)))
+        coarse = _coarse(points)
         pairs = heads[sizes == 2]
-        common = np.minimum(points[pairs], points[pairs + 1]).sum(1)
-        close = (100 + SIMILAR) * common >= SIMILAR * (points[pairs].sum(1) + points[pairs + 1].sum(1))
-        first, second = [nodes[pairs[close]]], [nodes[pairs[close] + 1]]
-        for head, size in zip(heads[sizes > 2], sizes[sizes > 2], strict=True):
+        apart = ~_enough(np.minimum(coarse[pairs], coarse[pairs + 1]).sum(1), coarse[pairs].sum(1) + coarse[pairs + 1].sum(1))
+        far = set(pairs[apart].tolist())
+        first, second = [nodes[:0]], [nodes[:0]]
+        for head, size in zip(heads, sizes, strict=True):
+            if size < 2 or head in far:
+                continue
             own = nodes[head : head + size]
             first.append(own[merged(points[head : head + size], np.arange(size), np.ones(size, bool))])
             second.append(own)
