@@ -20,6 +20,8 @@ from stockledger.operators.numbering import dense_number
 from stockledger.sources.tables import cut_lineage
 
 _RANGES = 4096
+#: Up to so many sources their plan is sent to all tasks; more are joined by a shuffle.
+_FEW_SOURCES = 50_000
 
 
 def words(text: str = "text") -> Column:
@@ -71,11 +73,11 @@ def plan(sized: DataFrame, weights: tuple[float, ...] = (5, 2, 1), most_epochs:
         .where((F.col("before") <= F.col("rest")) & (F.col("rest") < F.col("before") + F.col("words")))
         .select("_source", F.col("range").alias("last_range"), (F.col("rest") - F.col("before")).alias("last_words"))
     )
-    return aims.join(ends, F.col("source").eqNullSafe(F.col("_source")), "left").select(
+    return cut_lineage(aims.join(ends, F.col("source").eqNullSafe(F.col("_source")), "left").select(
         "source", "source_size", "target", "whole",
         F.coalesce("last_range", F.when(F.col("rest") > 0, _RANGES).otherwise(-1)).alias("last_range"),
         F.coalesce("last_words", F.lit(0)).alias("last_words"),
-    )
+    ))
 
 
 def take(docs: DataFrame, plan: DataFrame, seed: int = 1) -> DataFrame:
@@ -83,6 +85,8 @@ def take(docs: DataFrame, plan: DataFrame, seed: int = 1) -> DataFrame:
     repetitions, and ``part``: the words of one more, possibly cut, repetition. The seed
     is the plan's."""
     facts = plan.withColumnRenamed("source", "_source")
+    if plan.limit(_FEW_SOURCES + 1).count() <= _FEW_SOURCES:  # a large source then stays where it is
+        facts = F.broadcast(facts)
     rows = docs.withColumn("_place", _place(seed)).join(facts, F.col("source").eqNullSafe(F.col("_source")), "left")
     at = F.pmod(F.col("_place"), F.lit(_RANGES))
     clear = rows.where(at != F.col("last_range")).withColumn(
