@@ -129,6 +129,12 @@ def crc_mod(column: str, n: int) -> Column:
 
 def sampled(rows: DataFrame, group: str, limit: int, key: str = "doc_id") -> DataFrame:
     """At most ``limit`` rows for each value of ``group``, the same in every run: those
-    whose ``key`` has the smallest hashes."""
-    order = Window.partitionBy(group).orderBy(F.xxhash64(key), F.col(key))
-    return rows.withColumn("_place", F.row_number().over(order)).where(F.col("_place") <= limit).drop("_place")
+    whose ``key`` has the smallest hashes. Each group is first thinned to little more than
+    ``limit`` rows by its size, so that no task orders a whole group."""
+    place = F.xxhash64(key)
+    share = F.least(F.lit(1.0), F.lit(limit + 6 * limit**0.5) / F.count("*"))
+    shares = rows.groupBy(group).agg(share.alias("_share"))
+    uniform = F.pmod(place, F.lit(1 << 30)) / float(1 << 30)
+    few = rows.join(shares, group).where(uniform <= F.col("_share")).drop("_share")
+    order = Window.partitionBy(group).orderBy(uniform, F.col(key))
+    return few.withColumn("_place", F.row_number().over(order)).where(F.col("_place") <= limit).drop("_place")
