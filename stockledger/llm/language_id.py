@@ -30,15 +30,13 @@ _PLANE = 1 << 16
 
 
 def _folded() -> np.ndarray:
-    """For each code point of the basic plane its lower-case letter, or 0 for none;
-    all letters beyond it count as the last code point."""
+    """For each code point of the basic plane its lower-case letter, or 0 for none."""
     table = np.zeros(_PLANE, np.uint32)
-    for code in range(_PLANE - 1):
+    for code in range(_PLANE):
         char = chr(code)
-        if unicodedata.category(char)[0] in "LM":
+        if unicodedata.category(char)[0] == "L":
             low = char.lower()
             table[code] = ord(low) if len(low) == 1 and ord(low) < _PLANE else code
-    table[-1] = _PLANE - 1
     return table
 
 
@@ -55,6 +53,10 @@ def letters(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     chars = np.frombuffer(data.tobytes().decode("utf-8", "replace").encode("utf-32-le"), np.uint32)
     heads = np.concatenate([[0], np.cumsum((data & 0xC0) != 0x80)])[ends]
     folded = _FOLD[np.minimum(chars, _PLANE - 1)]
+    beyond = np.flatnonzero(chars >= _PLANE)
+    if len(beyond):  # all letters there count as one
+        found, place = np.unique(chars[beyond], return_inverse=True)
+        folded[beyond] = np.array([unicodedata.category(chr(c))[0] == "L" for c in found])[place] * (_PLANE - 1)
     keep = folded > 0
     keep[1:] |= folded[:-1] > 0
     return folded[keep], np.concatenate([[0], np.cumsum(keep)])[heads]

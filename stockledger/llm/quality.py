@@ -112,7 +112,8 @@ def fit(docs: DataFrame, labels: DataFrame, rows: int = 4000, unlabelled: int =
     packed = annotate(chosen, "text", kinds, work, ["doc_id", "quality"], also=("source", "lang")).collect()
     packed.sort(key=lambda r: (r.quality, r.doc_id, bytes(r.content)))
     y = np.array([r.quality for r in packed])
-    x = [np.array([np.frombuffer(r[k]) for r in packed]).reshape(len(packed), -1) for k in ("content", "metadata")]
+    widths = {"content": PATTERNS + 2, "metadata": 2 * GROUPS + 4}
+    x = [np.array([np.frombuffer(r[k]) for r in packed]).reshape(-1, width) for k, width in widths.items()]
     return co_train([v[y >= 0] for v in x], y[y >= 0].astype(float), [v[y < 0] for v in x], rounds, share)
 
 
