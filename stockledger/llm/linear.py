@@ -26,7 +26,7 @@ def sigmoid(x: np.ndarray) -> np.ndarray:
 def fit(x: np.ndarray, y: np.ndarray, penalty: float = 1.0, steps: int = 12) -> Logistic:
     """Newton's method with a ridge penalty on standardised features. With one class
     or no rows the model gives that class's smoothed share."""
-    x = np.asarray(x, float).reshape(len(y), -1)
+    x = np.asarray(x, float)
     prior = (np.sum(y) + 0.5) / (len(y) + 1)
     mean = x.mean(0) if len(y) else np.zeros(x.shape[1])
     scale = x.std(0) if len(y) else np.ones(x.shape[1])

@@ -26,6 +26,8 @@ from stockledger.llm.texts import annotate, utf8
 MARKER = "▁"
 #: What a character without a piece scores below the rarest piece.
 _UNKNOWN_PENALTY = 10.0
+#: Bytes of text that are cut at once; the arrays for it take a few hundred times as much.
+_SLICE = 1 << 20
 
 
 @dataclass
@@ -218,7 +220,7 @@ def encode(docs: DataFrame, vocabulary: Vocabulary, keep: list[str] | None = Non
         ids, ends = encoded(texts, shared.value)
         return [pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids, pa.int32()))]
 
-    return annotate(docs, "text", {"ids": T.ArrayType(T.IntegerType())}, work, keep)
+    return annotate(docs, "text", {"ids": T.ArrayType(T.IntegerType())}, work, keep, limit=_SLICE)
 
 
 def decode(docs: DataFrame, vocabulary: Vocabulary, keep: list[str] | None = None) -> DataFrame:

@@ -60,10 +60,11 @@ def annotate(
     work: Callable[..., list],
     keep: list[str] | None = None,
     also: tuple[str, ...] = (),
+    limit: int = SLICE_BYTES,
 ) -> DataFrame:
     """``keep`` (all columns if None) plus the columns ``new``, which ``work`` makes
     from the texts of one slice and the columns ``also``. A new column replaces one of
-    the same name."""
+    the same name. ``limit`` is the size of a slice."""
     taken = {name.lower() for name in new}
     keep = [c for c in (df.columns if keep is None else keep) if c.lower() not in taken]
     source = df.select(*keep, *(c for c in (column, *also) if c not in keep))
@@ -72,7 +73,7 @@ def annotate(
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for part in slices(batch, column):
+            for part in slices(batch, column, limit):
                 made = [x if isinstance(x, pa.Array) else pa.array(x) for x in work(*map(part.column, (column, *also)))]
                 yield pa.RecordBatch.from_arrays([*(part.column(c) for c in keep), *made], [*keep, *new])
 
@@ -130,11 +131,12 @@ def crc_mod(column: str, n: int) -> Column:
 def sampled(rows: DataFrame, group: str, limit: int, key: str = "doc_id") -> DataFrame:
     """At most ``limit`` rows for each value of ``group``, the same in every run: those
     whose ``key`` has the smallest hashes. Each group is first thinned to little more than
-    ``limit`` rows by its size, so that no task orders a whole group."""
+    ``limit`` rows by its size, so that no task orders a whole group. Groups are classes
+    to learn, so there are few."""
     place = F.xxhash64(key)
     share = F.least(F.lit(1.0), F.lit(limit + 6 * limit**0.5) / F.count("*"))
     shares = rows.groupBy(group).agg(share.alias("_share"))
     uniform = F.pmod(place, F.lit(1 << 30)) / float(1 << 30)
-    few = rows.join(shares, group).where(uniform <= F.col("_share")).drop("_share")
+    few = rows.join(F.broadcast(shares), group).where(uniform <= F.col("_share")).drop("_share")
     order = Window.partitionBy(group).orderBy(uniform, F.col(key))
     return few.withColumn("_place", F.row_number().over(order)).where(F.col("_place") <= limit).drop("_place")
