@@ -75,7 +75,7 @@ def cost_from_retail(price: Column, policy: Policy = DEFAULT_POLICY) -> Column:
 def quantity_with_free(q: Column, policy: Policy = DEFAULT_POLICY) -> Column:
     """Units shipped when the offer applies: one free per two bought (q + q div 2,
     the division truncating toward zero)."""
-    return (q + int_div(q.cast("decimal(38,0)"), F.lit(policy.free_per))).cast("int")
+    return (q + int_div(q.cast("decimal(38,0)"), F.lit(policy.free_per))).cast("long")
 
 
 def delivery_date(ts: Column, policy: Policy = DEFAULT_POLICY) -> Column:
@@ -89,17 +89,20 @@ def order_date_text(ts: Column) -> Column:
     Month abbreviation, day right-aligned in two characters, four-digit year,
     12-hour clock hour right-aligned in two characters, minutes, AM/PM.
     """
+    months = F.array(*map(F.lit, "Jan Feb Mar Apr May Jun Jul Aug Sep Oct Nov Dec".split()))
+    hour = F.hour(ts)
+    # Read from the parts of the time, which no session time zone can move.
     return F.concat(
-        F.date_format(ts, "MMM"),
+        F.get(months, F.month(ts) - 1),
         F.lit(" "),
-        F.lpad(F.date_format(ts, "d"), 2, " "),
+        F.lpad(F.dayofmonth(ts).cast("string"), 2, " "),
         F.lit(" "),
-        F.date_format(ts, "yyyy"),
+        F.lpad(F.year(ts).cast("string"), 4, "0"),
         F.lit(" "),
-        F.lpad(F.date_format(ts, "h"), 2, " "),
+        F.lpad(((hour + 11) % 12 + 1).cast("string"), 2, " "),
         F.lit(":"),
-        F.date_format(ts, "mm"),
-        F.date_format(ts, "a"),
+        F.lpad(F.minute(ts).cast("string"), 2, "0"),
+        F.when(hour < 12, "AM").otherwise("PM"),
     )
 
 

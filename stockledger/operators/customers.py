@@ -30,7 +30,8 @@ def fold_case(c: Column) -> Column:
     """Case folding with built-in functions: upper then lower maps 'ß' to 'ss' and
     'Σ'/'ς' to 'σ' as Unicode case folding does (a few rare letters, such as
     Cherokee, fold differently)."""
-    return F.lower(F.upper(c))
+    # Upper case would turn the dotless i into an i; it is set aside, as a letter of its own.
+    return F.lower(F.translate(F.upper(F.translate(c, "\u0131", "\ue000")), "\ue000", "\u0131"))
 
 
 def normal_text(c: Column) -> Column:
@@ -80,12 +81,12 @@ def _links(customers: DataFrame) -> DataFrame:
     return by_phone.unionByName(by_place).distinct()
 
 
-def resolve_customers(customers: DataFrame, max_rounds: int = 100) -> DataFrame:
+def resolve_customers(customers: DataFrame) -> DataFrame:
     """customer_id, cluster_id (smallest id in its cluster), cluster_size."""
     ids = customers.select("customer_id").where(F.col("customer_id").isNotNull()).distinct()
     links = cut_lineage(_links(customers))
     labels = cut_lineage(ids.withColumn("label", F.col("customer_id")))
-    for _ in range(max_rounds):
+    while True:
         key_label = links.join(labels, "customer_id").groupBy("key").agg(F.min("label").alias("key_label"))
         offered = (
             links.join(key_label, "key")
@@ -114,8 +115,6 @@ def resolve_customers(customers: DataFrame, max_rounds: int = 100) -> DataFrame:
         labels = nxt.drop("_moved")
         if moved == 0:
             break
-    else:
-        raise RuntimeError(f"customer clusters did not settle in {max_rounds} rounds")
     sizes = labels.groupBy("label").agg(F.count(F.lit(1)).alias("cluster_size"))
     return labels.join(sizes, "label").select(
         "customer_id", F.col("label").alias("cluster_id"), "cluster_size"

@@ -70,7 +70,7 @@ def daily_demand_forecast(
 ) -> DataFrame:
     """Forecast units per product and day for ``horizon_days`` after the history.
 
-    The history ends on the last order date. For each product with orders in the
+    The history ends on the last order date. For each product, with or without orders in the
     trailing ``weeks`` weeks, the forecast for a future day is the mean units
     ordered on that weekday over those weeks (days without orders count as
     zero). Demand counts positive quantities of known products with an order
@@ -89,8 +89,8 @@ def daily_demand_forecast(
     by_weekday = window.groupBy("product_id", F.dayofweek("day").alias("weekday")).agg(
         F.sum("quantity").cast("long").alias("units")
     )
-    active = window.select("product_id").distinct()
-    profile = active.select("product_id", F.explode(F.sequence(F.lit(1), F.lit(7))).alias("weekday")).join(
+    known = products.select("product_id").where(F.col("product_id").isNotNull()).distinct()
+    profile = known.select("product_id", F.explode(F.sequence(F.lit(1), F.lit(7))).alias("weekday")).join(
         by_weekday, ["product_id", "weekday"], "left"
     )
     spark = sales_orders.sparkSession
@@ -118,7 +118,7 @@ cal AS (SELECT CAST(last.d + CAST(i AS INTEGER) AS DATE) AS forecast_date,
                dayofweek(last.d + CAST(i AS INTEGER)) AS wd
         FROM last, range(1, {horizon_days + 1}) t(i))
 SELECT a.product_id, cal.forecast_date, COALESCE(bw.units, 0) / {float(weeks)} AS forecast_units
-FROM (SELECT DISTINCT product_id FROM w) a
+FROM (SELECT DISTINCT product_id FROM products WHERE product_id IS NOT NULL) a
 JOIN cal ON TRUE
 LEFT JOIN bw ON bw.product_id = a.product_id AND bw.wd = cal.wd
 """

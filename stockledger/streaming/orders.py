@@ -15,6 +15,8 @@ micro-batch after the previous one applies requests in request_seq order.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -210,7 +212,8 @@ def hourly_volume(stream: DataFrame, lateness: str = "3 days") -> DataFrame:
     return (
         stream.where(F.col("requested_at").isNotNull())
         .withColumn("_event", event_instant(F.col("requested_at")))
-        .withWatermark("_event", lateness)
+        # Spark drops rows at the watermark too, so it trails one second more.
+        .withWatermark("_event", f"{lateness} 1 second")
         .dropDuplicatesWithinWatermark(["request_seq"])
         .groupBy(F.window("_event", "1 hour"), hour_start(F.col("requested_at")).alias("hour_start"))
         .agg(F.count(F.lit(1)).alias("requests"), F.sum("quantity").cast("long").alias("units"))
@@ -231,24 +234,25 @@ def _open_hours(spark, checkpoint: str) -> DataFrame:
     """Hours the watermark has not passed yet, read from the stream's saved state
     (the state data source): the windowed aggregate is the operator whose key
     holds the window; its value holds the request count and the units sum."""
-    for operator in range(16):
+    for operator in count():
         try:
             state = spark.read.format("statestore").option("operatorId", operator).load(checkpoint)
             keys = state.select("key.*").columns
         except Exception as err:
             if "STDS_" in str(err) or "PATH_NOT_FOUND" in str(err):
-                break
+                if operator == 0:  # nothing was read yet
+                    return spark.createDataFrame([], HOURLY)
+                raise RuntimeError(f"no window state in {checkpoint}: open hours can't be read") from err
             raise
         if "window" not in keys:
             continue
         hour = next(k for k in keys if k != "window")
-        count, units = state.select("value.*").columns[:2]
+        requests, units = state.select("value.*").columns[:2]
         return state.select(
             F.col(f"key.{hour}").alias("hour_start"),
-            F.col(f"value.{count}").cast("long").alias("requests"),
+            F.col(f"value.{requests}").cast("long").alias("requests"),
             F.col(f"value.{units}").cast("long").alias("units"),
         )
-    return spark.createDataFrame([], HOURLY)
 
 
 def hourly_volume_stream(stream: DataFrame, root: str, checkpoint: str, lateness: str = "3 days") -> DataFrame:

@@ -7,7 +7,9 @@ from decimal import Decimal
 
 from pyspark.sql import functions as F
 
-from stockledger.functions.money import register_sql_functions
+from stockledger.functions.money import order_date_text, register_sql_functions
+from stockledger.operators.allocation import allocate_stock
+from stockledger.operators.customers import fold_case
 from stockledger.plans.ordering import decrement_stock, order_price
 from stockledger.schemas import SCHEMAS
 from stockledger.sources.tables import default_timestamp, delete_where, insert_rows, update_where
@@ -16,14 +18,14 @@ from stockledger.sources.tables import default_timestamp, delete_where, insert_r
 def _suppliers(spark):
     # Made-up suppliers for the test.
     return spark.createDataFrame(
-        [(1, "Ridwan", "Chittagong"), (2, "Rashed", "Dhaka"), (3, "Farhad", None)], SCHEMAS["suppliers"]
+        [(1, "Rhona", "Birch Row"), (2, "Ragna", "Elm Row"), (3, "Fenna", None)], SCHEMAS["suppliers"]
     )
 
 
 def test_insert_by_position_and_by_columns(spark):
     table = _suppliers(spark)
-    by_position = insert_rows(table, spark.createDataFrame([(4, "Nadia", "Sylhet")], "a int, b string, c string"))
-    assert by_position.where("supplier_id = 4").first().address == "Sylhet"
+    by_position = insert_rows(table, spark.createDataFrame([(4, "Nadia", "Willow Row")], "a int, b string, c string"))
+    assert by_position.where("supplier_id = 4").first().address == "Willow Row"
     assert dict(by_position.dtypes)["supplier_id"] == "bigint"
     by_columns = insert_rows(table, spark.createDataFrame([("Tanvir", 5)], "n string, i int"),
                              ["supplier_name", "supplier_id"])
@@ -33,10 +35,10 @@ def test_insert_by_position_and_by_columns(spark):
 
 def test_update_and_delete_leave_null_predicates_alone(spark):
     table = _suppliers(spark)
-    pred = F.col("address") == "Dhaka"
+    pred = F.col("address") == "Elm Row"
     updated = {r.supplier_id: r.supplier_name for r in update_where(table, pred, {"supplier_name": F.lit("X")}).collect()}
-    assert updated == {1: "Ridwan", 2: "X", 3: "Farhad"}
-    kept = {r.supplier_id for r in delete_where(table, F.col("address") != "Dhaka").collect()}
+    assert updated == {1: "Rhona", 2: "X", 3: "Fenna"}
+    kept = {r.supplier_id for r in delete_where(table, F.col("address") != "Elm Row").collect()}
     assert kept == {2, 3}
 
 
@@ -80,3 +82,29 @@ def test_product_value_lookup(spark):
         product_value(products, 7, "units").alias("missing"),
     ).first()
     assert (row.price, row.units, row.missing) == (Decimal("3150.0000"), 3, None)
+
+
+def test_date_text_ignores_the_session_time_zone(spark):
+    zone = spark.conf.get("spark.sql.session.timeZone")
+    times = spark.sql("SELECT timestamp_ntz'2024-03-10 02:30:00' AS t UNION ALL SELECT timestamp_ntz'2024-12-05 12:07:00'")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        got = {r[0] for r in times.select(order_date_text(F.col("t"))).collect()}
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", zone)
+    assert got == {"Mar 10 2024  2:30AM", "Dec  5 2024 12:07PM"}
+
+
+def test_dotless_i_is_a_letter_of_its_own(spark):
+    names = spark.createDataFrame([("I\u0131STRASSE",), ("i\u0131stra\u00dfe",), ("iistrasse",)], "n string")
+    got = [r[0] for r in names.select(fold_case(F.col("n"))).collect()]
+    assert got[0] == got[1] != got[2]
+
+
+def test_an_order_beyond_any_stock_is_refused(spark):
+    # Made-up requests: product 2 gives free units, which take this order past an int.
+    requests = spark.createDataFrame([(1, 2, 1, 2_000_000_000), (2, 2, 1, 4)], "request_seq long, product_id long, customer_id long, quantity int").selectExpr("*", "timestamp_ntz'2025-01-01 00:00:00' AS requested_at")
+    products = spark.createDataFrame([(2, 100)], "product_id long, units int")
+    customers = spark.createDataFrame([(1,)], "customer_id long")
+    got = {r.request_seq: (r.status, r.shipped_units) for r in allocate_stock(requests, products, customers).collect()}
+    assert got == {1: ("shortage_or_unknown_product", 0), 2: ("accepted", 6)}

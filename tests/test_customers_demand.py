@@ -93,10 +93,10 @@ def test_entity_resolution_chains(spark):
     # Made-up customers: 1-2 share a phone, 2-3 share name and address, 4 stands alone,
     # 5 matches 1's phone only after removing dashes and the country code.
     rows = [
-        (1, "Karim", "01711-000000", "Dhaka"),
-        (2, "Rashid", "01711000000", "Chittagong"),
-        (3, "  RASHID ", None, "chittagong"),
-        (4, "Selim", "", "Barishal"),
+        (1, "Keld", "01711-000000", "Elm Row"),
+        (2, "Runa", "01711000000", "Birch Row"),
+        (3, "  RUNA ", None, "birch row"),
+        (4, "Sunna", "", "Alder Row"),
         (5, None, "+880 1711 000000", None),
     ]
     customers = spark.createDataFrame(rows, "customer_id long, customer_name string, cell_phone string, address string")
@@ -162,7 +162,7 @@ def test_entity_resolution_long_chain(spark):
         rows.append((n - i, name, phone, address))
     # Ids run against the chain, so the smallest id sits at its far end.
     customers = spark.createDataFrame(rows, "customer_id long, customer_name string, cell_phone string, address string")
-    got = {r.customer_id: (r.cluster_id, r.cluster_size) for r in C.resolve_customers(customers, max_rounds=30).collect()}
+    got = {r.customer_id: (r.cluster_id, r.cluster_size) for r in C.resolve_customers(customers).collect()}
     want = clusters_by_union_find(customers.collect())
     assert got == want
     assert len({v for v in got.values()}) < n

@@ -46,8 +46,8 @@ def test_phone_rule_on_planted_rows(spark):
 def test_master_rejection_reasons(spark):
     # Made-up supplier rows: a duplicate id, a null address and a long name.
     suppliers = spark.createDataFrame(
-        [(1, "Ridwan", "Chittagong"), (1, "Rashed", "Dhaka"), (2, "Farhad", None),
-         (3, "A name far longer than fifteen", "Comilla"), (4, "Ok   ", "Dhaka")],
+        [(1, "Rhona", "Birch Row"), (1, "Ragna", "Elm Row"), (2, "Fenna", None),
+         (3, "A name far longer than fifteen", "Cedar Row"), (4, "Ok   ", "Elm Row")],
         "supplier_id long, supplier_name string, address string",
     )
     rows = {r.supplier_id: sorted(r.reasons) for r in Q.master_rejections("suppliers", suppliers).collect()

@@ -30,16 +30,16 @@ def _df(spark, name, rows):
 @pytest.fixture(scope="module")
 def shop(spark):
     dims = {
-        "suppliers": _df(spark, "suppliers", [(1, "Ridwan", "Chittagong"), (2, "Rashed", "Dhaka"),
-                                              (3, "Farhad", "Comilla")]),
-        "categories": _df(spark, "categories", [(1, "Electronics"), (2, "Clothings"), (3, "Food")]),
-        "brands": _df(spark, "brands", [(1, "Walton"), (2, "CatsEye"), (3, "WellFood")]),
-        "item_kinds": _df(spark, "item_kinds", [(1, "Mobile"), (2, "Shirt"), (3, "Pizza")]),
+        "suppliers": _df(spark, "suppliers", [(1, "Rhona", "Birch Row"), (2, "Ragna", "Elm Row"),
+                                              (3, "Fenna", "Cedar Row")]),
+        "categories": _df(spark, "categories", [(1, "Lighting"), (2, "Bedding"), (3, "Garden")]),
+        "brands": _df(spark, "brands", [(1, "Norrlux"), (2, "Softfold"), (3, "Greenway")]),
+        "item_kinds": _df(spark, "item_kinds", [(1, "Lamp"), (2, "Quilt"), (3, "Trowel")]),
     }
     customers = _df(spark, "customers", [
-        (1, "Karim", "0160987654", "Chittagong"), (2, "Rashid", "0180987654", "Dhaka"),
-        (3, "Selim", "0170987654", "Barishal"), (4, "Rashid", "0180987654", "Dhaka"),
-        (5, "Selim", "0170987654", "Barishal"),
+        (1, "Keld", "0165551201", "Birch Row"), (2, "Runa", "0185551202", "Elm Row"),
+        (3, "Sunna", "0175551203", "Alder Row"), (4, "Runa", "0185551202", "Elm Row"),
+        (5, "Sunna", "0175551203", "Alder Row"),
     ])
     empty = {n: _df(spark, n, []) for n in ("purchases", "products", "sales_orders", "order_details", "shipments")}
     return dims, customers, empty
@@ -109,9 +109,9 @@ def test_reports_on_the_scenario(shop, scenario):
     assert [tuple(r) for r in R.agg_grouping_sets(products).collect()] == [("Monitor", price)] * 2
     assert [tuple(r) for r in R.agg_max(products).collect()] == [("Monitor", price)]
     assert [tuple(r) for r in R.agg_avg(details).collect()] == [(1, price)]
-    assert sorted(r[0] for r in R.agg_distinct(customers).collect()) == ["Karim", "Rashid", "Selim"]
+    assert sorted(r[0] for r in R.agg_distinct(customers).collect()) == ["Keld", "Runa", "Sunna"]
     assert _rows(R.agg_grouping_flag(customers), "address", "total_customer", "grouping_flag") == [
-        ("Barishal", 2, 0), ("Chittagong", 1, 0), ("Dhaka", 2, 0)]
+        ("Alder Row", 2, 0), ("Birch Row", 1, 0), ("Elm Row", 2, 0)]
     assert _rows(R.window_rank(customers), "customer_id", "ranking") == [(1, 1), (2, 2), (3, 4), (4, 2), (5, 4)]
     assert R.filter_between(products).count() == 0
     assert R.set_except(products, orders).count() == 0
