@@ -67,6 +67,35 @@ def dense_number(
     )
 
 
+def total_before(
+    df: DataFrame,
+    order_by: str,
+    value: str,
+    total_col: str,
+    descending: bool = False,
+    partitions: int | None = None,
+) -> DataFrame:
+    """Add ``total_col``: the sum of ``value`` over the rows that sort strictly before, 0 for
+    the first. Values of ``order_by`` must be unique. Ascending order puts a null first,
+    descending order puts it last."""
+    col = F.col(order_by)
+    key = col.desc_nulls_last() if descending else col.asc_nulls_first()
+    positioned = _positioned(df, [key], partitions)
+    earlier = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (
+        positioned.groupBy("_part")
+        .agg(F.sum(value).alias("_sum"))
+        .select("_part", F.coalesce(F.sum("_sum").over(earlier), F.lit(0)).alias("_offset"))
+    )
+    within = Window.partitionBy("_part").orderBy("_pos").rowsBetween(Window.unboundedPreceding, -1)
+    return (
+        positioned.withColumn("_local", F.coalesce(F.sum(value).over(within), F.lit(0)))
+        .join(F.broadcast(offsets), "_part")
+        .withColumn(total_col, F.col("_offset") + F.col("_local"))
+        .drop("_part", "_pos", "_offset", "_local")
+    )
+
+
 def global_rank(
     df: DataFrame,
     order_by: str,
@@ -78,18 +107,13 @@ def global_rank(
     before; equal values share a rank and the next rank skips. Ascending order
     puts nulls first, descending order puts them last.
 
-    Equal keys always land in one range partition, so ties are ranked correctly.
+    Only the distinct values are ranked, by their counts, and then joined back, so rows
+    with equal values need not meet in one task.
     """
-    col = F.col(order_by)
-    key = col.desc_nulls_last() if descending else col.asc_nulls_first()
-    positioned = _positioned(df, [key], partitions)
-    offsets = _partition_offsets(positioned)
-    # The range partitioning on the key satisfies the (partition, key) clustering,
-    # so this window adds a local sort but no shuffle.
-    first_pos = F.min("_pos").over(Window.partitionBy("_part", order_by))
+    counts = df.groupBy(F.col(order_by).alias("_value")).agg(F.count(F.lit(1)).alias("_rows"))
+    before = total_before(counts, "_value", "_rows", "_before", descending, partitions)
     return (
-        positioned.withColumn("_first", first_pos)
-        .join(F.broadcast(offsets), "_part")
-        .withColumn(rank_col, (F.col("_offset") + F.col("_first") + F.lit(1)).cast("int"))
-        .drop("_part", "_pos", "_offset", "_first")
+        df.join(before, F.col(order_by).eqNullSafe(F.col("_value")))
+        .withColumn(rank_col, (F.col("_before") + 1).cast("int"))
+        .drop("_value", "_rows", "_before")
     )

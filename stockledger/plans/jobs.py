@@ -214,6 +214,26 @@ def daily_sales(spark, data_dir):
     return R.daily_sales(t.sales_orders, t.order_details)
 
 
+def delivery_punctuality(spark, data_dir):
+    t = _t(spark, data_dir)
+    return R.delivery_punctuality(t.sales_orders, t.order_details, t.shipments)
+
+
+def monthly_customer_statement(spark, data_dir):
+    t = _t(spark, data_dir)
+    return R.monthly_customer_statement(t.customers, t.sales_orders, t.order_details)
+
+
+def product_abc_classes(spark, data_dir):
+    t = _t(spark, data_dir)
+    return R.product_abc_classes(t.products, t.sales_orders, t.order_details)
+
+
+def product_profit(spark, data_dir):
+    t = _t(spark, data_dir)
+    return R.product_profit(t.products, t.purchases, t.sales_orders, t.order_details)
+
+
 # ---------------------------------------------------------------- tables built from details
 
 

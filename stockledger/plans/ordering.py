@@ -126,7 +126,7 @@ def decrement_stock(products: DataFrame, shipped: DataFrame) -> DataFrame:
     taken = shipped.groupBy("product_id").agg(F.sum("shipped_units").alias("_taken"))
     return (
         products.join(taken, "product_id", "left")
-        .withColumn("units", (F.col("units") - F.coalesce(F.col("_taken"), F.lit(0))).cast("int"))
+        .withColumn("units", (F.col("units") - F.coalesce(F.col("_taken"), F.lit(0))).cast(products.schema["units"].dataType))
         .select(*products.columns)
     )
 

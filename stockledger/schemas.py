@@ -90,6 +90,16 @@ SCHEMAS: dict[str, T.StructType] = {
         ("customer_id", ID),
         ("quantity", QTY),
     ),
+    "closings": _schema(
+        ("trade_date", T.DateType()),
+        ("purchases", T.LongType()),
+        ("units_bought", T.LongType()),
+        ("orders", T.LongType()),
+        ("refused", T.LongType()),
+        ("units_shipped", T.LongType()),
+        ("revenue", MONEY),
+        ("closing_units", T.LongType()),
+    ),
 }
 
 # Primary keys as declared; shipments declares none.

@@ -72,6 +72,22 @@ CASES = {
     ),
     "daily_sales": (lambda t: R.daily_sales(t.sales_orders, t.order_details), R.DAILY_SALES_SQL),
     "supplier_spend": (lambda t: R.supplier_spend(t.purchases, t.suppliers), R.SUPPLIER_SPEND_SQL),
+    "delivery_punctuality": (
+        lambda t: R.delivery_punctuality(t.sales_orders, t.order_details, t.shipments),
+        R.DELIVERY_PUNCTUALITY_SQL,
+    ),
+    "monthly_customer_statement": (
+        lambda t: R.monthly_customer_statement(t.customers, t.sales_orders, t.order_details),
+        R.MONTHLY_CUSTOMER_STATEMENT_SQL,
+    ),
+    "product_abc_classes": (
+        lambda t: R.product_abc_classes(t.products, t.sales_orders, t.order_details),
+        R.PRODUCT_ABC_CLASSES_SQL,
+    ),
+    "product_profit": (
+        lambda t: R.product_profit(t.products, t.purchases, t.sales_orders, t.order_details),
+        R.PRODUCT_PROFIT_SQL,
+    ),
 }
 
 
