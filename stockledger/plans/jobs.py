@@ -434,14 +434,15 @@ def place_orders(spark, data_dir):
     return write_table(run.outcomes, new_output_path(spark, "order_outcomes"))
 
 
-def place_orders_restart(spark, data_dir, batches: int = 4):
-    """The order flow in committed batches (resumable); returns the final stock."""
+def place_orders_restart(spark, data_dir, batches: int = 4, run: str | None = None):
+    """The order flow in committed batches; returns the final stock. After a stop, a call with
+    the same ``run`` goes on after the last committed batch."""
     t = _t(spark, data_dir)
     requests = _requests(t)
     lo, hi = requests.agg(F.min("request_seq"), F.max("request_seq")).first()
     span = max(1, ((hi or 0) - (lo or 0)) // batches + 1)
     ids = O.current_last_ids(t.sales_orders, t.order_details, t.shipments)
-    root = new_output_path(spark, "order_batches")
+    root = new_output_path(spark, "order_batches", run)
     final = O.run_in_batches(spark, root, requests, t.products, t.customers, ids, span)
     return final.select("product_id", "units")
 
@@ -640,39 +641,41 @@ def daily_stock_close(spark, data_dir):
 
 
 # ---------------------------------------------------------------- streams
+#
+# Called again with the same ``run``, a stream goes on from its checkpoint.
 
 
 def _stream(spark, data_dir: str, name: str):
     return SB.read_table_stream(spark, table_path(data_dir, name), SCHEMAS[name])
 
 
-def order_intake_stream(spark, data_dir):
+def order_intake_stream(spark, data_dir, run: str | None = None):
     """Land order requests read as a stream; returns the landed table once drained."""
     return SO.intake_stream(
         _stream(spark, data_dir, "order_requests"),
-        new_output_path(spark, "stream/order_intake"),
-        new_output_path(spark, "stream/order_intake_checkpoint"),
+        new_output_path(spark, "stream/order_intake", run),
+        new_output_path(spark, "stream/order_intake_checkpoint", run),
     )
 
 
-def order_request_stream(spark, data_dir):
+def order_request_stream(spark, data_dir, run: str | None = None):
     """Allocate stock to order requests read as a stream; returns every outcome."""
     t = _t(spark, data_dir)
     return SO.allocation_stream(
         _stream(spark, data_dir, "order_requests"),
-        new_output_path(spark, "stream/order_allocation"),
-        new_output_path(spark, "stream/order_allocation_checkpoint"),
+        new_output_path(spark, "stream/order_allocation", run),
+        new_output_path(spark, "stream/order_allocation_checkpoint", run),
         t.products,
         t.customers,
     )
 
 
-def hourly_order_volume_stream(spark, data_dir):
+def hourly_order_volume_stream(spark, data_dir, run: str | None = None):
     """Requests and units per hour from the request stream, late rows included."""
     return SO.hourly_volume_stream(
         _stream(spark, data_dir, "order_requests"),
-        new_output_path(spark, "stream/hourly_volume"),
-        new_output_path(spark, "stream/hourly_volume_checkpoint"),
+        new_output_path(spark, "stream/hourly_volume", run),
+        new_output_path(spark, "stream/hourly_volume_checkpoint", run),
     )
 
 
@@ -683,13 +686,13 @@ FROM (SELECT DISTINCT * FROM order_requests) WHERE requested_at IS NOT NULL GROU
 """
 
 
-def purchase_request_stream(spark, data_dir):
+def purchase_request_stream(spark, data_dir, run: str | None = None):
     """Apply purchase requests read as a stream; returns the products table once drained."""
     t = _t(spark, data_dir)
     return SP.purchase_stream(
         _stream(spark, data_dir, "purchase_requests"),
-        new_output_path(spark, "stream/purchases"),
-        new_output_path(spark, "stream/purchases_checkpoint"),
+        new_output_path(spark, "stream/purchases", run),
+        new_output_path(spark, "stream/purchases_checkpoint", run),
         t.purchases,
         t.products,
         t.sales_orders,

@@ -11,13 +11,12 @@ from __future__ import annotations
 
 import json
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stockledger.schemas import SCHEMAS
-from stockledger.sources.tables import Tables, table_path, write_table
+from stockledger.sources.tables import Tables, newest_entry, table_path, write_table
 
 
 def stored_schema(name: str) -> T.StructType:
@@ -42,15 +41,7 @@ class Ledger(Tables):
         self.version, self._files, self.state = self._latest()
 
     def _latest(self) -> tuple[int, dict[str, list[str]], dict]:
-        entries = f"{self.root}/entries"
-        try:
-            # Only names are listed; of the entries, the last alone is read.
-            names = self.spark.read.format("binaryFile").option("pathGlobFilter", "*.txt").load(f"{entries}/*")
-            newest = names.agg(F.max("path")).first()[0]
-        except AnalysisException as err:
-            if "PATH_NOT_FOUND" not in str(err):
-                raise
-            newest = None
+        newest = newest_entry(self.spark, f"{self.root}/entries")
         if newest is None:
             return 0, {}, {}
         entry = json.loads(self.spark.read.text(newest).first()[0])

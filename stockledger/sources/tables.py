@@ -13,6 +13,7 @@ from __future__ import annotations
 import uuid
 from dataclasses import dataclass, field
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -70,9 +71,23 @@ def output_root(spark: SparkSession) -> str:
     return f"{checkpoint_dir(spark).rstrip('/')}/stockledger"
 
 
-def new_output_path(spark: SparkSession, name: str) -> str:
-    """A fresh folder for one written table."""
-    return f"{output_root(spark)}/{name}/{uuid.uuid4().hex}"
+def new_output_path(spark: SparkSession, name: str, run: str | None = None) -> str:
+    """A fresh folder for one written table, or the folder of the named run, where a job
+    that stopped finds what it had finished."""
+    return f"{output_root(spark)}/{name}/{run or uuid.uuid4().hex}"
+
+
+def newest_entry(spark: SparkSession, folder: str, below: str | None = None) -> str | None:
+    """The last file of the last folder under ``folder``, by name, or None. With ``below``,
+    only folders named before it count. Files are listed, not read."""
+    try:
+        names = spark.read.format("binaryFile").option("pathGlobFilter", "part-*").load(f"{folder}/*")
+    except AnalysisException as err:
+        if "PATH_NOT_FOUND" in str(err):
+            return None
+        raise
+    parent = F.element_at(F.split("path", "/"), -2)
+    return names.where(parent < below if below else F.lit(True)).agg(F.max("path")).first()[0]
 
 
 def write_table(

@@ -20,6 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from stockledger.sources.tables import newest_entry
+
 _COMMIT_SCHEMA = T.StructType(
     [T.StructField("batch", T.LongType()), T.StructField("state", T.StringType())]
 )
@@ -116,20 +118,8 @@ def write_batch(df: DataFrame, root: str, batch_id: int) -> str:
 
 def last_commit_before(spark: SparkSession, root: str, batch_id: int) -> dict | None:
     """The state committed by the latest batch before ``batch_id``, if any."""
-    try:
-        commits = (
-            spark.read.schema(_COMMIT_SCHEMA)
-            .json(f"{root}/commits/*")
-            .where(F.col("batch") < batch_id)
-            .orderBy(F.col("batch").desc())
-            .limit(1)
-            .collect()
-        )
-    except AnalysisException as err:
-        if "PATH_NOT_FOUND" in str(err) or "Path does not exist" in str(err):
-            return None
-        raise
-    return json.loads(commits[0].state) if commits else None
+    newest = newest_entry(spark, f"{root}/commits", below=f"c{batch_id:012d}")
+    return json.loads(spark.read.schema(_COMMIT_SCHEMA).json(newest).first().state) if newest else None
 
 
 def commit(spark: SparkSession, root: str, batch_id: int, state: dict) -> None:

@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import os
 import tempfile
+import uuid
 
 import pyarrow.parquet as pq
 import pytest
@@ -151,3 +152,12 @@ def test_offer_notice_on_a_stream(spark, data_root):
     B.drain(notices.writeStream.format("parquet").option("path", f"{out}/notices"), f"{out}/_checkpoint")
     got = spark.read.parquet(f"{out}/notices")
     assert_same(got, data_dir, R.ORDER_OFFER_NOTICE_SQL)
+
+
+def test_named_runs_go_on_where_they_stopped(spark, data_root):
+    data_dir, run = f"{data_root}/sf0.001", uuid.uuid4().hex
+    once = J.order_request_stream(spark, data_dir, run).count()
+    again = J.order_request_stream(spark, data_dir, run)
+    assert again.count() == again.select("request_seq").distinct().count() == once > 0
+    stock = J.place_orders_restart(spark, data_dir, run=run).collect()
+    assert sorted(J.place_orders_restart(spark, data_dir, run=run).collect()) == sorted(stock)
