@@ -21,13 +21,6 @@ from pyspark.sql import types as T
 from stockledger.llm.labelled_pages import MAIN, labelled_pages
 from stockledger.llm.texts import annotate
 
-#: Comments, scripts and styles whole; tags with quoted attributes; text.
-_TOKENS = re.compile(
-    r"<!--.*?(?:-->|\Z)|<(?P<raw>script|style|template|textarea|svg)\b.*?(?:</(?P=raw)\s*>|\Z)"
-    r"|<(?P<close>/?)(?P<tag>[a-z][a-z0-9-]*)(?P<rest>(?>[^>\"']+|\"[^\"]*\"|'[^']*')*+|[^>]*)>"
-    r"|<[!?/][^>]*>|(?P<text><?[^<]+|<)",
-    re.IGNORECASE | re.DOTALL,
-)
 _NAMED = re.compile(r"\b(?:class|id|role|itemprop)\s*=\s*(\"[^\"]*\"|'[^']*'|[^\s>]+)", re.IGNORECASE)
 _HIDDEN = re.compile(r"(?:^|\s)hidden(?=[\s=/]|$)", re.IGNORECASE)
 _NAME_WORDS = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
@@ -41,6 +34,21 @@ CLOSED_BY = {t: {"p"} for t in "address article aside blockquote div dl fieldset
 CLOSED_BY |= {"li": {"li", "p"}, "dt": {"dt", "dd", "p"}, "dd": {"dt", "dd", "p"}, "tr": {"tr", "td", "th", "p"}, "td": {"td", "th", "p"}, "th": {"td", "th", "p"}}
 HOLDERS = frozenset("article aside blockquote body div dl fieldset footer form header html main nav ol section table ul".split())
 
+#: Tags that no drawing has; one of them ends a drawing that was left open.
+_PAGE_TAGS = "|".join(sorted((INLINE | HOLDERS | {*CLOSED_BY, "button", "label"}) - {"a", "font"}))
+_REST = r"(?:(?>[^>\"']+|\"[^\"]*\"|'[^']*')*+|[^>]*)"
+#: Comments, scripts, styles and drawings whole; tags with quoted attributes; text. A
+#: self-closed drawing is empty, and a longer name, as of <svg-icon>, is another tag.
+_TOKENS = re.compile(
+    r"<!--.*?(?:-->|\Z)|<(?P<raw>script|style|template|textarea)(?=[\s/>]).*?(?:</(?P=raw)(?=[\s/>])[^>]*>|\Z)"
+    rf"|<svg(?=[\s/>]){_REST}(?:(?<=/)>|>(?>[^<]+|<!--.*?(?:-->|\Z)"
+    r"|<foreignobject(?=[\s/>])(?>[^<]+|<(?!/?(?:foreignobject|svg)[\s/>]))*+</foreignobject\s*>"
+    rf"|<(?!/svg[\s/>]|/?(?:{_PAGE_TAGS})[\s/>]))*+(?:</svg[^>]*>)?)"
+    rf"|<(?P<close>/?)(?P<tag>[a-z][a-z0-9-]*)(?P<rest>{_REST})>"
+    r"|<[!?/][^>]*>|(?P<text><?[^<]+|<)",
+    re.IGNORECASE | re.DOTALL,
+)
+
 
 @dataclass
 class Block:

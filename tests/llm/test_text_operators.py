@@ -183,6 +183,16 @@ def test_main_text_of_unseen_pages(spark):
     assert [extractor.text(x) for x in (None, "", "<", "<p", "<!--")][:2] == ["", ""]
 
 
+@pytest.mark.parametrize("icon", [
+    "<svg-icon name=a></svg-icon>", "<svg-icon name=a />", "<style-guide></style-guide>", "<script-note></script-note>",
+    '<svg class="a>b"/>', "<svg />", "<svg/>", "<svg><title>no</title><path d='M0'/></svg>", "<svg\nid=a><text>no</text></svg >",
+    "<svg><foreignObject><p>no</p></foreignObject><text>no</text></svg>", "<a href=x><svg><path d='M0'></a>", "<script>no</script x>",
+])
+def test_text_after_an_icon_is_kept(icon):
+    page = f"<article><div>{icon}</div><p>One two.</p><p>Three {icon}</p><p>four.</p></article><p>Five.</p><svg></svg><p>Six.</p>"
+    assert [b.text for b in main_text.blocks(page)] == ["One two.", "Three", "four.", "Five.", "Six."]
+
+
 def test_neighbours_are_mostly_the_true_ones(spark):
     rng = np.random.default_rng(4)
     vectors = rng.standard_normal((600, 16)).round(3)
