@@ -71,18 +71,30 @@ def _distinct(texts: list[str]) -> list[str]:
     return list(kept.values())
 
 
-def _marks(own: list[str], other: list[str], most: int) -> bytes:
-    """Strings that mark ``own`` texts, the most frequent last, where a match is cheapest."""
-    mine, theirs = (Counter(g for text in texts for g in _grams(text)) for texts in (own, other))
-    n, m = len(own), len(other)
+def _telling(mine: Counter, theirs: Counter, n: int, m: int, wrong: float = 0.01) -> set[str]:
+    """Strings far more frequent in ``n`` own texts than in ``m`` others. However rare, a
+    string counts if its texts are too one-sided for chance: so much that at most the share
+    ``wrong`` of all chosen is expected to be there by chance (Benjamini and Hochberg)."""
+    grams = [g for g, a in mine.items() if a + theirs[g] >= 3]
+    if not grams or not m:
+        return set()
+    a, b = (np.array([side[g] for g in grams], float) for side in (mine, theirs))
+    # Chernoff's bound on the chance that so many of a string's texts are own ones.
+    chance = -a * np.log(a / (a + b) * (n + m) / n) - b * np.log(np.maximum(b, 1) / (a + b) * (n + m) / m)
+    chance[a * m <= b * n] = 0
+    tested = len(grams) + sum(c >= 3 and g not in mine for g, c in theirs.items())
+    ranked = np.sort(chance)
+    passed = np.flatnonzero(ranked <= np.log(wrong * np.arange(1, len(grams) + 1) / tested))
+    limit = ranked[passed[-1]] if len(passed) else -np.inf
+    apart = (a + 0.5) / (n + 1) > 20 * (b + 0.5) / (m + 1)
+    return {grams[k] for k in np.flatnonzero((a >= 3) & apart & (chance <= limit))}
 
-    def telling(gram: str) -> bool:
-        a, b = mine[gram], theirs[gram]
-        share = (a + b) / (n + m)
-        apart = (a / n - b / m) / np.sqrt(share * (1 - share) * (1 / n + 1 / m) + 1e-12)
-        return a >= max(3, 0.01 * n) and apart > 6 and (a + 0.5) / (n + 1) > 20 * (b + 0.5) / (m + 1)
 
-    chosen = {g for g in mine if telling(g)} if n and m else set()
+def _marks(own: list[str], other: list[str], most: int) -> bytes:
+    """Strings that mark ``own`` texts, the most frequent last, where a match is cheapest.
+    Rarer ones fill what is left of ``most`` bytes."""
+    mine, theirs = (Counter(g for text in texts for g in _grams(text)) for texts in (own, other))
+    chosen = _telling(mine, theirs, len(own), len(other))
     strings: Counter = Counter()
     for text in own if chosen else []:
         for word in _words(text):

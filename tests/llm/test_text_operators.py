@@ -158,6 +158,17 @@ def test_toxic_words_are_found_in_unseen_documents(spark):
     assert all(0 <= r.score <= 1 for r in got)
 
 
+def test_rare_insults_are_found_in_unseen_documents(spark):
+    rng = Random(12)
+    insults = ["".join(rng.choices("mnopqrstuvwxyz", k=10)) for _ in range(250)]  # each in under 1% of the toxic texts
+    texts = [" ".join(prose(rng, 12) + (" " + rng.choice(insults) if i % 3 == 0 else "") for _ in range(2)) for i in range(4800)]
+    rows = [(i, t, int(i % 3 == 0)) for i, t in enumerate(texts)]
+    labelled, asked = (spark.createDataFrame(part, "doc_id long, text string, toxic int") for part in (rows[:3900], rows[3900:]))
+    got = toxicity.score(asked, toxicity.fit(labelled)).collect()
+    assert sum(r.predicted for r in got if r.toxic) >= 0.9 * sum(r.toxic for r in got)
+    assert sum(r.predicted for r in got if not r.toxic) <= 0.05 * len(got)
+
+
 def test_co_trained_views_reject_junk(spark):
     rng = Random(2)
     texts = [prose(rng, 60) if i % 3 else " ".join(w + "$$%" for w in prose(rng, 60).split()) for i in range(300)]
