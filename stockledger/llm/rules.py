@@ -19,6 +19,9 @@ from pyspark.sql import functions as F
 from stockledger.llm.texts import WORD
 
 WINDOW = 8
+#: Distinct words are counted anew in each stretch of so many words, as their share falls
+#: when a text grows.
+STRETCH = 10_000
 SYMBOLS = "#*$%&|<>"
 
 #: Each rule is true for a document that breaks it; its place in the table is its bit.
@@ -29,7 +32,7 @@ RULES: dict[str, Callable[[], Column]] = {
     "long_words": lambda: F.col("word_chars") > 20 * F.col("n_words"),
     "many_symbols": lambda: 10 * F.col("n_symbols") > F.col("n_words"),
     "repeated_lines": lambda: 2 * F.col("n_dup_lines") > F.col("n_lines"),
-    "few_distinct_words": lambda: 10 * F.col("n_distinct_words") < F.col("n_words") - 200,
+    "few_distinct_words": lambda: 10 * F.col("n_distinct_words") < F.col("n_words") - 200 * F.ceil(F.col("n_words") / STRETCH),
     "shouting": lambda: 10 * F.col("n_capitals") > 5 * F.col("word_chars"),
 }
 
@@ -55,6 +58,12 @@ def let(value: Column, use: Callable[[Column], Column]) -> Column:
     return F.transform(F.array(value), use)[0]
 
 
+def _distinct_words(words: Column) -> Column:
+    """Distinct words of each stretch of ``STRETCH`` words, summed."""
+    starts = F.sequence(F.lit(1), F.greatest(F.size(words), F.lit(1)), F.lit(STRETCH))
+    return F.aggregate(starts, F.lit(0), lambda n, i: n + F.size(F.array_distinct(F.slice(words, i, STRETCH))))
+
+
 def _repeated_words(words: Column) -> Column:
     """Words inside some window of ``WINDOW`` words that occurs twice or more."""
 
@@ -93,7 +102,7 @@ def ledger(docs: DataFrame) -> DataFrame:
         "doc_id",
         let(words, lambda w: F.struct(
             F.size(w).alias("n_words"),
-            F.size(F.array_distinct(w)).alias("n_distinct_words"),
+            _distinct_words(w).alias("n_distinct_words"),
             _repeated_words(w).alias("n_repeat_words"))).alias("w"),
         F.length(F.regexp_replace(text, "[\\x20\\x09-\\x0D]+", "")).alias("word_chars"),
         (F.length(text) - F.length(F.translate(text, SYMBOLS, ""))).alias("n_symbols"),

@@ -54,6 +54,15 @@ def test_rule_counts_match_plain_python(docs):
         assert (row.n_words, row.word_chars, row.n_dup_lines, row.n_repeat_words) == want
 
 
+def test_few_distinct_words_at_any_length(spark):
+    rng = Random(8)
+    sizes = [(pool, n) for pool in (25_000, 500) for n in (9_000, 12_000, 300_000)]
+    rows = [(i, " ".join(f"word{rng.randrange(pool)}" for _ in range(n))) for i, (pool, n) in enumerate(sizes)]
+    bit = 1 << list(rules.RULES).index("few_distinct_words")
+    got = {r.doc_id: r.failures & bit > 0 for r in rules.ledger(spark.createDataFrame(rows, "doc_id long, text string")).collect()}
+    assert got == {i: pool == 500 for i, (pool, _) in enumerate(sizes)}
+
+
 def test_ablations_count_the_documents_only_one_rule_drops(docs):
     rows = rules.ledger(docs)
     bits = [r.failures for r in rows.select("failures").collect()]
