@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from stockledger.llm import jaccard_join, language_id, mixing, quality, sentencepiece
 from stockledger.llm.queries import VOCABULARY, table
-from stockledger.sources.tables import new_output_path
+from stockledger.sources.tables import cut_lineage, new_output_path
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
@@ -30,11 +30,17 @@ def classify_quality(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of near copies. Rows that share
-    a doc_id stay or go together; a document without an id stays."""
-    found = jaccard_join.groups(docs.select("doc_id", "text"))
-    copies = found.where(F.col("component_id") < F.col("doc_id")).select("doc_id").distinct()
-    return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
+    """Keep one document of each group of near copies: that with the smallest id, or any if
+    none has an id. Rows are told apart by a number of their own, stored so that it stays
+    the same, as ids may be missing or repeated."""
+    rows = cut_lineage(docs.withColumn("_row", F.monotonically_increasing_id()))
+    found = jaccard_join.groups(rows.select(F.col("_row").alias("doc_id"), "text"))
+    linked = cut_lineage(found.where(F.col("component_id") < F.col("doc_id")).select(F.col("doc_id").alias("_row"), "component_id"))
+    members = linked.unionByName(linked.select(F.col("component_id").alias("_row"), "component_id").distinct())
+    order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")
+    kept = members.join(rows.select("_row", "doc_id"), "_row").groupBy("component_id").agg(F.min(order).alias("first"))
+    copies = members.join(kept.select("first._row"), "_row", "left_anti").select("_row")
+    return rows.join(copies, "_row", "left_anti").select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -15,6 +15,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from stockledger.llm import (
     jaccard_join, language_id, linear, main_text, mixing, neighbours, quality, rules, sentencepiece, sharding, toxicity,
 )
@@ -91,6 +92,18 @@ def test_similar_documents_match_all_pairs(docs, monkeypatch):
     assert {r.doc_id: (r.n_shingles, r.component_id) for r in jaccard_join.groups(docs).collect() if r.doc_id is not None} == want
 
 
+def test_one_document_of_each_group_of_copies_is_kept(spark):
+    rng = Random(6)
+    a, b, c, d = (prose(rng, 60) for _ in range(4))
+    rows = [(None, a), (None, a + " more"), (7, b), (7, b), (None, b), (3, b + " more"), (5, c), (5, c), (8, d), (None, prose(rng, 60))]
+    docs = spark.createDataFrame([(i, t, "xx", "s", len(t)) for i, t in rows], DOCS).repartition(3)
+    got = corpus_pipeline.drop_near_copies(spark, docs, "")
+    assert got.columns == docs.columns
+    got = got.collect()
+    assert sorted(r.doc_id or 0 for r in got) == [0, 0, 3, 5, 8]
+    assert len({r.text[:40] for r in got}) == 5
+
+
 def test_mix_meets_targets_and_repeats(docs):
     sized = docs.select("doc_id", "source", mixing.words().alias("size"))
     plan = mixing.plan(sized)
