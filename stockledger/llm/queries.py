@@ -4,10 +4,12 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from stockledger.llm import jaccard_join, language_id, main_text, mixing, neighbours, quality, rules, sentencepiece, sharding, toxicity
+from stockledger.llm import (
+    fill_middle, jaccard_join, language_id, main_text, mixing, neighbours, quality, rules, secret_scan, sentencepiece, sharding, toxicity,
+)
 from stockledger.llm.texts import crc_mod
 from stockledger.sources.tables import cut_lineage, new_output_path, table_path
 
@@ -98,3 +100,26 @@ def tokenized_documents(spark: SparkSession, folder: str) -> DataFrame:
 def similar_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's number of shingles and its group of near copies."""
     return jaccard_join.groups(table(spark, folder, "documents").select("doc_id", "text"))
+
+
+def filled_middles(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document rearranged to fill in its middle, as digests of the new text and of the
+    text restored from it."""
+    rows = fill_middle.transform(table(spark, folder, "documents"), ["doc_id"])
+    back = fill_middle.restored(F.col("output"), F.col("form"))
+    return rows.select(
+        "doc_id", F.col("n_units").alias("n"), "form", "prefix_chars", "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"), F.sha2(back, 256).alias("restored_sha256"))
+
+
+def found_secrets(spark: SparkSession, folder: str) -> DataFrame:
+    """How many secrets of each known shape every document holds, and where all secrets are."""
+    rows = secret_scan.scan(table(spark, folder, "documents"), ["doc_id"])
+    known = F.filter("secrets", lambda s: s["kind"] != secret_scan.NOVEL)
+
+    def number(kind: str) -> Column:
+        return F.size(F.filter("secrets", lambda s: s["kind"] == kind)).cast("long").alias(f"n_{kind}")
+
+    return rows.select(
+        "doc_id", *map(number, secret_scan.SHAPES), F.sha2(secret_scan.listed(known), 256).alias("base_sha256"),
+        secret_scan.listed(F.col("secrets")).alias("spans"))
