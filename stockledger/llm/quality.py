@@ -3,22 +3,23 @@
 The content view sees the text: how often short patterns of letters, capitals, digits
 and marks occur, and how much of the wording repeats. The metadata view sees the page
 from outside: its source, language, size and line layout. Both start from labelled
-pages. In each round either view labels the unlabelled pages it is surest of, and the
-other learns from them. Labelled pages that neither learnt from then calibrate the views
-and weigh their log odds in one score for every document.
+pages. In each round either view scores all unlabelled pages and labels those it is surest
+of, and the other learns from them. Labelled pages that neither learnt from then calibrate
+the views and weigh their log odds in one score for every document.
 
-The classifiers are fitted on bounded samples of labelled and unlabelled documents;
-every document is scored from its whole text.
+Labelled documents are a bounded sample. Any other document may teach: each round takes the
+surest of every group of sources, so a rare source has its say.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from dataclasses import dataclass
 from zlib import crc32
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -92,62 +93,97 @@ def metadata_view(texts: pa.Array, source: pa.Array, lang: pa.Array) -> np.ndarr
     return np.column_stack([_one_hot(source), _one_hot(lang), *np.minimum(layout, 50)])
 
 
-def fit(docs: DataFrame, labels: DataFrame, rows: int = 4000, unlabelled: int = 4000, rounds: int = 4, share: float = 0.05) -> Model:
+_PACKED = {"content": T.BinaryType(), "metadata": T.BinaryType()}
+
+
+def _packed(view: np.ndarray) -> pa.Array:
+    return pa.array([row.tobytes() for row in view], pa.binary())
+
+
+def _unpacked(rows: list) -> list[np.ndarray]:
+    widths = {"content": PATTERNS + 2, "metadata": 2 * GROUPS + 4}
+    return [np.array([np.frombuffer(r[k]) for r in rows]).reshape(-1, width) for k, width in widths.items()]
+
+
+def fit(docs: DataFrame, labels: DataFrame, rows: int = 4000, rounds: int = 3, surest: int = 40) -> Model:
     """Learn from ``docs`` (doc_id, text, lang, source) and ``labels`` (doc_id, quality).
 
-    At most ``rows`` documents of each class and ``unlabelled`` others are learnt from.
-    Each round a view passes on the ``share`` of unlabelled pages it is surest of, in
-    the proportions of the classes it predicts.
+    At most ``rows`` labelled documents of each class are learnt from. Each round a view
+    passes on the ``surest`` other pages of each class in each group of sources. Null
+    texts teach nothing; a doc_id with several rows teaches with one of them.
     """
     given = labels.where(F.col("quality").isin(0, 1)).groupBy("doc_id").agg(F.max("quality").alias("quality"))
-    others = docs.select("doc_id").join(given, "doc_id", "left_anti").distinct().withColumn("quality", F.lit(-1))
-    ids = sampled(given, "quality", rows).unionByName(sampled(others, "quality", unlabelled))
-    chosen = docs.select("doc_id", "text", "lang", "source").where(F.col("text").isNotNull()).join(F.broadcast(ids), "doc_id")
-    kinds = {"content": T.BinaryType(), "metadata": T.BinaryType()}
+    ids = sampled(given, "quality", rows)
+    texts = docs.select("doc_id", "text", "lang", "source").where(F.col("text").isNotNull())
 
     def work(texts: pa.Array, source: pa.Array, lang: pa.Array) -> list:
-        views = content_view(texts), metadata_view(texts, source, lang)
-        return [pa.array([row.tobytes() for row in view], pa.binary()) for view in views]
-
-    packed = annotate(chosen, "text", kinds, work, ["doc_id", "quality"], also=("source", "lang")).collect()
-    packed.sort(key=lambda r: (r.quality, r.doc_id, bytes(r.content)))
-    y = np.array([r.quality for r in packed])
-    widths = {"content": PATTERNS + 2, "metadata": 2 * GROUPS + 4}
-    x = [np.array([np.frombuffer(r[k]) for r in packed]).reshape(-1, width) for k, width in widths.items()]
-    return co_train([v[y >= 0] for v in x], y[y >= 0].astype(float), [v[y < 0] for v in x], rounds, share)
+        return [_packed(content_view(texts)), _packed(metadata_view(texts, source, lang))]
+
+    others = texts.join(F.broadcast(ids), "doc_id", "left_anti")
+    views = annotate(texts.join(F.broadcast(ids), "doc_id"), "text", _PACKED, work, ["doc_id", "quality"], also=("source", "lang"))
+    first = F.min(F.struct(*_PACKED)).alias("views")
+    chosen = sorted(views.groupBy("doc_id", "quality").agg(first).collect(), key=lambda r: (r.quality, r.doc_id))
+    y = np.array([r.quality for r in chosen], float)
+    return co_train(_unpacked([r.views for r in chosen]), y, lambda models: _sure(others, models, surest), rounds)
+
+
+def _sure(texts: DataFrame, models: list[linear.Logistic], surest: int) -> list[tuple[list[np.ndarray], np.ndarray]]:
+    """For each view, both views of the pages of ``texts`` that it is surest of, and its labels."""
+
+    def work(batch: pa.Array, source: pa.Array, lang: pa.Array) -> list:
+        views = content_view(batch), metadata_view(batch, source, lang)
+        group = views[1][:, :GROUPS].argmax(1)
+        found = []
+        for view, model in enumerate(models):
+            margin = model.margin(views[view])
+            cell = (view * GROUPS + group) * 2 + (margin > 0)
+            order = np.lexsort((-np.abs(margin), cell))
+            heads = np.searchsorted(cell[order], cell[order])
+            best = order[(np.arange(len(order)) - heads < surest)]
+            for row in best[linear.sigmoid(np.abs(margin[best])) > 0.95]:
+                found.append((row, {"cell": int(cell[row]), "sure": abs(margin[row]), **{k: v[row].tobytes() for k, v in zip(_PACKED, views, strict=True)}}))
+        rows: list[list] = [[] for _ in range(len(batch))]
+        for row, page in found:
+            rows[row].append(page)
+        kinds = [("cell", pa.int32()), ("sure", pa.float64()), *((k, pa.binary()) for k in _PACKED)]
+        return [pa.array(rows, pa.list_(pa.struct(kinds)))]
+
+    page = T.StructType().add("cell", "integer").add("sure", "double").add("content", "binary").add("metadata", "binary")
+    pages = annotate(texts, "text", {"pages": T.ArrayType(page)}, work, [], also=("source", "lang")).select(F.inline("pages"))
+    order = Window.partitionBy("cell").orderBy(F.desc("sure"), "content", "metadata")
+    # Equal pages teach once.
+    few = pages.withColumn("place", F.dense_rank().over(order)).where(F.col("place") <= surest).drop("place").distinct().collect()
+    few.sort(key=lambda r: (r.cell, -r.sure, bytes(r.content), bytes(r.metadata)))
+    parts = [[r for r in few if r.cell // (2 * GROUPS) == view] for view in (0, 1)]
+    return [(_unpacked(part), np.array([r.cell % 2 for r in part], float)) for part in parts]
+
+
+def co_train(known: list[np.ndarray], y: np.ndarray, sure: Callable[[list], list], rounds: int) -> Model:
+    """Two views learn from ``known`` rows, then each from those that the other is ``sure`` of."""
+    fold = np.arange(len(y)) % 4 == 3
 
+    def learn(view: int, pages: list[np.ndarray], labels: np.ndarray) -> linear.Logistic:
+        x = np.concatenate([known[view][~fold], pages[view]])
+        return linear.fit(x, np.concatenate([y[~fold], labels]), penalty=5.0)
 
-def co_train(known: list[np.ndarray], y: np.ndarray, pool: list[np.ndarray], rounds: int, share: float) -> Model:
-    """Two views learn from ``known`` rows, then from each other's sure labels for ``pool``."""
-    fold = np.arange(len(y)) % 4 == 3
-    taught: list[dict[int, float]] = [{}, {}]
-
-    def learn(view: int) -> linear.Logistic:
-        rows = np.array(sorted(taught[view]), int)
-        x = np.concatenate([known[view][~fold], pool[view][rows]]) if len(rows) else known[view][~fold]
-        return linear.fit(x, np.concatenate([y[~fold], [taught[view][r] for r in rows]]), penalty=5.0)
-
-    models = [learn(0), learn(1)]
-    for _ in range(rounds if len(pool[0]) and len(np.unique(y)) == 2 else 0):
-        for view in (0, 1):
-            margin = models[view].margin(pool[view])
-            margin[list(taught[1 - view])] = 0
-            sure = np.argsort(-np.abs(margin), kind="stable")[: int(share * len(margin))]
-            sure = sure[linear.sigmoid(np.abs(margin[sure])) > 0.95]
-            taught[1 - view] |= {int(r): float(margin[r] > 0) for r in sure}
-        models = [learn(0), learn(1)]
+    none = [v[:0] for v in known], y[:0]
+    models = [learn(0, *none), learn(1, *none)]
+    for _ in range(rounds if len(np.unique(y)) == 2 else 0):
+        taught = sure(models)
+        models = [learn(0, *taught[1]), learn(1, *taught[0])]
     margins = [models[v].margin(known[v][fold])[:, None] for v in (0, 1)]
     scales = [linear.fit(m, y[fold]) for m in margins]
     both = np.column_stack([scale.margin(m) for scale, m in zip(scales, margins, strict=True)])
     return Model(*models, *scales, linear.fit(both, y[fold]))
 
 
-
 def assess(docs: DataFrame, model: Model, keep: list[str] | None = None, threshold: float = 0.5) -> DataFrame:
     """``docs`` with ``content_score``, ``metadata_score``, their combined ``quality_score``
     (0 to 1, higher is better) and ``kept`` (a score of ``threshold`` or more).
 
-    A null text counts as empty; an empty text has no content to keep and scores 0.
+    A null text counts as empty; an empty text has no content to keep and scores 0. Null
+    sources and languages are a group of their own. New columns replace those of the same
+    name; repeated rows score alike.
     """
 
     def work(texts: pa.Array, source: pa.Array, lang: pa.Array) -> list:

@@ -67,7 +67,7 @@ def toxicity_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Every document's toxicity, learnt from four fifths of the labels."""
     docs, held_out = table(spark, folder, "documents"), crc_mod("doc_id", 5) == 0
     labels = table(spark, folder, "labels").select("doc_id", "toxic").where(~held_out)
-    model = toxicity.fit(docs.select("doc_id", "text").join(labels, "doc_id"))
+    model = toxicity.fit(docs, labels)
     return toxicity.score(docs, model, ["doc_id"]).select("doc_id", held_out.alias("held_out"), "score", "predicted")
 
 

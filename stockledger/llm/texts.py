@@ -124,8 +124,8 @@ def word_hashes(data: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.n
 
 
 def crc_mod(column: str, n: int) -> Column:
-    """crc32 of a column's text, modulo ``n``."""
-    return F.crc32(F.col(column).cast("string").cast("binary")) % n
+    """crc32 of a column's text, modulo ``n``; a null counts as empty."""
+    return F.crc32(F.coalesce(F.col(column).cast("string"), F.lit("")).cast("binary")) % n
 
 
 def sampled(rows: DataFrame, group: str, limit: int, key: str = "doc_id") -> DataFrame:

@@ -122,12 +122,14 @@ def gains(texts: pa.Array, toxic: bytes, ordinary: bytes) -> np.ndarray:
     return out
 
 
-def fit(labelled: DataFrame, rows: int = 4000, dictionary_bytes: int = 4096) -> Model:
-    """Learn from ``labelled`` (doc_id, text, toxic), at most ``rows`` documents of each
-    class; rows with a null text or label teach nothing."""
-    usable = labelled.where(F.col("text").isNotNull() & F.col("toxic").isin(0, 1))
-    ids = sampled(usable.select("doc_id", "toxic").distinct(), "toxic", rows)
-    chosen = usable.select("doc_id", "toxic", "text").join(F.broadcast(ids), ["doc_id", "toxic"]).collect()
+def fit(docs: DataFrame, labels: DataFrame, rows: int = 4000, dictionary_bytes: int = 4096) -> Model:
+    """Learn from ``docs`` (doc_id, text) and ``labels`` (doc_id, toxic), at most ``rows``
+    documents of each class. Null texts and labels teach nothing. A doc_id with several texts
+    or labels teaches with the smallest text and the largest label."""
+    given = labels.where(F.col("toxic").isin(0, 1) & F.col("doc_id").isNotNull())
+    ids = sampled(given.groupBy("doc_id").agg(F.max("toxic").alias("toxic")), "toxic", rows)
+    found = docs.select("doc_id", "text").where(F.col("text").isNotNull()).join(F.broadcast(ids), "doc_id")
+    chosen = found.groupBy("doc_id", "toxic").agg(F.min("text").alias("text")).collect()
     chosen.sort(key=lambda r: (r.toxic, r.doc_id, r.text))
     by_class = [_distinct([r.text for r in chosen if r.toxic == label]) for label in (0, 1)]
     toxic = _marks(by_class[1], by_class[0], dictionary_bytes)

@@ -174,7 +174,7 @@ def test_toxic_words_are_found_in_unseen_documents(spark):
     rows = [(i, "".join(prose(rng, 9) + bad(i) for _ in range(6)), int(i % 4 == 0)) for i in range(400)]
     labelled = spark.createDataFrame(rows[:300], "doc_id long, text string, toxic int")
     asked = spark.createDataFrame(rows[300:] + [(900 + i, t, None) for i, t in enumerate(ODD)], labelled.schema)
-    got = toxicity.score(asked, toxicity.fit(labelled)).collect()
+    got = toxicity.score(asked, toxicity.fit(labelled, labelled)).collect()
     right = [r.predicted == r.toxic for r in got if r.toxic is not None]
     assert sum(right) >= 0.95 * len(right)
     assert all(0 <= r.score <= 1 for r in got)
@@ -186,7 +186,7 @@ def test_rare_insults_are_found_in_unseen_documents(spark):
     texts = [" ".join(prose(rng, 12) + (" " + rng.choice(insults) if i % 3 == 0 else "") for _ in range(2)) for i in range(4800)]
     rows = [(i, t, int(i % 3 == 0)) for i, t in enumerate(texts)]
     labelled, asked = (spark.createDataFrame(part, "doc_id long, text string, toxic int") for part in (rows[:3900], rows[3900:]))
-    got = toxicity.score(asked, toxicity.fit(labelled)).collect()
+    got = toxicity.score(asked, toxicity.fit(labelled, labelled)).collect()
     assert sum(r.predicted for r in got if r.toxic) >= 0.9 * sum(r.toxic for r in got)
     assert sum(r.predicted for r in got if not r.toxic) <= 0.05 * len(got)
 
@@ -255,9 +255,30 @@ def test_empty_tables_give_empty_results(spark):
     assert neighbours.nearest(vectors, F.col("vec_id") % 20 == 0).count() == 0
     labels = spark.createDataFrame([], "doc_id long, quality int, toxic int")
     assert quality.assess(none, quality.fit(none, labels)).count() == 0
-    assert toxicity.score(none, toxicity.fit(none.join(labels, "doc_id"))).count() == 0
+    assert toxicity.score(none, toxicity.fit(none, labels)).count() == 0
 
 
 def test_logistic_with_one_class_gives_its_share():
     model = linear.fit(np.zeros((3, 2)), np.ones(3))
     assert linear.sigmoid(model.margin(np.zeros((1, 2))))[0] > 0.5
+
+
+def test_a_rare_source_teaches(spark, monkeypatch):
+    """Junk of one kind is labelled; another kind of junk comes from one source only."""
+    rng = Random(21)
+    good = [prose(rng, 60) for _ in range(900)]
+    rows = [(i, t, "aa", "plain", len(t)) for i, t in enumerate(good)]
+    rows += [(1000 + i, " ".join(w + "$$%" for w in prose(rng, 60).split()), "aa", "shop", 1) for i in range(100)]
+    rows += [(2000 + i, " ".join(w + "$$%" for w in prose(rng, 20, "0123456789").split()), "aa", "rare", 1) for i in range(12)]
+    docs = spark.createDataFrame(rows, DOCS).repartition(3)
+    labels = spark.createDataFrame([(i, 1) for i in range(80)] + [(1000 + i, 0) for i in range(80)], "doc_id long, quality int")
+    taught, learn = [], quality._sure
+
+    def watched(*args):
+        taught.append(learn(*args))
+        return taught[-1]
+
+    monkeypatch.setattr(quality, "_sure", watched)
+    quality.fit(docs, labels, surest=5)
+    rare = 1 + quality.crc32(b"rare") % (quality.GROUPS - 1)
+    assert taught and all((pages[1][:, rare] == 1).any() for found in taught for pages, _ in found)
