@@ -17,6 +17,9 @@ from stockledger.llm import jaccard_join, language_id, mixing, quality, sentence
 from stockledger.llm.queries import VOCABULARY, table
 from stockledger.sources.tables import cut_lineage, new_output_path
 
+#: Removed rows that may be sent to all tasks: some 100 MB.
+MOST_LISTED = 1 << 22
+
 
 def identify_language(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Drop documents without a language: null texts and those without a letter."""
@@ -39,8 +42,10 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataF
     members = linked.unionByName(linked.select(F.col("component_id").alias("_row"), "component_id").distinct())
     order = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "_row")
     kept = members.join(rows.select("_row", "doc_id"), "_row").groupBy("component_id").agg(F.min(order).alias("first"))
-    copies = members.join(kept.select("first._row"), "_row", "left_anti").select("_row")
-    return rows.join(copies, "_row", "left_anti").select(docs.columns)
+    copies = cut_lineage(members.join(kept.select("first._row"), "_row", "left_anti").select("_row"))
+    # Texts stay where they are while the list of removed rows fits in every task.
+    listed = F.broadcast(copies) if copies.count() <= MOST_LISTED else copies
+    return rows.join(listed, "_row", "left_anti").select(docs.columns)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
