@@ -21,6 +21,8 @@ yes, no, yes). A running sum alone is therefore wrong. The plan has two parts:
 Rows that can never take stock (unknown customer, null quantity) ride along in
 the same per-product order so that their ``stock_after`` is exact; requests for
 unknown products or products with null units are decided without any ordering.
+New stock that comes in between requests rides along too, as a row of fixed status
+that ships less than nothing.
 """
 
 from __future__ import annotations
@@ -56,9 +58,14 @@ OUTCOME_SCHEMA = T.StructType(
 
 
 def classify_requests(
-    requests: DataFrame, products: DataFrame, customers: DataFrame, policy: Policy = DEFAULT_POLICY
+    requests: DataFrame,
+    products: DataFrame,
+    customers: DataFrame,
+    policy: Policy = DEFAULT_POLICY,
+    keys: tuple[str, ...] = ("product_id",),
 ) -> DataFrame:
-    """Join each request to its customer check and its product's opening stock.
+    """Join each request to its customer check and its product's opening stock, found by
+    ``keys``.
 
     Adds: ``_tracked`` (known product with non-null units), ``_forced`` (a status
     fixed before any stock test, or null), ``_ship`` (units the request takes if
@@ -71,10 +78,11 @@ def classify_requests(
         .withColumn("_cust_ok", F.lit(True))
     )
     stock = products.select(
-        "product_id", F.col("units").alias("_opening"), F.lit(True).alias("_known_p")
+        *keys, F.col("units").alias("_opening"), F.lit(True).alias("_known_p")
     )
-    r = requests.select("request_seq", "product_id", "customer_id", "quantity", "requested_at")
-    r = r.join(known, "customer_id", "left").join(stock, "product_id", "left")
+    more = [k for k in keys if k != "product_id"]
+    r = requests.select("request_seq", "product_id", "customer_id", "quantity", "requested_at", *more)
+    r = r.join(known, "customer_id", "left").join(stock, list(keys), "left")
     q = F.col("quantity")
     unknown_cust = F.col("customer_id").isNotNull() & F.col("_cust_ok").isNull()
     tracked = F.col("_known_p").isNotNull() & F.col("_opening").isNotNull()
@@ -89,6 +97,7 @@ def classify_requests(
         "customer_id",
         "quantity",
         "requested_at",
+        *more,
         tracked.alias("_tracked"),
         forced.alias("_forced"),
         F.coalesce(offer, F.lit(False)).alias("_offer"),
@@ -149,6 +158,7 @@ def _sequential_pass(
             f = forced[i]
             if f is not None and f == f:
                 status[i] = f
+                stock -= int(ships[i])
             else:
                 ship = int(ships[i])
                 if ship <= stock:

@@ -17,8 +17,10 @@ from stockledger.operators import customers as C
 from stockledger.operators import quality as Q
 from stockledger.operators.allocation import allocate_stock
 from stockledger.operators.numbering import dense_number
+from stockledger.plans import analysis as A
 from stockledger.plans import demand as D
 from stockledger.plans.close import close_day
+from stockledger.plans.current import buy, dimensions, issued, last_purchase_ids, open_ledger, sell
 from stockledger.plans import ordering as O
 from stockledger.plans import purchasing as P
 from stockledger.plans import reports as R
@@ -33,6 +35,11 @@ def _t(spark: SparkSession, data_dir: str) -> Tables:
     return Tables(spark, data_dir)
 
 
+def _declared(df: DataFrame, name: str) -> DataFrame:
+    """``df`` with the declared types of a table; ledgers keep units in 64 bits."""
+    return df.select(*[F.col(f.name).cast(f.dataType) for f in SCHEMAS[name].fields])
+
+
 # ---------------------------------------------------------------- reports
 
 
@@ -289,15 +296,12 @@ def order_shipment(spark, data_dir):
     return written
 
 
-def product_snapshot(spark, data_dir):
-    """A fixed copy of product id, name, stock and price, stored so later rewrites of
-    products do not reach it; the ``product_snapshot`` view always names the latest copy."""
-    products = _t(spark, data_dir).products
-    copy = write_table(
-        products.select("product_id", "product_name", "units", "retail_unit_price"),
-        new_output_path(spark, "product_snapshot"),
-    )
-    return R.publish_view(copy, "product_snapshot")
+def product_snapshot(spark, data_dir, ledger: str | None = None):
+    """A fixed copy of product id, name, stock and price, kept in the ledger in place of any
+    earlier one and published as the ``product_snapshot`` view. Later sales don't reach it."""
+    t = open_ledger(spark, data_dir, ledger)
+    t.commit({"product_snapshot": t.products})
+    return R.publish_view(_declared(t.product_snapshot, "product_snapshot"), "product_snapshot")
 
 
 PRODUCT_SNAPSHOT_SQL = "SELECT product_id, product_name, units, retail_unit_price FROM products"
@@ -397,20 +401,13 @@ def stockout_products(spark, data_dir):
     return O.stockout_products(outcomes, requests, t.products)
 
 
-def assign_identity(spark, data_dir):
-    """Number order requests after the highest order id, in request order; the last
-    id issued is written to ``id_state/order_id`` for the next run."""
-    t = _t(spark, data_dir)
-    last = O.highest_id(t.sales_orders, "order_id")
-    numbered = write_table(
-        dense_number(_requests(t).select("request_seq"), "request_seq", "order_id", start_after=last),
-        new_output_path(spark, "order_ids"),
-    )
-    state = numbered.agg(
-        F.lit("order_id").alias("id_name"),
-        F.coalesce(F.max("order_id"), F.lit(last)).cast("long").alias("last_id"),
-    )
-    write_table(state, new_output_path(spark, "id_state/order_id"))
+def assign_identity(spark, data_dir, ledger: str | None = None):
+    """Number order requests after the last order id issued, in request order. The ledger keeps
+    the last id, so the next run goes on after it, whatever rows are deleted."""
+    t = open_ledger(spark, data_dir, ledger)
+    last = max(O.highest_id(t.sales_orders, "order_id"), t.state.get("order_id", 0))
+    numbered = cut_lineage(dense_number(_requests(t).select("request_seq"), "request_seq", "order_id", start_after=last))
+    t.commit(state=issued({"order_id": last}, order_id=numbered))
     return numbered
 
 
@@ -422,16 +419,10 @@ FROM (SELECT DISTINCT request_seq FROM order_requests)
 """
 
 
-def place_orders(spark, data_dir):
-    """The ordering entry point: allocate, record orders, details, invoices and
-    shipments, lower stock, and return one outcome per request."""
-    t = _t(spark, data_dir)
-    ids = O.current_last_ids(t.sales_orders, t.order_details, t.shipments)
-    run = O.place_orders(_requests(t), t.products, t.customers, ids)
-    for name in ("sales_orders", "order_details", "invoices", "shipments"):
-        write_table(getattr(run, name), new_output_path(spark, f"appended/{name}"))
-    write_table(run.products, new_output_path(spark, "products"), sort_by=["product_id"])
-    return write_table(run.outcomes, new_output_path(spark, "order_outcomes"))
+def place_orders(spark, data_dir, ledger: str | None = None):
+    """The ordering entry point: allocate, add orders, details, invoices and shipments to the
+    current tables, lower stock, and return one outcome per request."""
+    return sell(open_ledger(spark, data_dir, ledger))
 
 
 def place_orders_restart(spark, data_dir, batches: int = 4, run: str | None = None):
@@ -475,80 +466,65 @@ def ingest_purchase_requests(spark, data_dir):
 # ---------------------------------------------------------------- purchasing
 
 
-def _dims(t: Tables) -> dict[str, DataFrame]:
-    return {name: t[name] for name in ("suppliers", "categories", "brands", "item_kinds")}
+_dims = dimensions
 
 
 def _landed_purchases(t: Tables) -> DataFrame:
     return P.land_purchase_requests(t.purchase_requests)
 
 
-def _keep_last_id(spark, name: str, table: DataFrame, column: str) -> None:
-    state = table.agg(F.lit(column).alias("id_name"), F.max(column).cast("long").alias("last_id"))
-    write_table(state, new_output_path(spark, f"id_state/{name}"))
-
-
-def purchase_record(spark, data_dir):
-    """Record valid Inserts as purchases; writes the purchases table with them appended
-    and the last purchase id issued. Returns the new purchase rows."""
-    t = _t(spark, data_dir)
-    recorded = write_table(
-        P.record_purchases(P.valid_inserts(_landed_purchases(t), t.purchases, _dims(t))),
-        new_output_path(spark, "purchase_record"),
-    )
-    table = write_table(
-        t.purchases.unionByName(recorded.drop("request_seq")),
-        new_output_path(spark, "purchases"),
-        sort_by=["purchase_id"],
+def purchase_record(spark, data_dir, ledger: str | None = None):
+    """Add valid Inserts to the purchases. Returns the new rows."""
+    t = open_ledger(spark, data_dir, ledger)
+    last = last_purchase_ids(t)
+    recorded = cut_lineage(
+        P.record_purchases(P.valid_inserts(_landed_purchases(t), t.purchases, _dims(t), last["purchase_id"]))
     )
-    _keep_last_id(spark, "purchase_id", table, "purchase_id")
+    t.commit(appended={"purchases": recorded}, state=issued(last, purchase_id=recorded))
     return recorded
 
 
-def purchase_upsert_product(spark, data_dir):
-    """Merge valid Inserts into products; writes the products table and the last
-    product id issued. Returns every product after the merge."""
-    t = _t(spark, data_dir)
-    inserts = P.valid_inserts(_landed_purchases(t), t.purchases, _dims(t))
-    table = write_table(
-        P.upsert_products(inserts, t.products), new_output_path(spark, "products"), sort_by=["product_id"]
+def purchase_upsert_product(spark, data_dir, ledger: str | None = None):
+    """Merge valid Inserts into products, and record them as purchases. Returns every product
+    after the merge."""
+    t = open_ledger(spark, data_dir, ledger)
+    last = last_purchase_ids(t)
+    inserts = cut_lineage(P.valid_inserts(_landed_purchases(t), t.purchases, _dims(t), last["purchase_id"]))
+    products = cut_lineage(P.upsert_products(inserts, t.products, last_product_id=last["product_id"]))
+    t.commit(
+        {"products": products},
+        {"purchases": P.record_purchases(inserts)},
+        issued(last, purchase_id=inserts, product_id=products),
     )
-    _keep_last_id(spark, "product_id", table, "product_id")
-    return table
+    return _declared(products, "products")
 
 
-def purchase_update(spark, data_dir):
-    """Apply Update requests; writes the purchases and products tables. Returns one
-    row per updated purchase."""
-    t = _t(spark, data_dir)
+def purchase_update(spark, data_dir, ledger: str | None = None):
+    """Apply Update requests to purchases and products. Returns one row per updated purchase."""
+    t = open_ledger(spark, data_dir, ledger)
     changes, purchases, products = P.update_purchases(
         _landed_purchases(t), t.purchases, t.products, _dims(t)
     )
-    write_table(purchases, new_output_path(spark, "purchases"), sort_by=["purchase_id"])
-    write_table(products, new_output_path(spark, "products"), sort_by=["product_id"])
+    changes = cut_lineage(changes)
+    t.commit({"purchases": purchases, "products": products})
     return changes
 
 
-def purchase_delete(spark, data_dir):
-    """Apply Delete requests; writes the products table without the deleted rows.
-    Returns the status per named purchase."""
-    t = _t(spark, data_dir)
+def purchase_delete(spark, data_dir, ledger: str | None = None):
+    """Apply Delete requests: the products go, the purchases stay. Returns the status per named
+    purchase."""
+    t = open_ledger(spark, data_dir, ledger)
+    last = last_purchase_ids(t)
     status, products = P.delete_purchases(_landed_purchases(t), t.products, t.sales_orders)
     status = cut_lineage(status)
-    write_table(products, new_output_path(spark, "products"), sort_by=["product_id"])
+    t.commit({"products": products}, state=last)
     return status
 
 
-def apply_purchase_log(spark, data_dir):
-    """The buying entry point: apply the purchase log in request order; writes the
-    purchases and products tables and returns one outcome per request."""
-    t = _t(spark, data_dir)
-    run = P.apply_purchase_log(
-        _landed_purchases(t), t.purchases, t.products, t.sales_orders, _dims(t)
-    )
-    write_table(run.purchases, new_output_path(spark, "purchases"), sort_by=["purchase_id"])
-    write_table(run.products, new_output_path(spark, "products"), sort_by=["product_id"])
-    return write_table(run.outcomes, new_output_path(spark, "purchase_outcomes"))
+def apply_purchase_log(spark, data_dir, ledger: str | None = None):
+    """The buying entry point: apply the purchase log in request order to purchases and
+    products, and return one outcome per request."""
+    return buy(open_ledger(spark, data_dir, ledger))
 
 
 # ---------------------------------------------------------------- customers
@@ -710,3 +686,27 @@ def supplier_spend(spark, data_dir):
     """Purchases, units and money spent per supplier."""
     t = _t(spark, data_dir)
     return R.supplier_spend(t.purchases, t.suppliers)
+
+
+def billing_audit(spark, data_dir):
+    """Orders never billed, or not at the price of the units paid for."""
+    t = _t(spark, data_dir)
+    return A.billing_audit(t.sales_orders, t.order_details, t.products)
+
+
+def bought_together(spark, data_dir):
+    """Products that customers buy on the same day."""
+    t = _t(spark, data_dir)
+    return A.bought_together(t.sales_orders, t.products)
+
+
+def customer_retention(spark, data_dir):
+    """How many new customers order again in later months."""
+    t = _t(spark, data_dir)
+    return A.customer_retention(t.customers, t.sales_orders)
+
+
+def offer_cost(spark, data_dir):
+    """What the free units of the offer cost each month."""
+    t = _t(spark, data_dir)
+    return A.offer_cost(t.sales_orders, t.products, t.purchases)

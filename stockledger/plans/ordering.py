@@ -67,6 +67,18 @@ def place_orders(
     outcome = cut_lineage(allocate_classified(classified))
     req = classified.select("request_seq", "product_id", "customer_id", "quantity", "requested_at")
     accepted = order_price(outcome.where(F.col("status") == ACCEPTED).join(req, "request_seq"), products)
+    shipped = outcome.where(F.col("status") == ACCEPTED).join(
+        req.select("request_seq", "product_id"), "request_seq"
+    )
+    return record_orders(outcome, accepted, decrement_stock(products, shipped), last_ids, policy)
+
+
+def record_orders(
+    outcome: DataFrame, accepted: DataFrame, new_products: DataFrame, last_ids: dict, policy: Policy = DEFAULT_POLICY
+) -> OrderRun:
+    """The orders, details, invoices and shipments of ``accepted`` requests (with their
+    ``total_amount``), numbered in request order. A column ``day`` is kept."""
+    day = [c for c in ("day",) if c in accepted.columns]
     # dense_number materializes its range-partitioned rows; the numbering on top is
     # a broadcast join of a per-partition offset table, cheap to repeat per output.
     numbered = dense_number(accepted, "request_seq", "_n")
@@ -77,27 +89,27 @@ def place_orders(
         "customer_id",
         F.col("shipped_units").alias("quantity"),
         F.col("requested_at").alias("ordered_at"),
+        *day,
     )
     details = numbered.select(
         (F.lit(last_ids["order_detail_id"]) + n).alias("order_detail_id"),
         (F.lit(last_ids["order_id"]) + n).alias("order_id"),
         "total_amount",
+        *day,
     )
     invoices = numbered.select(
         (F.lit(last_ids["invoice_id"]) + n).alias("invoice_id"),
         (F.lit(last_ids["order_detail_id"]) + n).alias("order_detail_id"),
         F.lit(policy.tax_label).alias("tax"),
         price_with_tax(F.col("total_amount"), policy).alias("amount_including_tax"),
+        *day,
     )
     shipments = numbered.select(
         (F.lit(last_ids["shipment_id"]) + n).alias("shipment_id"),
         (F.lit(last_ids["order_detail_id"]) + n).alias("order_detail_id"),
         delivery_date(F.col("requested_at"), policy).alias("delivery_date"),
+        *day,
     )
-    shipped = outcome.where(F.col("status") == ACCEPTED).join(
-        req.select("request_seq", "product_id"), "request_seq"
-    )
-    new_products = decrement_stock(products, shipped)
     full = numbered.select(
         "request_seq", "total_amount", price_with_tax(F.col("total_amount"), policy).alias("amount_including_tax"),
         delivery_date(F.col("requested_at"), policy).alias("delivery_date"),
@@ -111,11 +123,11 @@ def place_orders(
     return OrderRun(outcomes, sales_orders, details, invoices, shipments, new_products, new_last)
 
 
-def order_price(requests: DataFrame, products: DataFrame) -> DataFrame:
-    """Add ``total_amount``: the product's retail price times the quantity asked for
-    (free units are not charged); null for an unknown product or a null price."""
-    price = products.select("product_id", "retail_unit_price")
-    return requests.join(price, "product_id", "left").withColumn(
+def order_price(requests: DataFrame, products: DataFrame, keys: tuple[str, ...] = ("product_id",)) -> DataFrame:
+    """Add ``total_amount``: the product's retail price, found by ``keys``, times the quantity
+    asked for (free units are not charged); null for an unknown product or a null price."""
+    price = products.select(*keys, "retail_unit_price")
+    return requests.join(price, list(keys), "left").withColumn(
         "total_amount", money(F.col("retail_unit_price") * F.col("quantity"))
     )
 

@@ -25,9 +25,10 @@ and sorted by request_seq, carrying only that name's products as state.
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from decimal import Decimal
-from typing import Iterator
+from functools import partial
 
 import pandas as pd
 from pyspark.sql import Column, DataFrame, Window
@@ -139,7 +140,7 @@ def _null_safe_units_sum(c: str) -> Column:
 
 
 def upsert_products(
-    new_purchases: DataFrame, products: DataFrame, policy: Policy = DEFAULT_POLICY
+    new_purchases: DataFrame, products: DataFrame, policy: Policy = DEFAULT_POLICY, last_product_id: int | None = None
 ) -> DataFrame:
     """Products after applying numbered Inserts (no Updates or Deletes in between).
 
@@ -189,7 +190,7 @@ def upsert_products(
         created_groups.unionByName(created_unpriced),
         "request_seq",
         "product_id",
-        start_after=max_id(products, "product_id"),
+        start_after=max_id(products, "product_id") if last_product_id is None else last_product_id,
     )
     return updated.unionByName(created.select(*products.columns))
 
@@ -303,23 +304,26 @@ def delete_purchases(
 
 _FOLD_SCHEMA = T.StructType(
     [
-        T.StructField("kind", T.StringType()),  # 'product' or 'outcome'
+        # 'product': one at the end of the log; 'outcome': of an event; 'change': to one product
+        T.StructField("kind", T.StringType()),
         T.StructField("name_key", T.StringType()),
-        T.StructField("request_seq", T.LongType()),  # outcome: the request; product: creating request
+        T.StructField("request_seq", T.LongType()),  # of the event; product: of its creation
+        T.StructField("day", T.LongType()),
         T.StructField("status", T.StringType()),
         T.StructField("changed", T.LongType()),
         T.StructField("product_id", T.LongType()),
+        T.StructField("created_seq", T.LongType()),  # stands for the id of a created product
         T.StructField("product_name", T.StringType()),
         T.StructField("purchase_id", T.LongType()),
-        T.StructField("units", T.LongType()),
+        T.StructField("units", T.LongType()),  # change: units added
         T.StructField("retail_unit_price", SCHEMAS["products"]["retail_unit_price"].dataType),
         T.StructField("bought", T.LongType()),  # product: units added during the run
     ]
 )
 
 
-def _outcome(name, seq: int, status: str, changed: int) -> tuple:
-    return ("outcome", name, seq, status, changed, None, None, None, None, None, None)
+def _none(v):
+    return None if v is None or v != v or v is pd.NaT or v is pd.NA else v
 
 
 def _int(v):
@@ -327,130 +331,122 @@ def _int(v):
     return None if v is None else int(v)
 
 
-def _none(v):
-    if v is None:
-        return None
-    try:
-        if pd.isna(v):
-            return None
-    except (TypeError, ValueError):
-        pass
-    return v
-
-
 class _NameState:
-    """The products of one name while its events are replayed."""
+    """The products of one name while its events are replayed, found by price and by purchase."""
 
     def __init__(self) -> None:
         self.products: dict[int, dict] = {}
         self.by_purchase: dict[int, set[int]] = {}
+        self.by_price: dict[Decimal, set[int]] = {}
         self.next_key = 0
 
     def add(self, row: dict) -> None:
-        key = self.next_key
+        self.products[self.next_key] = row
+        for index, column in ((self.by_purchase, "purchase_id"), (self.by_price, "retail_unit_price")):
+            if row[column] is not None:
+                index.setdefault(row[column], set()).add(self.next_key)
         self.next_key += 1
-        self.products[key] = row
-        pid = row["purchase_id"]
-        if pid is not None:
-            self.by_purchase.setdefault(pid, set()).add(key)
 
-    def of_purchase(self, pid) -> list[int]:
-        return sorted(self.by_purchase.get(pid, ()))
+    def of_purchase(self, purchase: int) -> list[int]:
+        return sorted(self.by_purchase.get(purchase, ()))
+
+    def of_price(self, price: Decimal | None) -> list[int]:
+        return [] if price is None else sorted(self.by_price.get(price, ()))
+
+    def reprice(self, key: int, price: Decimal | None) -> None:
+        row = self.products[key]
+        if row["retail_unit_price"] is not None:
+            self.by_price[row["retail_unit_price"]].discard(key)
+        row["retail_unit_price"] = price
+        if price is not None:
+            self.by_price.setdefault(price, set()).add(key)
 
-    def remove(self, key: int) -> None:
+    def remove(self, key: int) -> dict:
+        self.reprice(key, None)
         row = self.products.pop(key)
-        pid = row["purchase_id"]
-        if pid is not None:
-            self.by_purchase[pid].discard(key)
+        if row["purchase_id"] is not None:
+            self.by_purchase[row["purchase_id"]].discard(key)
+        return row
 
 
-def _fold_names(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+def _fold_names(batches: Iterator[pd.DataFrame], history: bool = False) -> Iterator[pd.DataFrame]:
     """Replay rows sorted by (name_key, request_seq); state rows (existing products)
-    come first in each name with request_seq null."""
+    come first in each name with request_seq null. ``history`` adds a row for every change
+    to a product."""
     out: list[tuple] = []
     current = None
     state = _NameState()
+    started = False
+
+    def product(kind: str, row: dict, units, seq=None, day=None, status=None) -> None:
+        out.append(
+            (kind, current, seq, day, status, None, row["product_id"], row["created_seq"], row["product_name"],
+             row["purchase_id"], units, row["retail_unit_price"], row["bought"])
+        )
 
-    def flush(name) -> None:
+    def finish() -> None:
         for row in state.products.values():
-            out.append(
-                ("product", name, row["new_seq"], None, None, row["product_id"], row["product_name"],
-                 row["purchase_id"], row["units"], row["retail_unit_price"], row["bought"])
-            )
+            product("product", row, row["units"], row["created_seq"])
+
+    def plus(a, b):
+        return None if a is None or b is None else a + b
 
-    started = False
     for pdf in batches:
         for r in pdf.itertuples(index=False):
-            name = r.name_key
-            if not started or name != current:
+            if not started or r.name_key != current:
                 if started:
-                    flush(current)
-                state = _NameState()
-                current = name
-                started = True
-            event = r.event
-            seq = _none(r.request_seq)
+                    finish()
+                state, current, started = _NameState(), r.name_key, True
+            event, purchase = r.event, _int(r.purchase_id)
+            price, units = _none(r.retail_unit_price), _int(r.units)
             if event == "product":
                 state.add(
-                    {"product_id": _int(r.product_id), "new_seq": None, "product_name": r.product_name,
-                     "purchase_id": _int(r.purchase_id), "units": _int(r.units),
-                     "retail_unit_price": _none(r.retail_unit_price), "bought": 0}
+                    {"product_id": _int(r.product_id), "created_seq": None, "product_name": r.product_name,
+                     "purchase_id": purchase, "units": units, "retail_unit_price": price, "bought": 0}
                 )
                 continue
-            seq = int(seq)
+            seq, day, added = int(r.request_seq), int(r.day), 0
             if event == "Insert":
-                retail = _none(r.retail_unit_price)
-                units = _int(r.units)
-                hits = [] if retail is None else [
-                    k for k, p in state.products.items()
-                    if p["retail_unit_price"] is not None and p["retail_unit_price"] == retail
-                ]
-                if hits:
-                    for k in hits:
-                        p = state.products[k]
-                        p["units"] = None if p["units"] is None or units is None else p["units"] + units
-                        p["bought"] = None if p["bought"] is None or units is None else p["bought"] + units
-                    out.append(_outcome(name, seq, RESTOCKED, len(hits)))
-                else:
-                    state.add(
-                        {"product_id": None, "new_seq": seq, "product_name": r.product_name,
-                         "purchase_id": int(r.purchase_id), "units": units, "retail_unit_price": retail,
-                         "bought": units}
-                    )
-                    out.append(_outcome(name, seq, CREATED, 1))
-            elif event == "Update":
-                keys = state.of_purchase(int(r.purchase_id))
-                price = _none(r.retail_unit_price)
-                for k in keys:
-                    state.products[k]["retail_unit_price"] = price
-                out.append(_outcome(name, seq, UPDATED, len(keys)))
-            elif event == "Delete":
-                keys = state.of_purchase(int(r.purchase_id))
-                if not keys:
-                    out.append(_outcome(name, seq, NO_PRODUCT, 0))
-                elif bool(r.blocked):
-                    out.append(_outcome(name, seq, BLOCKED, 0))
-                else:
+                added, status = units, RESTOCKED
+                rows = [state.products[k] for k in state.of_price(price)]
+                for row in rows:
+                    row["units"], row["bought"] = plus(row["units"], units), plus(row["bought"], units)
+                if not rows:
+                    status = CREATED
+                    rows = [
+                        {"product_id": None, "created_seq": seq, "product_name": r.product_name, "purchase_id": purchase,
+                         "units": units, "retail_unit_price": price, "bought": units}
+                    ]
+                    state.add(rows[0])
+            else:
+                keys = state.of_purchase(purchase)
+                if event == "Update":
+                    status = UPDATED
                     for k in keys:
-                        state.remove(k)
-                    out.append(_outcome(name, seq, DELETED, len(keys)))
+                        state.reprice(k, price)
+                    rows = [state.products[k] for k in keys]
+                elif keys and bool(r.blocked):
+                    status, rows = BLOCKED, []
+                else:
+                    status = DELETED if keys else NO_PRODUCT
+                    rows = [state.remove(k) for k in keys]
+            out.append(("outcome", current, seq, day, status, len(rows), *[None] * 7))
+            for row in rows if history else ():
+                product("change", row, added, seq, day, status)
         if out:
             yield _frame(out)
             out = []
     if started:
-        flush(current)
+        finish()
     if out:
         yield _frame(out)
 
 
 def _frame(rows: list[tuple]) -> pd.DataFrame:
-    cols = [f.name for f in _FOLD_SCHEMA.fields]
-    pdf = pd.DataFrame.from_records(rows, columns=cols)
-    for c in ("request_seq", "changed", "product_id", "purchase_id", "units", "bought"):
-        pdf[c] = pd.array(pdf[c].tolist(), dtype="Int64")
-    pdf["retail_unit_price"] = pdf["retail_unit_price"].map(
-        lambda v: None if v is None or (isinstance(v, float) and v != v) else Decimal(v)
-    )
+    pdf = pd.DataFrame.from_records(rows, columns=[f.name for f in _FOLD_SCHEMA.fields])
+    for field in _FOLD_SCHEMA.fields:
+        if isinstance(field.dataType, T.LongType):
+            pdf[field.name] = pd.array(pdf[field.name].tolist(), dtype="Int64")
     return pdf
 
 
@@ -498,6 +494,7 @@ class PurchaseRun:
     new_purchases: DataFrame
     bought: DataFrame  # product_id, units added by Inserts (touched products only)
     created: DataFrame  # request_seq, product_id of every product created, deleted ones included
+    changes: DataFrame  # with ``history``: product_id, day, status and values of every change
 
 
 def apply_purchase_log(
@@ -508,6 +505,7 @@ def apply_purchase_log(
     dims: dict[str, DataFrame],
     policy: Policy = DEFAULT_POLICY,
     last_ids: dict | None = None,
+    ordered: Callable[[PurchaseRun], DataFrame] | None = None,
 ) -> PurchaseRun:
     """Apply a landed purchase log (see :func:`land_purchase_requests`) in request order.
 
@@ -517,8 +515,16 @@ def apply_purchase_log(
 
     Outcomes: one row per request with ``op``, ``status``, ``purchase_id`` (the new
     id for Inserts, the named one otherwise) and ``products_changed``.
+
+    An order for a product blocks its deletion. Which orders there are may depend on the log
+    itself: they may name products that it creates, or be placed between its days (column
+    ``day`` of ``landed``). ``ordered`` then gives for a run the product_id and ``since``, the
+    first day after whose purchases each was ordered. The log is replayed until the blocked
+    Deletes are those that its own orders block; each replay settles at least the earliest
+    one that was wrong.
     """
-    landed = cut_lineage(landed)
+    history = ordered is not None
+    landed = cut_lineage(landed if "day" in landed.columns else landed.withColumn("day", F.lit(0).cast("long")))
     last_ids = last_ids or {}
     last_product = last_ids.get("product_id")
     if last_product is None:
@@ -565,39 +571,38 @@ def apply_purchase_log(
     # Route each resolvable Update/Delete to the names of the products it touches.
     keyed = products.withColumn("name_key", name_key(F.col("product_name"), policy))
     old_names = keyed.where(F.col("purchase_id").isNotNull()).select("purchase_id", "name_key").distinct()
-    blocked = blocked_purchases(products, sales_orders).withColumn("blocked", F.lit(True))
     routed_old = resolvable.where(F.col("_old").isNotNull()).drop("name_key").join(old_names, "purchase_id")
     routed_new = resolvable.where(F.col("_old").isNull()).withColumn("name_key", F.col("_new_name"))
     routed = (
         routed_old.unionByName(routed_new)
-        .join(blocked, "purchase_id", "left")
         .select(
             "name_key",
             F.col("op").alias("event"),
             "request_seq",
+            "day",
             "purchase_id",
             F.lit(None).cast("long").alias("product_id"),
             F.lit(None).cast("string").alias("product_name"),
             F.col("units").cast("long").alias("units"),
             F.col("unit_price").alias("retail_unit_price"),
-            F.coalesce(F.col("blocked"), F.lit(False)).alias("blocked"),
         )
     )
     insert_rows = inserts.select(
         "name_key",
         "op",
         "request_seq",
+        "day",
         "purchase_id",
         cut_name(F.col("product_name"), policy).alias("product_name"),
         F.col("units").cast("long").alias("units"),
         retail_price(F.col("unit_price"), policy).alias("retail_unit_price"),
     )
-    # Priced Inserts of one (name, stretch, price) collapse into one event: the first
+    # A day's priced Inserts of one (name, stretch, price) collapse into one event: the first
     # decides between restocking and creating, the rest restock the same products.
     priced = cut_lineage(
         _with_stretches(insert_rows.where(F.col("retail_unit_price").isNotNull()), routed)
     )
-    group_keys = ["name_key", "_stretch", "retail_unit_price"]
+    group_keys = ["name_key", "_stretch", "retail_unit_price", "day"]
     groups = priced.groupBy(*group_keys).agg(
         F.min(F.struct("request_seq", "purchase_id", "product_name", "op")).alias("_first"),
         _null_safe_units_sum("units").alias("units"),
@@ -606,24 +611,24 @@ def apply_purchase_log(
         "name_key",
         F.col("_first.op").alias("event"),
         F.col("_first.request_seq").alias("request_seq"),
+        "day",
         F.col("_first.purchase_id").alias("purchase_id"),
         F.lit(None).cast("long").alias("product_id"),
         F.col("_first.product_name").alias("product_name"),
         "units",
         "retail_unit_price",
-        F.lit(False).alias("blocked"),
     )
     # A null price never matches, so each such Insert stays its own event.
     unpriced_events = insert_rows.where(F.col("retail_unit_price").isNull()).select(
         "name_key",
         F.col("op").alias("event"),
         "request_seq",
+        "day",
         "purchase_id",
         F.lit(None).cast("long").alias("product_id"),
         "product_name",
         "units",
         "retail_unit_price",
-        F.lit(False).alias("blocked"),
     )
     events = cut_lineage(grouped_events.unionByName(unpriced_events).unionByName(routed))
     touched = events.select("name_key").distinct()
@@ -631,104 +636,133 @@ def apply_purchase_log(
         "name_key",
         F.lit("product").alias("event"),
         F.lit(None).cast("long").alias("request_seq"),
+        F.lit(None).cast("long").alias("day"),
         "purchase_id",
         "product_id",
         "product_name",
         F.col("units").cast("long").alias("units"),
         "retail_unit_price",
-        F.lit(False).alias("blocked"),
-    )
-    folded = cut_lineage(
-        state_rows.unionByName(events)
-        .repartition("name_key")
-        .sortWithinPartitions(F.col("name_key"), F.col("request_seq").asc_nulls_first())
-        .mapInPandas(_fold_names, _FOLD_SCHEMA)
-    )
-
-    # Products: untouched names pass through; new products numbered in creation order.
-    untouched = keyed.join(touched, "name_key", "left_anti").select(*products.columns)
-    fold_products = folded.where(F.col("kind") == "product")
-    kept_old = fold_products.where(F.col("product_id").isNotNull())
-    # New ids follow creation order and count products created and later deleted too.
-    created_all = folded.where((F.col("kind") == "outcome") & (F.col("status") == CREATED))
-    numbered_all = dense_number(
-        created_all.select("request_seq"), "request_seq", "product_id", start_after=last_product
-    )
-    created = (
-        fold_products.where(F.col("product_id").isNull()).drop("product_id").join(numbered_all, "request_seq")
-    )
-    product_cols = [F.col(f.name).cast(f.dataType) for f in SCHEMAS["products"].fields]
-    new_products = untouched.unionByName(kept_old.select(*product_cols)).unionByName(
-        created.select(*product_cols)
-    )
-    bought = kept_old.select("product_id", "bought").unionByName(created.select("product_id", "bought"))
-
-    # Purchases: the new rows, then the last valid Update per purchase.
-    recorded = record_purchases(inserts).drop("request_seq")
-    all_purchases = purchases.unionByName(recorded)
-    upd = resolvable.where(F.col("op") == "Update")
-    payload = F.struct("category_id", "brand_id", "item_id", "units", "unit_price")
-    last = upd.groupBy("purchase_id").agg(F.max_by(payload, F.col("request_seq")).alias("_u"))
-    patched = all_purchases.join(last, "purchase_id", "left")
-    for c in ("category_id", "brand_id", "item_id", "units", "unit_price"):
-        patched = patched.withColumn(c, F.when(F.col("_u").isNotNull(), F.col(f"_u.{c}")).otherwise(F.col(c)))
-    new_purchases_table = patched.select(*purchases.columns)
-
-    # Outcomes: fold outcomes, the grouped Inserts after each group's first, and
-    # rejections.
-    fold_outcomes = folded.where(F.col("kind") == "outcome").select("request_seq", "status", "changed")
-    first_result = groups.select(*group_keys, F.col("_first.request_seq").alias("_gseq")).join(
-        fold_outcomes.select(
-            F.col("request_seq").alias("_gseq"), F.col("status").alias("_gstatus"), F.col("changed").alias("_gn")
-        ),
-        "_gseq",
     )
-    followers = (
-        priced.select("request_seq", *group_keys)
-        .join(first_result, group_keys)
-        .where(F.col("request_seq") != F.col("_gseq"))
-        .select(
-            "request_seq",
-            F.lit(RESTOCKED).alias("status"),
-            F.when(F.col("_gstatus") == CREATED, F.lit(1)).otherwise(F.col("_gn")).cast("long").alias("changed"),
+    deletes = cut_lineage(routed.where(F.col("event") == "Delete").select("purchase_id", "day").distinct())
+    old_orders = sales_orders.select("product_id", F.lit(-1).cast("long").alias("since")).distinct()
+    owned = products.select("product_id", "purchase_id")
+
+    def blocking(owned: DataFrame, orders: DataFrame) -> DataFrame:
+        """The Deletes (purchase_id, day) that an order for one of the purchase's products blocks."""
+        named = owned.join(deletes, "purchase_id").join(orders, "product_id")
+        return named.where(F.col("since") < F.col("day")).select("purchase_id", "day").distinct()
+
+    def replay(blocked: DataFrame) -> PurchaseRun:
+        folded = cut_lineage(
+            state_rows.unionByName(events)
+            .join(blocked.withColumn("_hit", F.lit(True)), ["purchase_id", "day"], "left")
+            .withColumn("blocked", F.col("_hit").isNotNull())
+            .drop("_hit")
+            .repartition("name_key")
+            .sortWithinPartitions(F.col("name_key"), F.col("request_seq").asc_nulls_first())
+            .mapInPandas(partial(_fold_names, history=history), _FOLD_SCHEMA)
         )
-    )
-    fold_out = fold_outcomes.unionByName(followers).groupBy("request_seq").agg(
-        F.max(F.when(F.col("status") == BLOCKED, 1).otherwise(0)).alias("_blocked"),
-        F.first("status").alias("_status"),
-        F.sum("changed").alias("products_changed"),
-    )
-    ops = landed.select("request_seq", "op", "purchase_id")
-    ins_ids = inserts.select("request_seq", F.col("purchase_id").alias("_new_pid"))
-    routed_seq = resolvable.select("request_seq")
-    fold_status = F.when(F.col("op") == "Insert", F.col("_status")).when(
-        F.col("op") == "Update", F.lit(UPDATED)
-    ).when(F.col("_blocked") == 1, F.lit(BLOCKED)).when(
-        F.col("products_changed") > 0, F.lit(DELETED)
-    ).otherwise(F.lit(NO_PRODUCT))
-    applied = (
-        ops.join(routed_seq.unionByName(inserts.select("request_seq")), "request_seq", "left_semi")
-        .join(fold_out, "request_seq", "left")
-        .join(ins_ids, "request_seq", "left")
-        .select(
+        return settled(folded)
+
+    def settled(folded: DataFrame) -> PurchaseRun:
+        # Products: untouched names pass through; new products numbered in creation order.
+        untouched = keyed.join(touched, "name_key", "left_anti").select(*products.columns)
+        fold_products = folded.where(F.col("kind") == "product")
+        kept_old = fold_products.where(F.col("product_id").isNotNull())
+        # New ids follow creation order and count products created and later deleted too.
+        created_all = folded.where((F.col("kind") == "outcome") & (F.col("status") == CREATED))
+        numbered_all = dense_number(
+            created_all.select("request_seq"), "request_seq", "product_id", start_after=last_product
+        )
+        created = (
+            fold_products.where(F.col("product_id").isNull()).drop("product_id").join(numbered_all, "request_seq")
+        )
+        product_cols = [F.col(f.name).cast(f.dataType) for f in SCHEMAS["products"].fields]
+        new_products = untouched.unionByName(kept_old.select(*product_cols)).unionByName(
+            created.select(*product_cols)
+        )
+        bought = kept_old.select("product_id", "bought").unionByName(created.select("product_id", "bought"))
+
+        # Purchases: the new rows, then the last valid Update per purchase.
+        recorded = record_purchases(inserts).drop("request_seq")
+        all_purchases = purchases.unionByName(recorded)
+        upd = resolvable.where(F.col("op") == "Update")
+        payload = F.struct("category_id", "brand_id", "item_id", "units", "unit_price")
+        last = upd.groupBy("purchase_id").agg(F.max_by(payload, F.col("request_seq")).alias("_u"))
+        patched = all_purchases.join(last, "purchase_id", "left")
+        for c in ("category_id", "brand_id", "item_id", "units", "unit_price"):
+            patched = patched.withColumn(c, F.when(F.col("_u").isNotNull(), F.col(f"_u.{c}")).otherwise(F.col(c)))
+        new_purchases_table = patched.select(*purchases.columns)
+
+        # Outcomes: fold outcomes, the grouped Inserts after each group's first, and
+        # rejections.
+        fold_outcomes = folded.where(F.col("kind") == "outcome").select("request_seq", "status", "changed")
+        first_result = groups.select(*group_keys, F.col("_first.request_seq").alias("_gseq")).join(
+            fold_outcomes.select(
+                F.col("request_seq").alias("_gseq"), F.col("status").alias("_gstatus"), F.col("changed").alias("_gn")
+            ),
+            "_gseq",
+        )
+        followers = (
+            priced.select("request_seq", *group_keys)
+            .join(first_result, group_keys)
+            .where(F.col("request_seq") != F.col("_gseq"))
+            .select(
+                "request_seq",
+                F.lit(RESTOCKED).alias("status"),
+                F.when(F.col("_gstatus") == CREATED, F.lit(1)).otherwise(F.col("_gn")).cast("long").alias("changed"),
+            )
+        )
+        fold_out = fold_outcomes.unionByName(followers).groupBy("request_seq").agg(
+            F.max(F.when(F.col("status") == BLOCKED, 1).otherwise(0)).alias("_blocked"),
+            F.first("status").alias("_status"),
+            F.sum("changed").alias("products_changed"),
+        )
+        ops = landed.select("request_seq", "op", "purchase_id")
+        ins_ids = inserts.select("request_seq", F.col("purchase_id").alias("_new_pid"))
+        routed_seq = resolvable.select("request_seq")
+        fold_status = F.when(F.col("op") == "Insert", F.col("_status")).when(
+            F.col("op") == "Update", F.lit(UPDATED)
+        ).when(F.col("_blocked") == 1, F.lit(BLOCKED)).when(
+            F.col("products_changed") > 0, F.lit(DELETED)
+        ).otherwise(F.lit(NO_PRODUCT))
+        applied = (
+            ops.join(routed_seq.unionByName(inserts.select("request_seq")), "request_seq", "left_semi")
+            .join(fold_out, "request_seq", "left")
+            .join(ins_ids, "request_seq", "left")
+            .select(
+                "request_seq",
+                "op",
+                fold_status.alias("status"),
+                F.coalesce(F.col("_new_pid"), F.col("purchase_id")).alias("purchase_id"),
+                F.coalesce(F.col("products_changed"), F.lit(0)).cast("long").alias("products_changed"),
+            )
+        )
+        unknown = landed.where(F.col("op").isNull()).select(
             "request_seq",
             "op",
-            fold_status.alias("status"),
-            F.coalesce(F.col("_new_pid"), F.col("purchase_id")).alias("purchase_id"),
-            F.coalesce(F.col("products_changed"), F.lit(0)).cast("long").alias("products_changed"),
+            F.lit(UNKNOWN_OPERATION).alias("status"),
+            "purchase_id",
+            F.lit(0).cast("long").alias("products_changed"),
         )
-    )
-    unknown = landed.where(F.col("op").isNull()).select(
-        "request_seq",
-        "op",
-        F.lit(UNKNOWN_OPERATION).alias("status"),
-        "purchase_id",
-        F.lit(0).cast("long").alias("products_changed"),
-    )
-    outcomes = applied.unionByName(rejected_inserts).unionByName(void).unionByName(unknown)
-    return PurchaseRun(
-        outcomes, new_purchases_table, new_products, record_purchases(inserts), bought, numbered_all
-    )
+        outcomes = applied.unionByName(rejected_inserts).unionByName(void).unionByName(unknown)
+        ids = numbered_all.select(F.col("request_seq").alias("created_seq"), F.col("product_id").alias("_new_id"))
+        changes = folded.where(F.col("kind") == "change").join(ids, "created_seq", "left")
+        changes = changes.withColumn("product_id", F.coalesce("product_id", "_new_id")).drop("_new_id")
+        return PurchaseRun(
+            outcomes, new_purchases_table, new_products, record_purchases(inserts), bought, numbered_all, changes
+        )
+
+    blocked = cut_lineage(blocking(owned, old_orders))
+    while True:
+        run = replay(blocked)
+        made = run.created.join(inserts.select("request_seq", "purchase_id"), "request_seq").select("product_id", "purchase_id")
+        orders = old_orders.unionByName(ordered(run)) if ordered else old_orders
+        found = cut_lineage(blocking(owned.unionByName(made), orders))
+        differing = found.unionByName(blocked).groupBy("purchase_id", "day").count().where(F.col("count") == 1)
+        if differing.limit(1).count() == 0:
+            return run
+        blocked = found
 
 
 # ---------------------------------------------------------------- plain SQL

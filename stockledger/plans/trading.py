@@ -1,61 +1,55 @@
 """Jobs that change the shop's tables and leave them for the next job.
 
-Each reads and writes a :class:`~stockledger.sources.ledger.Ledger`. With ``ledger``, a
-folder on shared storage, a job goes on from the tables, ids and stock that the job before
-it left there. Without one it starts from the tables of ``data_dir`` in a fresh folder.
+Each takes a ``ledger``, see :mod:`stockledger.plans.current`.
 """
 
 from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stockledger.functions.money import money
+from stockledger.operators.allocation import allocate_classified, classify_requests
 from stockledger.operators.customers import resolve_customers
 from stockledger.operators.numbering import dense_number
 from stockledger.operators.quality import distinct_requests
 from stockledger.plans import ordering as O
 from stockledger.plans import purchasing as P
 from stockledger.plans import reports as R
-from stockledger.schemas import ACCEPTED
-from stockledger.sources.ledger import Ledger
-from stockledger.sources.tables import (
-    cut_lineage,
-    default_timestamp,
-    new_output_path,
-    update_where,
-    write_table,
+from stockledger.plans.current import (
+    ORDER_TABLES, buy, dimensions, issued, last_order_ids, last_purchase_ids, open_ledger, sell,
 )
+from stockledger.schemas import ACCEPTED, PROMO_SHORTAGE, SHORTAGE
+from stockledger.sources.ledger import Ledger, StaleTables, stored_schema
+from stockledger.sources.tables import cut_lineage, default_timestamp, update_where
 
-ORDER_TABLES = ("sales_orders", "order_details", "shipments")
-
-
-def open_ledger(spark: SparkSession, data_dir: str, ledger: str | None) -> Ledger:
-    return Ledger(spark, data_dir, ledger or new_output_path(spark, "ledger"))
-
-
-def _last_order_ids(t: Ledger) -> dict:
-    """Last ids issued. Ids that rows name although no such order or detail exists count as
-    issued, so that a new order never picks up an old stray detail."""
-    ids = O.current_last_ids(t.sales_orders, t.order_details, t.shipments)
-    ids["order_id"] = max(ids["order_id"], O.highest_id(t.order_details, "order_id"))
-    ids["order_detail_id"] = max(ids["order_detail_id"], O.highest_id(t.shipments, "order_detail_id"))
-    return {name: max(last, t.state.get(name, 0)) for name, last in ids.items()}
+# ---------------------------------------------------------------- selling
 
 
-# ---------------------------------------------------------------- selling
+def uncounted(t: Ledger, counted: dict[str, list[str]]) -> tuple[dict[str, DataFrame], bool]:
+    """The rows added to some tables since the files ``counted``, and whether there are such
+    files: if a table was rewritten, all its rows count as added, and those of the others too."""
+    files = {name: t.files(name) for name in ("sales_orders", "order_details")}
+    known = bool(counted) and all(files[name][: len(done)] == done for name, done in counted.items())
+    rows = {name: t.rows_of(name, own[len(counted[name]) :] if known else own) for name, own in files.items()}
+    return rows, known
 
 
 def sales_report_refresh(spark: SparkSession, data_dir: str, ledger: str | None = None) -> DataFrame:
     """Sell the order log, store the new orders and lowered stock, and give the sales report
-    over old and new orders, published as ``vw_product_order_details``."""
+    over old and new orders, published as ``vw_product_order_details``.
+
+    The ledger keeps the report's totals, so the next refresh reads only the orders added
+    since. New orders never share an id with old details."""
     t = open_ledger(spark, data_dir, ledger)
-    run = O.place_orders(distinct_requests(t.order_requests), t.products, t.customers, _last_order_ids(t))
-    t.commit({"products": run.products}, {name: getattr(run, name) for name in ORDER_TABLES}, run.last_ids)
-    report = R.product_sales_report(t.products, t.sales_orders, t.order_details)
-    return R.publish_view(report, "vw_product_order_details")
+    sell(t)
+    rows, known = uncounted(t, t.state.get("counted", {}))
+    totals = R.sales_totals(t.products, rows["sales_orders"], rows["order_details"])
+    counted = {name: t.files(name) for name in rows}
+    t.commit({"sales_totals": R.added_totals(t.sales_totals, totals) if known else totals}, state={"counted": counted})
+    return R.publish_view(t.sales_totals.drop("total_amount"), "vw_product_order_details")
 
 
 def restock_stockouts(
@@ -66,7 +60,7 @@ def restock_stockouts(
     ``purchased_at`` defaults to the time of the run."""
     t = open_ledger(spark, data_dir, ledger)
     requests = distinct_requests(t.order_requests)
-    run = O.place_orders(requests, t.products, t.customers, _last_order_ids(t))
+    run = O.place_orders(requests, t.products, t.customers, last_order_ids(t))
     products = cut_lineage(run.products)
     wanted = O.stockout_products(run.outcomes, requests, products).where(F.col("rejected_units") > 0)
     source = t.purchases.select(
@@ -78,9 +72,8 @@ def restock_stockouts(
         .join(source, "purchase_id", "left")
         .drop("purchase_id")
     )
-    numbered = dense_number(
-        lacking, "product_id", "purchase_id", start_after=O.highest_id(t.purchases, "purchase_id")
-    )
+    last = last_purchase_ids(t)
+    numbered = dense_number(lacking, "product_id", "purchase_id", start_after=last["purchase_id"])
     stamped = default_timestamp(numbered, "purchased_at", purchased_at or F.localtimestamp())
     bought = cut_lineage(
         stamped.select(
@@ -100,24 +93,97 @@ def restock_stockouts(
             "purchases": bought.withColumnRenamed("units_bought", "units"),
             **{name: getattr(run, name) for name in ORDER_TABLES},
         },
-        run.last_ids,
+        issued({**last, **run.last_ids}, purchase_id=bought),
     )
     return bought
 
 
+def serve_backorders(spark: SparkSession, data_dir: str, ledger: str | None = None) -> DataFrame:
+    """Sell the order log, apply the purchase log, then offer again what was refused for lack of
+    stock, in request order. One row per request offered again, with its status each time."""
+    t = open_ledger(spark, data_dir, ledger)
+    requests = cut_lineage(distinct_requests(t.order_requests))
+    first = sell(t, requests).where(F.col("status").isin(SHORTAGE, PROMO_SHORTAGE))
+    first = first.select("request_seq", F.col("status").alias("first_status"))
+    buy(t)
+    again = cut_lineage(requests.join(first, "request_seq"))
+    second = sell(t, again).select("request_seq", F.col("status").alias("second_status"), "shipped_units", "total_amount")
+    return again.join(second, "request_seq").select(
+        "request_seq", "product_id", "first_status", "second_status", "shipped_units", "total_amount"
+    )
+
+
+def concurrent_trading(spark: SparkSession, data_dir: str, ledger: str | None = None) -> DataFrame:
+    """Buy and sell from the same tables at the same time. The purchases commit first, so the
+    orders are refused and run again. One row per attempt to commit."""
+    buying = open_ledger(spark, data_dir, ledger)
+    root = buying.root
+    selling = Ledger(spark, data_dir, root)
+
+    def sizes(t: Ledger) -> tuple[int, int, int]:
+        return t.purchases.count(), t.sales_orders.count(), t.products.agg(F.coalesce(F.sum("units"), F.lit(0))).first()[0]
+
+    attempts, before = [], sizes(buying)
+    for job, work, t in (("purchases", buy, buying), ("orders", sell, selling), ("orders", sell, None)):
+        committed = True
+        try:
+            work(t or Ledger(spark, data_dir, root))
+        except StaleTables:
+            committed = False
+        after = sizes(Ledger(spark, data_dir, root))
+        attempts.append((len(attempts) + 1, job, committed, after[0] - before[0], after[1] - before[1], after[2]))
+        before = after
+    columns = "attempt int, job string, committed boolean, purchases_added long, orders_added long, units_after long"
+    return spark.createDataFrame(attempts, columns)
+
+
+# ---------------------------------------------------------------- closing past years
+
+
+def archive_orders(spark: SparkSession, data_dir: str, ledger: str | None = None, cutoff: dt.date | None = None) -> DataFrame:
+    """Move orders placed before ``cutoff``, with their details and shipments, to the archive
+    tables. ``cutoff`` defaults to the first day of the year of the latest order. One row per
+    month with a moved order."""
+    t = open_ledger(spark, data_dir, ledger)
+    if cutoff is None:
+        cutoff = t.sales_orders.agg(F.date_trunc("year", F.max("ordered_at"))).first()[0]
+    month = F.trunc("ordered_at", "month").alias("order_month")
+    past = cut_lineage(t.sales_orders.where(F.col("ordered_at") < F.lit(cutoff)).select("order_id", month))
+    details = t.order_details.join(past, "order_id")
+    named = cut_lineage(details.select("order_detail_id", "order_month"))
+    moved = {
+        "sales_orders": (past.select("order_id"), "order_id"),
+        "order_details": (past.select("order_id"), "order_id"),
+        "shipments": (named.select("order_detail_id"), "order_detail_id"),
+    }
+    summary = cut_lineage(
+        past.groupBy("order_month").agg(F.count("*").alias("orders"))
+        .join(details.groupBy("order_month").agg(F.count("*").alias("details"), F.sum("total_amount").alias("_total")), "order_month", "left")
+        .join(t.shipments.join(named, "order_detail_id").groupBy("order_month").agg(F.count("*").alias("shipments")), "order_month", "left")
+        .select("order_month", "orders", *(F.coalesce(c, F.lit(0)).alias(c) for c in ("details", "shipments")),
+                money(F.coalesce("_total", F.lit(0))).alias("total_amount"))
+    )
+    t.commit(
+        {name: t[name].join(keys, key, "left_anti") for name, (keys, key) in moved.items()},
+        {f"archived_{name}": t[name].join(keys, key, "left_semi") for name, (keys, key) in moved.items()},
+        last_order_ids(t),
+    )
+    return summary
+
+
 # ---------------------------------------------------------------- customers
 
 
 def merge_customers(spark: SparkSession, data_dir: str, ledger: str | None = None) -> DataFrame:
     """Keep the oldest record of each person registered more than once, move the orders of the
-    others to it and delete them. Deleted ids are written with the id each was merged into."""
+    others to it and delete them. Deleted ids stay in ``merged_customers``, with the id each was
+    merged into."""
     t = open_ledger(spark, data_dir, ledger)
     members = cut_lineage(resolve_customers(t.customers).where(F.col("cluster_size") > 1))
-    merged = write_table(
+    merged = cut_lineage(
         members.where(F.col("customer_id") != F.col("cluster_id")).select(
             "customer_id", F.col("cluster_id").alias("merged_into")
-        ),
-        new_output_path(spark, "merged_customers"),
+        )
     )
     orders = t.sales_orders
     counts = orders.groupBy("customer_id").agg(F.count(F.lit(1)).alias("_orders"))
@@ -137,72 +203,167 @@ def merge_customers(spark: SparkSession, data_dir: str, ledger: str | None = Non
         F.col("merged_into").isNotNull(),
         {"customer_id": F.col("merged_into")},
     )
-    t.commit({"customers": t.customers.join(merged, "customer_id", "left_anti"), "sales_orders": moved})
+    t.commit(
+        {"customers": t.customers.join(merged, "customer_id", "left_anti"), "sales_orders": moved},
+        {"merged_customers": merged},
+    )
     return summary
 
 
 # ---------------------------------------------------------------- day by day
 
 
-def _trade(t: Ledger, day: dt.date | None, purchases: DataFrame, orders: DataFrame, dims: dict) -> None:
-    """One day: its purchases, then its orders, and the closing line, as one version."""
-    issued = {
-        name: max(t.state.get(name, 0), O.highest_id(t[table], name))
-        for name, table in (("purchase_id", "purchases"), ("product_id", "products"))
-    }
-    bought = P.apply_purchase_log(purchases, t.purchases, t.products, t.sales_orders, dims, last_ids=issued)
-    stocked = cut_lineage(bought.products)
-    new = cut_lineage(bought.new_purchases)
-    sold = O.place_orders(orders, stocked, t.customers, _last_order_ids(t))
-    products = cut_lineage(sold.products)
-    accepted = F.col("status") == ACCEPTED
-
-    def total(column):
-        return F.coalesce(F.sum(column), F.lit(0))
-
-    closing = (
-        new.agg(F.count(F.lit(1)).alias("purchases"), total("units").alias("units_bought"))
-        .join(
-            sold.outcomes.agg(
-                F.count_if(accepted).alias("orders"),
-                F.count_if(~accepted).alias("refused"),
-                total(F.when(accepted, F.col("shipped_units"))).alias("units_shipped"),
-                money(total(F.when(accepted, F.col("total_amount")))).alias("revenue"),
-            )
-        )
-        .join(products.agg(total("units").alias("closing_units")))
-        .withColumn("trade_date", F.lit(day).cast("date"))
-    )
-    last = {
-        "purchase_id": max(issued["purchase_id"], O.highest_id(new, "purchase_id")),
-        "product_id": max(issued["product_id"], O.highest_id(bought.created, "product_id")),
-    }
-    t.commit(
-        {"purchases": bought.purchases, "products": products},
-        {"closings": closing, **{name: getattr(sold, name) for name in ORDER_TABLES}},
-        {**sold.last_ids, **last, "last_day": str(day)},
+#: Bits of a turn that hold the request number, so numbers must lie within 2 ** 45 of zero.
+_NUMBER_BITS = 46
+_SUPPLY = "supply"
+
+
+def _turns(log: DataFrame, calendar: DataFrame) -> DataFrame:
+    """The requests of some days with the ``day``'s number. ``request_seq`` becomes the turn of
+    the request, which counts day by day; a day's first turn is left free."""
+    turn = F.shiftleft("day", _NUMBER_BITS) + F.lit(1 << (_NUMBER_BITS - 1)) + F.col("request_seq")
+    dated = log.join(F.broadcast(calendar), log.trade_date.eqNullSafe(calendar.date)).drop("date", "trade_date")
+    return dated.withColumn("request_seq", turn)
+
+
+def _day() -> Column:
+    return F.shiftright("request_seq", _NUMBER_BITS).alias("day")
+
+
+def _daily(steps: DataFrame, key: str, days: int) -> DataFrame:
+    """``steps`` (one row for each key and day with a change) repeated on every day until the
+    next one."""
+    later = F.lead("day").over(Window.partitionBy(key).orderBy("day"))
+    held = steps.withColumn("_until", F.coalesce(later, F.lit(days)) - 1)
+    return held.withColumn("day", F.explode(F.sequence("day", "_until"))).drop("_until")
+
+
+def _shelf_steps(products: DataFrame, changes: DataFrame) -> DataFrame:
+    """For each product and day with a purchase that changed it: the units ``added``, those
+    bought so far (``units``, null once unknown), its price, and whether it is ``gone``."""
+    same = ["product_id", "product_name", "purchase_id", "units", "retail_unit_price"]
+    first = products.select(*same, F.lit(0).cast("long").alias("day"), F.lit(-1).cast("long").alias("turn"), F.lit(False).alias("gone"))
+    later = changes.select(*same, "day", F.col("request_seq").alias("turn"), (F.col("status") == P.DELETED).alias("gone"))
+    last = F.max(F.struct("turn", "product_name", "purchase_id", "retail_unit_price", "gone"))
+    added = F.when(F.count("*") == F.count("units"), F.sum(F.col("units").cast("long")))
+    steps = first.unionByName(later).groupBy("product_id", "day").agg(added.alias("added"), last.alias("last"))
+    so_far = Window.partitionBy("product_id").orderBy("day")
+    units = F.when(F.count("*").over(so_far) == F.count("added").over(so_far), F.sum("added").over(so_far))
+    return steps.select("product_id", "day", "added", units.alias("units"), "last.*").drop("turn")
+
+
+def _sell(t: Ledger, requests: DataFrame, run: P.PurchaseRun, days: int) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Allocate the stock that each day's purchases leave to its requests. Returns the outcomes,
+    the accepted requests with their totals, and every day's products before sales."""
+    steps = cut_lineage(_shelf_steps(t.products, run.changes))
+    shelf = cut_lineage(_daily(steps, "product_id", days).where(~F.col("gone")))
+    stocked = shelf.select("product_id", "day", (F.col("units") * 0).alias("units"))
+    asked = classify_requests(requests, stocked, t.customers, keys=("product_id", "day"))
+    supply = steps.where(~F.col("gone") & F.col("units").isNotNull()).select(
+        F.shiftleft("day", _NUMBER_BITS).alias("request_seq"), "product_id", "day",
+        F.lit(True).alias("_tracked"), F.lit(_SUPPLY).alias("_forced"), F.lit(False).alias("_offer"),
+        (-F.col("added")).alias("_ship"), F.lit(0).cast("long").alias("_opening"))
+    classified = cut_lineage(asked.unionByName(supply, allowMissingColumns=True))
+    outcomes = cut_lineage(allocate_classified(classified).where(F.col("status") != _SUPPLY))
+    asked = classified.select("request_seq", "day", "product_id", "customer_id", "quantity", "requested_at")
+    accepted = outcomes.where(F.col("status") == ACCEPTED).join(asked, "request_seq")
+    return outcomes, cut_lineage(O.order_price(accepted, shelf, ("product_id", "day"))), shelf
+
+
+def _daily_purchases(t: Ledger, log: DataFrame, run: P.PurchaseRun, days: int) -> DataFrame:
+    """The purchases table after each day: new rows, and old ones as updated until then."""
+    values = ["category_id", "brand_id", "item_id", "units", "unit_price"]
+    made = ["supplier_id", "purchased_at"]
+    start = F.lit(-1).cast("long").alias("request_seq"), F.lit(0).cast("long").alias("day")
+    old = t.purchases.select("purchase_id", *made, *values, *start)
+    new = run.new_purchases.select("purchase_id", *made, *values, "request_seq", _day())
+    updates = run.outcomes.where(F.col("status") == P.UPDATED).select("request_seq")
+    updated = log.join(updates, "request_seq").select("purchase_id", *values, "request_seq", "day")
+    rows = old.unionByName(new).unionByName(updated, allowMissingColumns=True)
+    first = Window.partitionBy("purchase_id").orderBy("request_seq")
+    rows = rows.select("purchase_id", "day", "request_seq", *values, *(F.first(c).over(first).alias(c) for c in made))
+    steps = rows.groupBy("purchase_id", "day").agg(F.max_by(F.struct(*made, *values), "request_seq").alias("row"))
+    return _daily(steps, "purchase_id", days).select("day", "purchase_id", "row.*")
+
+
+def _total(column) -> Column:
+    return F.coalesce(F.sum(column), F.lit(0))
+
+
+def _trade(t: Ledger, days: list[dt.date | None], purchases: DataFrame, orders: DataFrame) -> None:
+    """Some days at once, each day's purchases before its orders. Their tables are written
+    together and then entered one version a day."""
+    calendar = t.spark.createDataFrame(list(enumerate(days)), "day long, date date")
+    bought, asked = (cut_lineage(_turns(log, calendar)) for log in (purchases, orders))
+    last, sold = last_purchase_ids(t), []
+
+    def ordered(run: P.PurchaseRun) -> DataFrame:
+        sold[:] = _sell(t, asked, run, len(days))
+        return sold[1].groupBy("product_id").agg(F.min("day").alias("since"))
+
+    run = P.apply_purchase_log(bought, t.purchases, t.products, t.sales_orders, dimensions(t), last_ids=last, ordered=ordered)
+    outcomes, accepted, shelf = sold
+    last_ids = last_order_ids(t)
+    made = O.record_orders(outcomes, accepted, t.products, last_ids)
+
+    shipped = accepted.groupBy("product_id", "day").agg(F.sum("shipped_units").alias("_shipped"))
+    so_far = Window.partitionBy("product_id").orderBy("day")
+    left = F.col("units") - F.coalesce(F.sum("_shipped").over(so_far), F.lit(0))
+    stock = shelf.join(shipped, ["product_id", "day"], "left").withColumn("units", left)
+
+    folder = t.new_folder()
+    tables = {"products": stock, "purchases": _daily_purchases(t, bought, run, len(days))}
+    tables |= {name: getattr(made, name) for name in ORDER_TABLES}
+    for name, df in tables.items():
+        typed = df.select("day", *[F.col(f.name).cast(f.dataType) for f in stored_schema(name).fields])
+        typed.write.partitionBy("day").parquet(f"{folder}/{name}")
+    closing = t.spark.read.schema(stored_schema("products").add("day", "long")).parquet(f"{folder}/products")
+
+    accepts = F.col("status") == ACCEPTED
+    # One row for each day in each of these.
+    lines = (
+        calendar.join(closing.groupBy("day").agg(_total("units").alias("closing_units")), "day", "left")
+        .join(run.new_purchases.groupBy(_day()).agg(F.count("*").alias("purchases"), _total("units").alias("units_bought")), "day", "left")
+        .join(run.created.groupBy(_day()).agg(F.count("*").alias("_created")), "day", "left")
+        .join(outcomes.groupBy(_day()).agg(F.count_if(accepts).alias("orders"), F.count_if(~accepts).alias("refused")), "day", "left")
+        .join(accepted.groupBy("day").agg(_total("shipped_units").alias("units_shipped"), money(_total("total_amount")).alias("revenue")), "day", "left")
+        .withColumnRenamed("date", "trade_date")
+        .fillna(0)
     )
+    lines = cut_lineage(lines.withColumn("revenue", F.coalesce("revenue", money(F.lit(0)))))
+    typed = lines.select("day", *[F.col(f.name).cast(f.dataType) for f in stored_schema("closings").fields])
+    typed.write.partitionBy("day").parquet(f"{folder}/closings")
+    held = {name: {r.day for r in t.spark.read.parquet(f"{folder}/{name}").select("day").distinct().collect()}
+            for name in ("products", "purchases")}
+    for line in sorted(lines.collect(), key=lambda r: r.day):
+        part = f"day={line.day}"
+        files = {name: [f"{folder}/{name}/{part}"] if line.day in held[name] else [] for name in held}
+        files["closings"] = [*t.files("closings"), f"{folder}/closings/{part}"]
+        if line.orders:
+            files |= {name: [*t.files(name), f"{folder}/{name}/{part}"] for name in ORDER_TABLES}
+        last = {"purchase_id": last["purchase_id"] + line.purchases, "product_id": last["product_id"] + line["_created"]}
+        last_ids = {name: number + line.orders for name, number in last_ids.items()}
+        t.enter(files, {**last_ids, **last, "last_day": str(line.trade_date)})
 
 
-def trading_days(spark: SparkSession, data_dir: str, ledger: str | None = None) -> DataFrame:
+def trading_days(spark: SparkSession, data_dir: str, ledger: str | None = None, at_once: int = 62) -> DataFrame:
     """Run both request logs day by day and give one closing line for each day.
 
-    Each day starts from the tables that the day before left in the ledger and buys before it
-    sells. Requests without a time form a last day. A run that stops goes on after its last
-    finished day when called again with the same ``ledger``.
+    Each day starts from the tables that the day before left, and buys before it sells.
+    Requests without a time form a last day. Every day becomes a version of the ledger, so its
+    tables stay readable. ``at_once`` days are worked out in one pass; a run that stops goes on
+    after its last finished day when called again with the same ``ledger``.
     """
     t = open_ledger(spark, data_dir, ledger)
-    day = F.to_date("requested_at")
-    purchases = cut_lineage(P.land_purchase_requests(t.purchase_requests))
-    orders = cut_lineage(distinct_requests(t.order_requests))
-    dims = {name: t[name] for name in ("suppliers", "categories", "brands", "item_kinds")}
+    day = F.to_date("requested_at").alias("trade_date")
+    purchases = cut_lineage(P.land_purchase_requests(t.purchase_requests).select("*", day))
+    orders = cut_lineage(distinct_requests(t.order_requests).select("*", day))
     # One row for each calendar day.
-    dates = purchases.select(day.alias("d")).union(orders.select(day.alias("d"))).distinct()
-    days = [r.d for r in dates.orderBy(F.col("d").asc_nulls_last()).collect()]
+    dates = purchases.select("trade_date").union(orders.select("trade_date")).distinct()
+    days = [r.trade_date for r in dates.orderBy(F.col("trade_date").asc_nulls_last()).collect()]
     done = t.state.get("last_day")
     if done is not None:
         days = [d for d in days if done != "None" and (d is None or str(d) > done)]
-    for today in days:
-        is_today = day.isNull() if today is None else day == F.lit(today)
-        _trade(t, today, purchases.where(is_today), orders.where(is_today), dims)
+    for k in range(0, len(days), at_once):
+        _trade(t, days[k : k + at_once], purchases, orders)
     return t.closings

@@ -90,6 +90,14 @@ SCHEMAS: dict[str, T.StructType] = {
         ("customer_id", ID),
         ("quantity", QTY),
     ),
+    "merged_customers": _schema(("customer_id", ID), ("merged_into", ID)),
+    "product_snapshot": _schema(
+        ("product_id", ID), ("product_name", T.StringType()), ("units", QTY), ("retail_unit_price", MONEY)
+    ),
+    "sales_totals": _schema(
+        ("ordered_product_id", T.LongType()), ("product_name", T.StringType()), ("amount_of_order", T.LongType()),
+        ("price", MONEY), ("total_amount", MONEY),
+    ),
     "closings": _schema(
         ("trade_date", T.DateType()),
         ("purchases", T.LongType()),
