@@ -754,8 +754,12 @@ def apply_purchase_log(
         )
 
     blocked = cut_lineage(blocking(owned, old_orders))
+    # Stored orders for stored products are all known now; only a product made here adds some.
+    settled_now = ordered is None and deletes.join(inserts, "purchase_id", "left_semi").isEmpty()
     while True:
         run = replay(blocked)
+        if settled_now:
+            return run
         made = run.created.join(inserts.select("request_seq", "purchase_id"), "request_seq").select("product_id", "purchase_id")
         orders = old_orders.unionByName(ordered(run)) if ordered else old_orders
         found = cut_lineage(blocking(owned.unionByName(made), orders))
