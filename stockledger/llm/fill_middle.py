@@ -9,6 +9,7 @@ stay plain. Hashes of a document's id decide the cuts and the form, so every run
 
 from __future__ import annotations
 
+from array import array
 from hashlib import sha256
 
 import pyarrow as pa
@@ -21,6 +22,9 @@ from stockledger.llm.texts import annotate
 
 PREFIX, SUFFIX, MIDDLE = MARKS = "<P>", "<S>", "<M>"
 
+#: Characters that one match covers.
+STRETCH = 1 << 20
+
 
 def draws(doc_id: int | str | None, seed: int) -> list[int]:
     """Four numbers below 2 ** 32 that belong to a document; a null id counts as empty."""
@@ -28,13 +32,32 @@ def draws(doc_id: int | str | None, seed: int) -> list[int]:
     return [int.from_bytes(digest[k : k + 4]) for k in range(0, 16, 4)]
 
 
+def unit_ends(text: str, units: regex.Pattern) -> list[int] | array:
+    """Where each unit ends; none if the units don't cover the text. A match keeps some 100
+    bytes for each repetition, so longer texts are matched stretch by stretch."""
+    ends, at = array("q"), 0
+    while len(text) - at > STRETCH:
+        match = units.match(text, at, at + STRETCH)
+        # The last unit may go on beyond the stretch, so it is matched again with the next one.
+        found = match.ends(1)[:-1] if match else []
+        if not found:
+            return []
+        ends.extend(found)
+        at = found[-1]
+    match = units.fullmatch(text, at)
+    found = match.ends(1) if match else []
+    if not at:
+        return found
+    ends.extend(found)
+    return ends if found else []
+
+
 def rearranged(
     text: str, units: regex.Pattern, drawn: list[int], plain: int, suffix_first: int
 ) -> tuple[str, int, str, int | None, int | None]:
     """The new text, its number of units, its form, and the characters of prefix and middle.
     A text that the units don't cover has none and stays plain."""
-    match = units.fullmatch(text)
-    ends = match.ends(1) if match else []
+    ends = unit_ends(text, units)
     n = len(ends)
     if not n or drawn[2] % 100 >= 100 - plain or any(mark in text for mark in MARKS):
         return text, n, "plain", None, None
@@ -55,7 +78,8 @@ def transform(
     documents stay as they are, and of the others ``suffix_first`` percent begin with the
     suffix. Empty texts and those that already hold a mark stay plain; a null text counts as
     empty. Rows are independent: repeated ones give the same result. New columns replace
-    those of the same name. Memory grows with the longest text, by about 100 bytes a unit.
+    those of the same name. A text of over a million characters is matched in stretches; a
+    unit must be shorter than that.
     """
     units = regex.compile(f"({unit})*", regex.DOTALL)
 

@@ -60,6 +60,15 @@ def test_middles_are_cut_where_the_hashes_say(spark, folder):
     assert min(forms[f] for f in ("plain", "psm", "spm")) > 9
 
 
+def test_long_texts_are_matched_in_stretches(monkeypatch):
+    text = "one  two\nthree 🙂 " * 50
+    patterns = [fill_middle.regex.compile(f"({unit})*", fill_middle.regex.DOTALL) for unit in (".", r"\s*\S+\s*?", r"\w+")]
+    whole = [list(fill_middle.unit_ends(text, p)) for p in patterns]
+    assert whole[0] == list(range(1, len(text) + 1)) and len(whole[1]) == 200 and not whole[2]
+    monkeypatch.setattr(fill_middle, "STRETCH", 37)
+    assert [list(fill_middle.unit_ends(text, p)) for p in patterns] == whole
+
+
 def test_middles_may_be_cut_between_words(spark):
     docs = texts_of(spark, ["one two  three\nfour " * 20] * 40 + ODD)
     rows = fill_middle.transform(docs, unit=r"\s*\S+\s*?", plain=0)
