@@ -10,6 +10,7 @@ whole page.
 from __future__ import annotations
 
 import re
+from collections import Counter
 from dataclasses import dataclass
 from html import unescape
 
@@ -50,18 +51,78 @@ _TOKENS = re.compile(
 )
 
 
+#: What hides the rest of a page that has no ``>`` left.
+_UNENDED = re.compile(r"<!--|<(?:script|style|template|textarea)(?=[\s/])", re.IGNORECASE)
+#: Names farther in than this don't describe a block; real pages are not nested so deep.
+_MOST_NAMES = 64
+
+
 @dataclass
 class Block:
     text: str
-    #: Names of the tags around the block, each with the words of its attributes.
+    #: The different tags around the block, outermost first, each with the words of its attributes.
     around: tuple[str, ...]
+    #: The innermost tag.
+    inside: str
     linked: int
 
 
+class _Open:
+    """The tags open at a place of the page. Tags are counted, for the page and within each
+    holder, so that the stack is searched only where something will be closed; the work
+    then grows with the number of tags, however they are nested."""
+
+    def __init__(self) -> None:
+        self.stack: list[tuple[str, tuple[str, ...]]] = []
+        self.count: Counter[str] = Counter()
+        self.within: list[Counter[str]] = [Counter()]
+
+    @property
+    def around(self) -> tuple[str, ...]:
+        return self.stack[-1][1] if self.stack else ()
+
+    @property
+    def inside(self) -> str:
+        return self.stack[-1][0] if self.stack else "none"
+
+    def push(self, tag: str, name: str) -> None:
+        around = self.around
+        if name not in around and len(around) < _MOST_NAMES:
+            around = (*around, name)
+        self.stack.append((tag, around))
+        self.count[tag] += 1
+        if tag in HOLDERS:
+            self.within.append(Counter())
+        else:
+            self.within[-1][tag] += 1
+
+    def _pop(self) -> str:
+        tag = self.stack.pop()[0]
+        self.count[tag] -= 1
+        if tag in HOLDERS:
+            self.within.pop()
+        else:
+            self.within[-1][tag] -= 1
+        return tag
+
+    def close(self, tag: str) -> None:
+        """Close the innermost ``tag`` and all it holds; nothing if none is open."""
+        if self.count[tag]:
+            while self._pop() != tag:
+                pass
+
+    def make_room(self, tag: str) -> None:
+        """Close what an opening ``tag`` ends."""
+        closes, within = CLOSED_BY.get(tag, ()), self.within[-1]
+        while any(within[t] for t in closes):
+            self._pop()
+
+
 def blocks(page: str | None) -> list[Block]:
     """The leaf blocks of a page with text in them, in page order."""
+    page = page or ""
     out: list[Block] = []
-    stack: list[tuple[str, str]] = []
+    tags = _Open()
     parts: list[str] = []
     linked = in_link = 0
 
@@ -70,11 +131,15 @@ def blocks(page: str | None) -> list[Block]:
         if parts:
             text = " ".join(unescape("".join(parts)).split())
             if text:
-                out.append(Block(text, tuple(name for _, name in stack), linked))
+                out.append(Block(text, tags.around, tags.inside, linked))
             parts.clear()
         linked = 0
 
-    for token in _TOKENS.finditer(page or ""):
+    last, at = page.rfind(">"), 0
+    for token in _TOKENS.finditer(page):
+        if token.start() > last:  # no tag can end from here on
+            break
+        at = token.end()
         text, tag = token["text"], token["tag"]
         if text is not None:
             parts.append(text)
@@ -89,29 +154,25 @@ def blocks(page: str | None) -> list[Block]:
             end()
             in_link = 0
             if token["close"]:
-                at = next((k for k in range(len(stack) - 1, -1, -1) if stack[k][0] == tag), None)
-                if at is not None:
-                    del stack[at:]
+                tags.close(tag)
                 continue
-            closes = CLOSED_BY.get(tag, ())
-            for k in range(len(stack) - 1, -1, -1):
-                if stack[k][0] in closes:
-                    del stack[k:]
-                elif stack[k][0] in HOLDERS:
-                    break
+            tags.make_room(tag)
             if tag not in VOID:
                 rest = token["rest"]
                 words = [w.lower() for names in _NAMED.findall(rest) for w in _NAME_WORDS.findall(names)] if "=" in rest else []
                 hidden = ["hidden"] if _HIDDEN.search(rest) else []
-                stack.append((tag, " ".join([tag, *words, *hidden])))
+                tags.push(tag, " ".join([tag, *words, *hidden]))
+    text = _UNENDED.split(page[at:], maxsplit=1)[0]
+    parts.append(text)
+    linked += len(text) * in_link
     end()
     return out
 
 
-def around_features(around: tuple[str, ...]) -> set[str]:
+def around_features(around: tuple[str, ...], inside: str) -> set[str]:
     """Each tag and attribute word around a block, and the innermost tag once more."""
     found = {("tag " if k == 0 else "word ") + w for name in around for k, w in enumerate(name.split())}
-    return found | {"in " + around[-1].split()[0] if around else "in none"}
+    return found | {"in " + inside}
 
 
 def text_features(block: Block) -> tuple[str, ...]:
@@ -162,7 +223,7 @@ def train(pages: list[str], steps: int = 150, rate: float = 0.3, penalty: float
     for page in parsed:
         for block in page:
             block.text = block.text.removeprefix(MAIN).strip() or "."
-    features = [[sorted(around_features(x.around)) + list(text_features(x)) for x in page] for page in parsed]
+    features = [[sorted(around_features(x.around, x.inside)) + list(text_features(x)) for x in page] for page in parsed]
     names = {name: k for k, name in enumerate(sorted({f for page in features for x in page for f in x}))}
     sizes = np.array([len(page) for page in parsed])
     shape = len(parsed), max(2, sizes.max())
@@ -199,11 +260,12 @@ class Extractor:
 
     def _score(self, block: Block) -> float:
         weights = self.field.weights
-        base = self.kept.get(block.around)
+        place = block.around, block.inside
+        base = self.kept.get(place)
         if base is None:
             if len(self.kept) >= self.most_kept:
                 self.kept.clear()
-            base = self.kept[block.around] = sum(weights.get(f, 0.0) for f in around_features(block.around))
+            base = self.kept[place] = sum(weights.get(f, 0.0) for f in around_features(*place))
         return base + sum(weights.get(f, 0.0) for f in text_features(block))
 
     def labels(self, page: list[Block]) -> list[bool]:
