@@ -24,7 +24,10 @@ ASIDES = [
     "<div class='cookie-notice'>", "<div id='cookie-consent'>", "<div class='alert'>", "<div class='popup modal'>", "<div class='share social'>",
     "<div class='newsletter'>", "<div class='subscribe'>", "<div class='recommended'>", "<div class='tags'>", "<div role='complementary'>",
 ]
-COMMENTS = ["<div class='comments'>", "<section id='comments'>", "<div class='comment'>", "<ol class='comment-list'>", "<div class='replies'>", "<div class='discussion'>"]
+COMMENTS = [
+    "<div class='comments'>", "<section id='comments'>", "<div class='comment'>", "<ol class='comment-list'>", "<div class='replies'>", "<div class='discussion'>",
+    "<div id='disqus_thread'>", "<div class='comments-area'>", "<div id='respond'>", "<div class='thread'>", "<ul class='reviews'>",
+]
 FORMS = ["<form>", "<form class='search'>", "<div class='login'><form>"]
 HIDDEN = ["<title>", "<noscript>", "<div hidden>"]
 PARTS = ["p", "p", "p", "p", "h2", "h3", "li", "blockquote", "pre", "td", "div", "figcaption"]
@@ -47,6 +50,26 @@ def _links(rng: Random) -> str:
     return "<ul>" + "".join(f"<li><a href='#'>{_words(rng, rng.randint(1, 3))}</a></li>" for _ in range(rng.randint(2, 8))) + "</ul>"
 
 
+def _list(rng: Random) -> str:
+    """A list of an article; some of its items are links or begin with one."""
+    items = []
+    for _ in range(rng.randint(2, 6)):
+        link = f"<a href='#'>{MAIN}{_words(rng, rng.randint(1, 5))}</a>"
+        plain = _sentences(rng, 15)
+        items.append(rng.choice([link, f"{link} {plain}", MAIN + plain, MAIN + plain]))
+    return _inside(rng.choice(["<ul>", "<ol>"]), "".join(f"<li>{item}</li>" for item in items))
+
+
+def _fields(rng: Random) -> str:
+    """What a form holds."""
+    options = "".join(f"<option>{_words(rng, rng.randint(1, 3))}</option>" for _ in range(rng.randint(2, 6)))
+    return rng.choice([
+        f"<label>{_words(rng, 2)}</label><p>{_sentences(rng, 12)}</p><button>{_words(rng, 1)}</button>",
+        f"<label>{_words(rng, 2)}</label><select>{options}</select><button>{_words(rng, 1)}</button>",
+        f"<fieldset><legend>{_words(rng, 2)}</legend><select>{options}</select></fieldset>",
+    ])
+
+
 def _around(rng: Random) -> str:
     """One thing that is not part of an article."""
     kind = rng.randrange(5)
@@ -55,7 +78,7 @@ def _around(rng: Random) -> str:
     if kind == 1:
         return _inside(rng.choice(FRAMES), rng.choice(["&copy; ", ""]) + rng.choice([_links(rng), _sentences(rng, 20), f"<p>{_sentences(rng, 30)}</p>"]))
     if kind == 2:
-        return _inside(rng.choice(FORMS), f"<label>{_words(rng, 2)}</label><p>{_sentences(rng, 12)}</p><button>{_words(rng, 1)}</button>")
+        return _inside(rng.choice(FORMS), _fields(rng))
     if kind == 3:
         return _inside(rng.choice(COMMENTS), "".join(f"<div><b>{_words(rng, 1)}</b><p>{_sentences(rng, 60)}</p></div>" for _ in range(rng.randint(1, 4))))
     return _inside(rng.choice(ASIDES), rng.choice([_links(rng), _sentences(rng, 40), f"<h3>{_words(rng, 3)}</h3><p>{_sentences(rng, 60)}</p>"]))
@@ -66,9 +89,10 @@ def labelled_pages(n: int = 500, seed: int = 7) -> list[str]:
     pages = []
     for _ in range(n):
         blocks = [f"<h1>{MAIN}{_words(rng, rng.randint(2, 9))}</h1>"] * rng.randint(0, 1)
-        for _ in range(rng.randint(1, 10)):
+        short = rng.random() < 0.15
+        for _ in range(1 if short else rng.randint(1, 10)):
             part = rng.choice(PARTS)
-            blocks.append(f"<{part}>{MAIN}{_sentences(rng)}</{part}>")
+            blocks.append(f"<{part}>{MAIN}{_sentences(rng, 8 if short else 90)}</{part}>" if rng.random() < 0.9 else _list(rng))
             if rng.random() < 0.08:
                 blocks.append(_around(rng))
         body = "".join(_around(rng) for _ in range(rng.randint(1, 4))) + _inside(rng.choice(CONTAINERS), "".join(blocks))

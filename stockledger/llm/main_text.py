@@ -215,7 +215,7 @@ def _sums(score: np.ndarray, sizes: np.ndarray, start: float, follows: np.ndarra
     return main, np.exp(pairs - total[..., None, None])
 
 
-def train(pages: list[str], steps: int = 150, rate: float = 0.3, penalty: float = 0.02) -> Field:
+def train(pages: list[str], steps: int = 150, rate: float = 0.3, penalty: float = 0.002) -> Field:
     """Fit a field to pages whose main blocks begin with ``MAIN``, by gradient ascent on the
     likelihood of their labels."""
     parsed = [b for b in map(blocks, pages) if b]
