@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from stockledger.llm.texts import annotate, sampled, utf8
+from stockledger.llm.texts import annotate, sampled, sent, utf8
 
 UNKNOWN = "und"
 STRETCH = 128
@@ -165,7 +165,7 @@ def identify(docs: DataFrame, models: dict[str, Automaton], keep: list[str] | No
     no language was learnt. Equal counts go to the first language in code point order.
     """
     langs = sorted(models)
-    shared = docs.sparkSession.sparkContext.broadcast(models)
+    shared = sent(docs.sparkSession, models)
 
     def work(texts: pa.Array) -> list:
         text, ends = letters(texts)
@@ -173,8 +173,8 @@ def identify(docs: DataFrame, models: dict[str, Automaton], keep: list[str] | No
         known &= np.diff(ends) > 0
         if not langs:
             return [[UNKNOWN] * len(known), np.zeros(len(known))]
-        counts = np.stack([phrase_counts(text, ends, shared.value[x]) for x in langs])
-        costs = np.array([[np.log(len(shared.value[x].moves) / shared.value[x].width + 1)] for x in langs])
+        counts = np.stack([phrase_counts(text, ends, shared()[x]) for x in langs])
+        costs = np.array([[np.log(len(shared()[x].moves) / shared()[x].width + 1)] for x in langs])
         best = counts.argmin(0)
         gaps = np.minimum((counts - counts.min(0)) * costs, 700)
         score = np.where(known, 1 / np.exp(-gaps).sum(0), 0.0)

@@ -99,16 +99,22 @@ def take(docs: DataFrame, plan: DataFrame, seed: int = 1) -> DataFrame:
 
 def mixed(docs: DataFrame, plan: DataFrame, seed: int = 1) -> DataFrame:
     """The mix itself: each document of ``docs`` as often as ``plan`` takes it, with the
-    columns of ``docs``. A repetition that is cut keeps its first words and the white
-    space before them."""
-    taken = take(docs.withColumn("size", words()), plan, seed)
-    pieces = F.split("text", "(?<=[^\\x20\\x09-\\x0D])(?=[\\x20\\x09-\\x0D])", -1)
+    columns of ``docs``, whatever their names. A repetition that is cut keeps its first words
+    and the white space before them. Null and empty texts have no words; they come as often
+    as their source is repeated whole."""
+    # The documents travel as one struct, so none of their columns meets one of the plan's.
+    own = F.struct(*(F.col("`" + c.replace("`", "``") + "`") for c in docs.columns)).alias("_doc")
+    taken = take(docs.select("doc_id", "source", words().alias("size"), own), plan, seed)
+    text = F.col("_doc").getField("text")
+    pieces = F.split(text, "(?<=[^\\x20\\x09-\\x0D])(?=[\\x20\\x09-\\x0D])", -1)
     start = F.array_join(F.slice(pieces, F.lit(1), F.col("part").cast("int")), "")
     copies = F.concat(
         F.array_repeat(F.lit(False), F.col("whole").cast("int")),
         F.when(F.col("part") > 0, F.array(F.col("part") < F.col("size"))).otherwise(F.array().cast("array<boolean>")),
     )
-    rows = taken.withColumn("_cut", F.explode(copies)).withColumn("text", F.when(F.col("_cut"), start).otherwise(F.col("text")))
+    rows = taken.withColumn("_cut", F.explode(copies)).withColumn("_text", F.when(F.col("_cut"), start).otherwise(text))
+    n_chars = F.when(F.col("_cut"), F.length("_text").cast("long"))
+    new = {"text": F.col("_text")}
     if "n_chars" in docs.columns:
-        rows = rows.withColumn("n_chars", F.when(F.col("_cut"), F.length("text").cast("long")).otherwise(F.col("n_chars")))
-    return rows.select(*docs.columns)
+        new["n_chars"] = n_chars.otherwise(F.col("_doc").getField("n_chars"))
+    return rows.select(*(new.get(c, F.col("_doc").getField(c)).alias(c) for c in docs.columns))

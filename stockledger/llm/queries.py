@@ -39,10 +39,16 @@ def sharded_documents(spark: SparkSession, folder: str) -> DataFrame:
     text = F.coalesce(F.encode("text", "UTF-8"), F.lit(b""))
     sized = table(spark, folder, "documents").select(
         "doc_id", (F.octet_length(text) + 8).cast("long").alias("size"), F.crc32(text).alias("text_crc32"))
-    rows = cut_lineage(sharding.slotted(sized, ["doc_id", "text_crc32"]))
-    slots = sharding.assign(sharding.measure(rows), SHARDS)
+    keys = ["doc_id", "text_crc32"]
+    rows = cut_lineage(sharding.slotted(sized, keys))
+    measured = sharding.measure(rows)
+    copied = sharding.heavy_copies(rows, keys, measured, SHARDS)
+    if copied:
+        rows = cut_lineage(sharding.slotted(rows, keys, copied=copied))
+        measured = sharding.measure(rows)
+    slots = sharding.assign(measured, SHARDS)
     sharding.store(spark, slots, 1, new_output_path(spark, "slot_map"))
-    return sharding.place(rows, slots, ["doc_id", "text_crc32", "size"]).select(
+    return sharding.place(rows, slots, [*keys, "size"]).select(
         "doc_id", "size", "text_crc32", F.lit("bytes").alias("law"), "shard", "slot",
         F.lit(None).cast("int").alias("grown_shard"), "virtual_slot")
 

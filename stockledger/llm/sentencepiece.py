@@ -6,7 +6,9 @@ piece covers become byte pieces, so decoding gives the text back exactly.
 
 A piece never spans the start of a run of spaces, so each run with the word after it is
 cut on its own, and once for all its copies in a slice. The pieces stand in a
-double-array trie; all positions of the distinct words walk it side by side.
+double-array trie; all positions of the distinct words walk it side by side. So do the
+words when their best cuts are found; the ends of very long words, which few share, are
+worked out piece by piece.
 """
 
 from __future__ import annotations
@@ -21,11 +23,13 @@ from pyspark.sql import DataFrame
 from pyspark.sql import types as T
 from sentencepiece import SentencePieceProcessor
 
-from stockledger.llm.texts import annotate, utf8
+from stockledger.llm.texts import annotate, sent, utf8
 
 MARKER = "▁"
 #: What a character without a piece scores below the rarest piece.
 _UNKNOWN_PENALTY = 10.0
+#: Bytes of a word after which its best cut is worked out piece by piece.
+_LONG = 256
 #: Bytes of text that are cut at once; the arrays for it take a few hundred times as much.
 _SLICE = 1 << 20
 
@@ -141,6 +145,18 @@ def _edges(data: np.ndarray, stops: np.ndarray, vocabulary: Vocabulary) -> tuple
     return start, end, piece, np.where(piece >= 0, vocabulary.scores[piece], real.min() - _UNKNOWN_PENALTY)
 
 
+def _rest(start: list, end: list, score: list, first: list, best: np.ndarray) -> tuple[list, list]:
+    """Which of these pieces, in order of their ends within a word, are the last of the best
+    cut up to their end, and those ends; ``best`` has the sums before them."""
+    sums, chosen = {}, {}
+    for k, (s, e, value, alone) in enumerate(zip(start, end, score, first, strict=True)):
+        if not alone:
+            value += sums[s] if s in sums else float(best[s])
+        if e not in sums or value > sums[e]:
+            sums[e], chosen[e] = value, k
+    return list(chosen), list(chosen.values())
+
+
 def segment(data: np.ndarray, bounds: np.ndarray, vocabulary: Vocabulary) -> tuple[np.ndarray, np.ndarray]:
     """The piece ids of all words, one after another, and the offsets between words.
     ``bounds`` are the offsets of the words in ``data``."""
@@ -151,7 +167,8 @@ def segment(data: np.ndarray, bounds: np.ndarray, vocabulary: Vocabulary) -> tup
     order = np.argsort(level * (len(data) + 1) + end, kind="stable")
     start, end, piece, score, level = (x[order] for x in (start, end, piece, score, level))
     best, back, chosen = np.zeros(len(data) + 1), np.zeros(len(data) + 1, np.int64), np.zeros(len(data) + 1, np.int32)
-    steps = np.append(np.flatnonzero(np.diff(level, prepend=-1)), len(level))
+    long = int(np.searchsorted(level, _LONG, side="right"))
+    steps = np.append(np.flatnonzero(np.diff(level[:long], prepend=-1)), long)
     for a, b in zip(steps[:-1], steps[1:], strict=True):
         s, e = start[a:b], end[a:b]
         # A word's first byte has nothing before it; elsewhere the best way so far counts.
@@ -162,8 +179,17 @@ def segment(data: np.ndarray, bounds: np.ndarray, vocabulary: Vocabulary) -> tup
         first = equal[np.flatnonzero(np.diff(e[equal], prepend=-1))]
         best[e[groups]] = most
         back[e[first]], chosen[e[first]] = s[first], piece[a:b][first]
+    if long < len(level):
+        first = start[long:] == begins[start[long:]]
+        ends, edges = _rest(*(x.tolist() for x in (start[long:], end[long:], score[long:], first)), best)
+        back[ends], chosen[ends] = start[long:][edges], piece[long:][edges]
     ids = np.full(len(data) + 1, -2, np.int32)
-    at = bounds[1:][lengths > 0]
+    filled = lengths > 0
+    for stop, begin in zip(*(x[lengths > _LONG].tolist() for x in (bounds[1:], bounds[:-1])), strict=True):
+        while stop > begin:
+            ids[stop] = chosen[stop]
+            stop = int(back[stop])
+    at = bounds[1:][filled & (lengths <= _LONG)]
     while len(at):
         ids[at] = chosen[at]
         at = back[at]
@@ -214,10 +240,10 @@ def _flat(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 def encode(docs: DataFrame, vocabulary: Vocabulary, keep: list[str] | None = None) -> DataFrame:
     """``docs`` with ``ids``, the piece ids of each whole text; none for null or empty."""
-    shared = docs.sparkSession.sparkContext.broadcast(vocabulary)
+    shared = sent(docs.sparkSession, vocabulary)
 
     def work(texts: pa.Array) -> list:
-        ids, ends = encoded(texts, shared.value)
+        ids, ends = encoded(texts, shared())
         return [pa.ListArray.from_arrays(pa.array(ends, pa.int32()), pa.array(ids, pa.int32()))]
 
     return annotate(docs, "text", {"ids": T.ArrayType(T.IntegerType())}, work, keep, limit=_SLICE)

@@ -3,7 +3,8 @@
 Every record hashes into one of a few thousand slots, for good. Only a small map says
 which shard holds which slot. The map is built from the bytes each slot holds, is stored
 by version, and is edited, not rebuilt, when shards are added or drift apart: only the
-slots that change shard move.
+slots that change shard move. A record repeated so often that its copies would overfill a
+slot is the exception: its copies are spread over all slots.
 
 The map has one row for each slot, a fixed number, whatever the table's size.
 """
@@ -11,6 +12,7 @@ The map has one row for each slot, a fixed number, whatever the table's size.
 from __future__ import annotations
 
 import heapq
+from collections.abc import Sequence
 from dataclasses import dataclass, replace
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -29,9 +31,29 @@ class Slot:
     shard: int = -1
 
 
-def slotted(records: DataFrame, keys: list[str], slots: int = SLOTS) -> DataFrame:
-    """``records`` with ``virtual_slot``, from a hash of ``keys``."""
-    return records.withColumn("virtual_slot", F.pmod(F.xxhash64(*keys), F.lit(slots)).cast("int"))
+def slotted(records: DataFrame, keys: list[str], slots: int = SLOTS, copied: Sequence[int] = ()) -> DataFrame:
+    """``records`` with ``virtual_slot``, from a hash of ``keys``. Records whose hash is in
+    ``copied`` also go by their place in the table, so that their copies part; store the
+    result before it is read twice."""
+    key = F.xxhash64(*keys)
+    slot = F.pmod(key, F.lit(slots))
+    if copied:
+        apart = F.pmod(F.xxhash64(key, F.monotonically_increasing_id()), F.lit(slots))
+        slot = F.when(key.isin(*copied), apart).otherwise(slot)
+    return records.withColumn("virtual_slot", slot.cast("int"))
+
+
+def heavy_copies(records: DataFrame, keys: list[str], slots: list[Slot], shards: int, most: float = 0.02) -> list[int]:
+    """The hashes of repeated records (with virtual_slot and ``size``) whose copies together
+    take over ``most`` of a shard's share of all bytes. There are at most ``shards / most``.
+    Only slots that are as full are searched."""
+    limit = most * sum(s.bytes for s in slots) / shards
+    full = [s.slot for s in slots if s.rows > 1 and s.bytes > limit]
+    if not full:
+        return []
+    sums = records.where(F.col("virtual_slot").isin(*full)).groupBy(F.xxhash64(*keys).alias("key")).agg(
+        F.sum("size").alias("bytes"), F.count("*").alias("rows"))
+    return [r.key for r in sums.where((F.col("rows") > 1) & (F.col("bytes") > limit)).collect()]
 
 
 def measure(records: DataFrame, slots: int = SLOTS) -> list[Slot]:

@@ -8,11 +8,14 @@ One document is never cut.
 
 from __future__ import annotations
 
+import pickle
 from collections.abc import Callable, Iterator
+from typing import Any
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark import cloudpickle
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -53,6 +56,19 @@ def slices(batch: pa.RecordBatch, column: str, limit: int = SLICE_BYTES) -> Iter
         start = stop
 
 
+def sent(spark: SparkSession, value: Any) -> Callable[[], Any]:
+    """``value`` broadcast to all tasks: call the result there to get it. Classes go with
+    it, so workers need not have the package."""
+    packed, kept = spark.sparkContext.broadcast(cloudpickle.dumps(value)), []
+
+    def get() -> Any:
+        if not kept:
+            kept.append(pickle.loads(packed.value))
+        return kept[0]
+
+    return get
+
+
 def annotate(
     df: DataFrame,
     column: str,
