@@ -3,20 +3,24 @@ earlier accepted requests left, with no partial fills and the free-unit offer.
 
 The rule is sequential per product: a rejected request takes nothing, so a later,
 smaller one can still succeed (stock 10, requests 6, 6, 3, 2, 1 give yes, no,
-yes, no, yes). A running sum alone is therefore wrong. The plan has two parts:
-
-1. **Prefix part, fully parallel.** Assuming every competing request is
-   accepted, the stock before request i is ``opening - sum(ship of earlier
-   ones)``. That assumption holds up to each product's first request that does
-   not fit, so everything before it is decided by a prefix sum. The prefix sum is
-   computed per (product, chunk of request_seq): a window inside each chunk plus
-   per-chunk totals, so a hot product is spread over many tasks instead of
-   forming one giant window partition.
-2. **Sequential part.** From each product's first misfit on, requests are
-   hash-partitioned by product, sorted by request_seq within the partition and
-   streamed through ``mapInPandas``, which carries one integer of stock per
-   product. Memory per task is bounded by the Arrow batch size, whatever the
-   size of one product's tail.
+yes, no, yes). A running sum alone is therefore wrong, yet no task has to walk
+through all requests of a product:
+
+1. **Prefix sums.** Assume that every competing request is accepted. A running sum
+   then gives the stock before each, and is right up to the first request that
+   does not fit, which settles all up to that one. The sum is computed per (product,
+   chunk of request_seq): a window inside each chunk plus per-chunk totals.
+2. **Effects of chunks.** What is left of a product's stock by then is mostly little,
+   so for each further chunk a table can say which stock it leaves for each stock it
+   may find. Looking the chunks up in turn gives the stock before every chunk. Only
+   products with very many requests have more than one.
+3. **Replay.** All chunks are then walked through at once, each from its own stock,
+   streaming through ``mapInPandas`` in request order.
+
+A chunk that finds more stock than its table covers goes back to step 1 with all
+later ones of its product. From then on only requests for at most half the stock are
+assumed to be accepted, and larger ones to be refused. Without new stock, such a pass
+ends with half the stock at most, so large orders that don't fit cause few passes.
 
 Rows that can never take stock (unknown customer, null quantity) ride along in
 the same per-product order so that their ``stock_after`` is exact; requests for
@@ -29,6 +33,7 @@ from __future__ import annotations
 
 from typing import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -45,7 +50,8 @@ from stockledger.schemas import (
 )
 from stockledger.sources.tables import cut_lineage
 
-DEFAULT_CHUNK = 1 << 20  # request_seq values per prefix-sum chunk
+DEFAULT_CHUNK = 1 << 20  # request_seq values per chunk
+LOW_STOCK = 1023  # the most stock that the table of a chunk's effects covers
 
 OUTCOME_SCHEMA = T.StructType(
     [
@@ -106,16 +112,20 @@ def classify_requests(
     )
 
 
-def _prefix(tracked: DataFrame, chunk: int) -> DataFrame:
-    """Stock before each request if every earlier competing request was accepted."""
-    c = tracked.withColumn("_chunk", F.floor(F.col("request_seq") / F.lit(chunk)).cast("long"))
+def _assumed(rest: DataFrame, chunk: int, halving: bool) -> DataFrame:
+    """Stock before each request (``_s``) if all competing ones are accepted or, when
+    ``halving``, those for at most half of ``_start``. ``_wrong`` marks requests whose own
+    outcome differs from that."""
+    c = rest.withColumn("_chunk", F.floor(F.col("request_seq") / F.lit(chunk)).cast("long"))
+    small = (F.col("_start") >= 0) & (F.col("_ship") * 2 <= F.col("_start")) if halving else F.lit(True)
+    c = c.withColumn("_taken", F.when(F.col("_forced").isNotNull() | small, F.col("_ship")).otherwise(0))
     in_chunk = (
         Window.partitionBy("product_id", "_chunk")
         .orderBy("request_seq")
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    c = c.withColumn("_local", F.sum("_ship").over(in_chunk))
-    totals = c.groupBy("product_id", "_chunk").agg(F.sum("_ship").alias("_tot"))
+    c = c.withColumn("_local", F.sum("_taken").over(in_chunk))
+    totals = c.groupBy("product_id", "_chunk").agg(F.sum("_taken").alias("_tot"))
     earlier = (
         Window.partitionBy("product_id")
         .orderBy("_chunk")
@@ -124,24 +134,78 @@ def _prefix(tracked: DataFrame, chunk: int) -> DataFrame:
     offsets = totals.select(
         "product_id", "_chunk", F.coalesce(F.sum("_tot").over(earlier), F.lit(0)).alias("_off")
     )
-    taken_before = F.col("_off") + F.col("_local") - F.col("_ship")
+    taken_before = F.col("_off") + F.col("_local") - F.col("_taken")
     return (
         c.join(offsets, ["product_id", "_chunk"])
-        .withColumn("_s", F.col("_opening") - taken_before)
-        .withColumn("_misfit", F.col("_forced").isNull() & (F.col("_ship") > F.col("_s")))
-        .drop("_local", "_off")
+        .withColumn("_s", F.col("_start") - taken_before)
+        .withColumn("_wrong", F.col("_forced").isNull() & (small != (F.col("_ship") <= F.col("_s"))))
+        .drop("_local", "_off", "_taken", "_start")
     )
 
 
+def _settled(rows: DataFrame) -> DataFrame:
+    """Outcomes of requests before which the stock ``_s`` is known."""
+    fits = F.col("_ship") <= F.col("_s")
+    shipped = F.when(F.col("_forced").isNull() & fits, F.col("_ship")).otherwise(0)
+    short = F.when(F.col("_offer") & (F.col("_q") <= F.col("_s")), PROMO_SHORTAGE).otherwise(SHORTAGE)
+    return rows.select(
+        "request_seq",
+        F.coalesce(F.col("_forced"), F.when(fits, ACCEPTED).otherwise(short)).alias("status"),
+        shipped.cast("int").alias("shipped_units"),
+        (F.col("_s") - F.when(F.col("_forced").isNull(), shipped).otherwise(F.col("_ship"))).cast("int").alias("stock_after"),
+    )
+
+
+def _effects(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+    """For each chunk, from rows in request order, the stock it leaves for every stock that it
+    may find: ``_start`` alone where that is known, else 0 to ``LOW_STOCK``."""
+    current, lowest, left, place = None, 0, np.zeros(0, np.int64), np.zeros(0, np.int64)
+
+    def done() -> pd.DataFrame:
+        return pd.DataFrame({"product_id": [current[0]], "_chunk": [current[1]], "_lowest": [lowest], "_left": [left[place]]})
+
+    for pdf in batches:
+        keys = zip(pdf["product_id"].tolist(), pdf["_chunk"].tolist(), strict=True)
+        starts, known = pdf["_start"].tolist(), pdf["_first"].tolist()
+        ships, forced = pdf["_ship"].tolist(), pdf["_forced"].notna().tolist()
+        for i, key in enumerate(keys):
+            if key != current:
+                if current is not None:
+                    yield done()
+                current, lowest = key, starts[i] if known[i] else 0
+                left = np.arange(lowest, lowest + (1 if known[i] else LOW_STOCK + 1), dtype=np.int64)
+                place = np.arange(len(left))
+            left = left - ships[i] if forced[i] else np.where(left >= ships[i], left - ships[i], left)
+            if i % 16 == 0 and len(left) > 1:  # different stocks soon come to the same
+                left, same = np.unique(left, return_inverse=True)
+                place = same[place]
+    if current is not None:
+        yield done()
+
+
+def _chain(chunks: pd.DataFrame) -> pd.DataFrame:
+    """The stock that each chunk of one product finds. From the first chunk whose table does
+    not cover it, ``_known`` is false and ``_stock`` is what that chunk finds."""
+    chunks = chunks.sort_values("_chunk")
+    stock, known, found = int(chunks["_start"].iloc[0]), True, []
+    for i, (lowest, left) in enumerate(zip(chunks["_lowest"], chunks["_left"], strict=True)):
+        last = i == len(chunks) - 1
+        known = known and (last or 0 <= stock - int(lowest) < len(left))
+        found.append((stock, known))
+        if known and not last:
+            stock = int(left[stock - int(lowest)])
+    return chunks[["product_id", "_chunk"]].assign(_stock=[s for s, _ in found], _known=[k for _, k in found])
+
+
 def _sequential_pass(
     batches: Iterator[pd.DataFrame],
 ) -> Iterator[pd.DataFrame]:
-    """Walk rows sorted by (product_id, request_seq), carrying each product's stock."""
+    """Walk rows sorted by product, chunk and request_seq, carrying each chunk's stock."""
     current = None
     stock = 0
     for pdf in batches:
         n = len(pdf)
-        pids = pdf["product_id"].tolist()
+        keys = list(zip(pdf["product_id"].tolist(), pdf["_chunk"].tolist(), strict=True))
         seqs = pdf["request_seq"].tolist()
         forced = pdf["_forced"].tolist()
         ships = pdf["_ship"].tolist()
@@ -152,8 +216,8 @@ def _sequential_pass(
         shipped = [0] * n
         after = [0] * n
         for i in range(n):
-            if pids[i] != current:
-                current = pids[i]
+            if keys[i] != current:
+                current = keys[i]
                 stock = int(starts[i])
             f = forced[i]
             if f is not None and f == f:
@@ -188,43 +252,68 @@ def allocate_classified(classified: DataFrame, chunk: int = DEFAULT_CHUNK) -> Da
         F.lit(0).cast("int").alias("shipped_units"),
         F.lit(None).cast("int").alias("stock_after"),
     )
-    prefixed = cut_lineage(_prefix(classified.where(F.col("_tracked")), chunk))
-    first = (
-        prefixed.where(F.col("_misfit"))
+    outcomes = untracked
+    rest = classified.where(F.col("_tracked")).select(
+        "product_id", "request_seq", "_forced", "_ship", "_offer",
+        F.coalesce(F.col("quantity"), F.lit(0)).cast("long").alias("_q"), F.col("_opening").alias("_start"),
+    )
+    halving = False
+    while True:
+        settled, tail = _first_part(cut_lineage(_assumed(rest, chunk, halving)), chunk)
+        found = cut_lineage(_found_stock(tail))
+        placed = tail.drop("_start").join(found, ["product_id", "_chunk"]).withColumnRenamed("_stock", "_start")
+        replayed = _in_order(placed.where("_known")).mapInPandas(_sequential_pass, OUTCOME_SCHEMA)
+        outcomes = outcomes.unionByName(settled).unionByName(replayed)
+        if found.where(~F.col("_known")).isEmpty():
+            return outcomes
+        rest, halving = placed.where(~F.col("_known")).drop("_known", "_chunk"), True
+
+
+def _first_part(assumed: DataFrame, chunk: int) -> tuple[DataFrame, DataFrame]:
+    """Outcomes up to each product's first wrong assumption, and the requests after it with
+    the stock left by then, in chunks of about ``chunk`` requests of one product."""
+    after = F.col("_s") - F.when(F.col("_ship") <= F.col("_s"), F.col("_ship")).otherwise(0)
+    stop = (
+        assumed.where("_wrong")
         .groupBy("product_id")
-        .agg(F.min(F.struct(F.col("request_seq").alias("seq"), F.col("_s").alias("s"))).alias("_ff"))
+        .agg(F.min(F.struct(F.col("request_seq").alias("seq"), after.alias("stock"))).alias("_stop"))
     )
-    # Attach each product's first misfit through the small (product, chunk) table and
+    # Attach each product's stop through the small (product, chunk) table and
     # join on both keys, so a product holding much of the log stays spread over
     # its chunks instead of landing in one join partition.
-    chunk_first = prefixed.select("product_id", "_chunk").distinct().join(first, "product_id", "left")
-    joined = prefixed.join(chunk_first, ["product_id", "_chunk"], "left")
-    before_misfit = F.col("_ff").isNull() | (F.col("request_seq") < F.col("_ff.seq"))
-    resolved = joined.where(before_misfit)
-    competing = resolved["_forced"].isNull()
-    prefix_part = resolved.select(
-        "request_seq",
-        F.coalesce(F.col("_forced"), F.lit(ACCEPTED)).alias("status"),
-        F.when(competing, F.col("_ship")).otherwise(F.lit(0)).cast("int").alias("shipped_units"),
-        (F.col("_s") - F.when(competing, F.col("_ship")).otherwise(F.lit(0)))
-        .cast("int")
-        .alias("stock_after"),
+    earlier = Window.partitionBy("product_id").orderBy("_chunk").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = assumed.groupBy("product_id", "_chunk").agg(F.count("*").alias("_n"))
+    merged = F.floor(F.coalesce(F.sum("_n").over(earlier), F.lit(0)) / chunk).alias("_merged")
+    stops = sizes.select("product_id", "_chunk", merged).join(stop, "product_id", "left")
+    joined = assumed.join(stops, ["product_id", "_chunk"], "left")
+    settled = F.col("_stop").isNull() | (F.col("request_seq") <= F.col("_stop.seq"))
+    tail = joined.where(~settled).select(
+        "product_id", "request_seq", "_forced", "_ship", "_offer", "_q",
+        F.col("_merged").alias("_chunk"), F.col("_stop.stock").alias("_start"),
     )
-    tail = joined.where(~before_misfit).select(
-        "product_id",
-        "request_seq",
-        "_forced",
-        "_ship",
-        F.coalesce(F.col("quantity"), F.lit(0)).cast("long").alias("_q"),
-        "_offer",
-        F.col("_ff.s").alias("_start"),
+    return _settled(joined.where(settled)), tail
+
+
+def _in_order(rows: DataFrame) -> DataFrame:
+    return rows.repartition("product_id", "_chunk").sortWithinPartitions("product_id", "_chunk", "request_seq")
+
+
+def _found_stock(tail: DataFrame) -> DataFrame:
+    """The stock that each chunk of ``tail`` finds (see :func:`_chain`)."""
+    chunks = tail.groupBy("product_id", "_chunk").agg(F.first("_start").alias("_start"))
+    turn = Window.partitionBy("product_id").orderBy("_chunk")
+    chunks = chunks.select(
+        "*", F.lag("_chunk").over(turn).isNull().alias("_first"), F.lead("_chunk").over(turn).isNull().alias("_last")
     )
-    sequential = (
-        tail.repartition("product_id")
-        .sortWithinPartitions("product_id", "request_seq")
-        .mapInPandas(_sequential_pass, OUTCOME_SCHEMA)
+    rows = tail.drop("_start").join(chunks.where(~F.col("_last")), ["product_id", "_chunk"])
+    effects = _in_order(rows).mapInPandas(_effects, "product_id long, _chunk long, _lowest long, _left array<long>")
+    only = F.col("_first") & F.col("_last")
+    several = chunks.where(~only).join(effects, ["product_id", "_chunk"], "left").groupBy("product_id")
+    return (
+        chunks.where(only)
+        .select("product_id", "_chunk", F.col("_start").alias("_stock"), F.lit(True).alias("_known"))
+        .unionByName(several.applyInPandas(_chain, "product_id long, _chunk long, _stock long, _known boolean"))
     )
-    return untracked.unionByName(prefix_part).unionByName(sequential)
 
 
 def allocate_stock(
@@ -240,29 +329,3 @@ def allocate_stock(
     """
     classified = cut_lineage(classify_requests(requests, products, customers, policy))
     return allocate_classified(classified, chunk)
-
-
-def allocation_oracle(requests_rows, units: dict, customers: set, policy: Policy = DEFAULT_POLICY):
-    """The rule as a plain loop over (request_seq, product_id, customer_id, quantity)
-    rows, for tests: returns {request_seq: (status, shipped, stock_after)}."""
-    stock = dict(units)
-    out = {}
-    for seq, pid, cid, q in sorted(requests_rows, key=lambda r: r[0]):
-        if cid is not None and cid not in customers:
-            status, ship = UNKNOWN_CUSTOMER, 0
-        elif pid not in stock or stock[pid] is None or q is None:
-            status, ship = SHORTAGE, 0
-        else:
-            s = stock[pid]
-            offer = pid == policy.offer_product_id and q >= policy.offer_min_quantity
-            need = q + int(q / policy.free_per) if offer else q
-            if q > s:
-                status, ship = SHORTAGE, 0
-            elif need <= s:
-                status, ship = ACCEPTED, need
-            else:
-                status, ship = PROMO_SHORTAGE, 0
-            stock[pid] = s - ship
-        after = stock.get(pid) if pid in stock else None
-        out[seq] = (status, ship, after)
-    return out

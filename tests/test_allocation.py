@@ -2,14 +2,17 @@
 
 from __future__ import annotations
 
+from random import Random
+
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
 
-from stockledger.operators.allocation import allocate_stock, allocation_oracle
+from stockledger.operators.allocation import allocate_stock
 from stockledger.operators.numbering import dense_number, global_rank
 from stockledger.operators.quality import distinct_requests
 from stockledger.sources.tables import Tables
+from tests.allocation_loop import allocation_oracle
 
 
 def _run(spark, requests, products, customers, chunk=1 << 20):
@@ -116,3 +119,14 @@ def test_results_do_not_depend_on_partitioning(spark, data_root):
         spark.conf.set("spark.sql.shuffle.partitions", previous)
     assert results[0] == results[1]
     assert sorted(results[0][0].values()) == list(range(1, len(results[0][0]) + 1))
+
+
+def test_large_stock_with_large_orders_and_returns(spark):
+    """Made-up logs over many chunks, where orders of all sizes miss the stock and returns
+    raise it above what a chunk's table covers."""
+    rng = Random(3)
+    sizes = [-3000, -40, -1, 0, 1, 2, 3, 5, 90, 700, 2_000, 9_000, 60_000]
+    reqs = [(rng.choice([1, 1, 1, 2, 3, 4]), 1, rng.choice(sizes)) for _ in range(3000)]
+    stock = {1: 50_000, 2: 20_000, 3: 10, 4: -30}
+    got = _run(spark, *_frames(spark, reqs, stock), chunk=400)
+    assert got == allocation_oracle([(i + 1, *r) for i, r in enumerate(reqs)], stock, {1})

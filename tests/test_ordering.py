@@ -7,12 +7,12 @@ from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
 
-from stockledger.operators.allocation import allocation_oracle
 from stockledger.operators.quality import distinct_requests
 from stockledger.plans import jobs as J
 from stockledger.plans import ordering as O
 from stockledger.schemas import SCHEMAS
 from stockledger.sources.tables import Tables, new_output_path
+from tests.allocation_loop import allocation_oracle
 from tests.oracle import assert_same
 
 FOUR = Decimal("0.0001")

@@ -7,10 +7,10 @@ from decimal import ROUND_HALF_UP, Decimal
 
 import pytest
 
-from stockledger.operators.allocation import allocation_oracle
 from stockledger.plans import jobs as J
 from stockledger.plans import purchasing as P
 from stockledger.sources.tables import Tables
+from tests.allocation_loop import allocation_oracle
 from tests.oracle import assert_same, norm_rows
 
 CASES = {
