@@ -15,17 +15,17 @@ from pyspark.sql import functions as F
 QUANTILES = (0.01, 0.05, 0.25, 0.5, 0.75, 0.95, 0.99)
 
 
-def distinct_customers_per_product(requests: DataFrame, rsd: float = 0.015) -> DataFrame:
-    """Estimated distinct non-null customers per non-null product (HyperLogLog++).
+def distinct_customers_per_product(requests: DataFrame, precision: int = 13) -> DataFrame:
+    """Estimated distinct non-null customers per non-null product, by HyperLogLog sketches.
 
-    ``rsd`` 0.015 gives 8192 registers per product: a standard error near 1.2%, so
-    practically every estimate is within 5% of the exact count. A product whose
-    requests all lack a customer shows 0.
+    A sketch of ``precision`` 13 grows to 8192 registers at most: a standard error near 1.2%,
+    so practically every estimate is within 5% of the exact count. Products with few
+    customers have small sketches. A product whose requests all lack a customer shows 0.
     """
     return (
         requests.where(F.col("product_id").isNotNull())
         .groupBy("product_id")
-        .agg(F.approx_count_distinct("customer_id", rsd).cast("long").alias("customers"))
+        .agg(F.hll_sketch_estimate(F.hll_sketch_agg("customer_id", precision)).alias("customers"))
     )
 
 
@@ -65,16 +65,19 @@ def top_products(requests: DataFrame, share: float = 0.01) -> DataFrame:
 def daily_demand_forecast(
     sales_orders: DataFrame,
     products: DataFrame,
-    weeks: int = 8,
+    weeks: int = 52,
     horizon_days: int = 28,
 ) -> DataFrame:
-    """Forecast units per product and day for ``horizon_days`` after the history.
+    """Forecast units per product and day for ``horizon_days`` after the last order date.
 
-    The history ends on the last order date. For each product, with or without orders in the
-    trailing ``weeks`` weeks, the forecast for a future day is the mean units
-    ordered on that weekday over those weeks (days without orders count as
-    zero). Demand counts positive quantities of known products with an order
-    time. One row per (product, forecast day), ``forecast_units`` a double.
+    A product's forecast is its mean daily units over the trailing ``weeks`` weeks (or the
+    whole weeks since the first order, if fewer), times the day's share of the week. That
+    share is how the orders of the whole shop spread over the weekdays: most products sell
+    too seldom to show a pattern of their own.
+
+    Demand counts positive quantities of known products with an order time. One row per
+    (product, forecast day), products without orders included; ``forecast_units`` is a double.
+    Without any order there is no row.
     """
     orders = (
         sales_orders.where(
@@ -83,44 +86,49 @@ def daily_demand_forecast(
         .join(products.select("product_id").distinct(), "product_id", "left_semi")
         .select("product_id", F.to_date("ordered_at").alias("day"), "quantity")
     )
-    last_day = orders.select(F.max("day")).scalar()
-    first_day = F.date_sub(last_day, weeks * 7 - 1)
-    window = orders.where(F.col("day") >= first_day)
-    by_weekday = window.groupBy("product_id", F.dayofweek("day").alias("weekday")).agg(
-        F.sum("quantity").cast("long").alias("units")
-    )
+    span = orders.agg(F.min("day").alias("first"), F.max("day").alias("last")).first()
+    last_day = F.lit(span["last"]).cast("date")
+    past = max(1, min(weeks, ((span["last"] - span["first"]).days + 1) // 7)) if span["last"] else 1
+    window = orders.where(F.col("day") > F.date_sub(last_day, past * 7))
+    sold = window.groupBy("product_id").agg(F.sum("quantity").cast("double").alias("units"))
+    total = window.select(F.count("*")).scalar()
+    week = window.groupBy(F.dayofweek("day").alias("weekday")).agg((F.count("*") / total).alias("share"))
     known = products.select("product_id").where(F.col("product_id").isNotNull()).distinct()
-    profile = known.select("product_id", F.explode(F.sequence(F.lit(1), F.lit(7))).alias("weekday")).join(
-        by_weekday, ["product_id", "weekday"], "left"
-    )
-    spark = sales_orders.sparkSession
-    calendar = spark.range(1, horizon_days + 1).select(
-        F.date_add(last_day, F.col("id").cast("int")).alias("forecast_date")
-    ).withColumn("weekday", F.dayofweek("forecast_date"))
-    return profile.join(F.broadcast(calendar), "weekday").select(
-        "product_id",
-        "forecast_date",
-        (F.coalesce(F.col("units"), F.lit(0)).cast("double") / F.lit(float(weeks))).alias("forecast_units"),
+    days = F.explode(F.sequence(F.lit(1), F.lit(horizon_days))).alias("ahead")
+    return (
+        known.join(sold, "product_id", "left")
+        .select("product_id", "units", days)
+        .withColumn("forecast_date", F.date_add(last_day, F.col("ahead")))
+        .where(F.col("forecast_date").isNotNull())
+        .withColumn("weekday", F.dayofweek("forecast_date"))
+        .join(F.broadcast(week), "weekday", "left")
+        .select(
+            "product_id",
+            "forecast_date",
+            F.coalesce(F.col("units") / past * F.col("share"), F.lit(0.0)).alias("forecast_units"),
+        )
     )
 
 
-def forecast_sql(horizon_days: int = 28, weeks: int = 8) -> str:
+def forecast_sql(horizon_days: int = 28, weeks: int = 52) -> str:
     """The forecast in plain SQL over tables named after themselves."""
     return f"""
 WITH o AS (
   SELECT product_id, CAST(ordered_at AS DATE) AS day, quantity FROM sales_orders
   WHERE ordered_at IS NOT NULL AND quantity > 0 AND product_id IS NOT NULL
     AND product_id IN (SELECT product_id FROM products)),
-last AS (SELECT MAX(day) AS d FROM o),
-w AS (SELECT o.* FROM o, last WHERE o.day >= last.d - {weeks * 7 - 1}),
-bw AS (SELECT product_id, dayofweek(day) AS wd, SUM(quantity) AS units FROM w GROUP BY 1, 2),
-cal AS (SELECT CAST(last.d + CAST(i AS INTEGER) AS DATE) AS forecast_date,
+last AS (SELECT MAX(day) AS d, GREATEST(1, LEAST({weeks}, (MAX(day) - MIN(day) + 1) // 7)) AS weeks FROM o),
+w AS (SELECT o.* FROM o, last WHERE o.day > last.d - CAST(last.weeks * 7 AS INTEGER)),
+sold AS (SELECT product_id, SUM(quantity) AS units FROM w GROUP BY 1),
+share AS (SELECT dayofweek(day) AS wd, COUNT(*) / (SELECT COUNT(*) FROM w) AS share FROM w GROUP BY 1),
+cal AS (SELECT CAST(last.d + CAST(i AS INTEGER) AS DATE) AS forecast_date, last.weeks,
                dayofweek(last.d + CAST(i AS INTEGER)) AS wd
-        FROM last, range(1, {horizon_days + 1}) t(i))
-SELECT a.product_id, cal.forecast_date, COALESCE(bw.units, 0) / {float(weeks)} AS forecast_units
+        FROM last, range(1, {horizon_days + 1}) t(i) WHERE last.d IS NOT NULL)
+SELECT a.product_id, cal.forecast_date, COALESCE(sold.units / cal.weeks * share.share, 0) AS forecast_units
 FROM (SELECT DISTINCT product_id FROM products WHERE product_id IS NOT NULL) a
 JOIN cal ON TRUE
-LEFT JOIN bw ON bw.product_id = a.product_id AND bw.wd = cal.wd
+LEFT JOIN sold ON sold.product_id = a.product_id
+LEFT JOIN share ON share.wd = cal.wd
 """
 
 
@@ -140,7 +148,7 @@ def reorder_plan(
     sales_orders: DataFrame,
     products: DataFrame,
     lead_days: int = 7,
-    weeks: int = 8,
+    weeks: int = 52,
 ) -> DataFrame:
     """Units to buy per product so stock covers the forecast demand of the next
     ``lead_days`` days (the forecast of :func:`daily_demand_forecast`).
@@ -152,7 +160,7 @@ def reorder_plan(
     left out: their shortfall is unknown.
     """
     forecast = daily_demand_forecast(sales_orders, products, weeks=weeks, horizon_days=lead_days)
-    demand = forecast.groupBy("product_id").agg(F.sum("forecast_units").alias("demand"))
+    demand = forecast.groupBy("product_id").agg(F.round(F.sum("forecast_units"), 6).alias("demand"))
     stock = (
         products.where(F.col("product_id").isNotNull())
         .groupBy("product_id")
@@ -169,7 +177,7 @@ def reorder_plan(
 
 REORDER_PLAN_SQL = f"""
 WITH f AS ({forecast_sql(horizon_days=7)}),
-d AS (SELECT product_id, SUM(forecast_units) AS demand FROM f GROUP BY product_id),
+d AS (SELECT product_id, ROUND(SUM(forecast_units), 6) AS demand FROM f GROUP BY product_id),
 s AS (SELECT product_id, CAST(SUM(units) AS BIGINT) AS units FROM products
       WHERE product_id IS NOT NULL GROUP BY product_id HAVING SUM(units) IS NOT NULL)
 SELECT * FROM (

@@ -2,10 +2,12 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import math
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from stockledger.operators import customers as C
 from stockledger.plans import demand as D
@@ -166,3 +168,39 @@ def test_entity_resolution_long_chain(spark):
     want = clusters_by_union_find(customers.collect())
     assert got == want
     assert len({v for v in got.values()}) < n
+
+
+def _error(orders, forecast):
+    """Root mean square error of a forecast (product_id, forecast_date, forecast_units)."""
+    sold = orders.where(F.col("quantity") > 0).groupBy("product_id", F.to_date("ordered_at").alias("forecast_date")).agg(
+        F.sum("quantity").alias("sold"))
+    off = F.col("forecast_units") - F.coalesce("sold", F.lit(0))
+    return forecast.join(sold, ["product_id", "forecast_date"], "left").agg(F.sqrt(F.avg(off * off))).first()[0]
+
+
+def test_forecast_beats_recent_mean_on_held_out_weeks(spark, data_root):
+    """Each product's plain daily mean over the eight weeks before four held-out ones."""
+    t = Tables(spark, f"{data_root}/sf0.01")
+    day = F.to_date("ordered_at")
+    cut = t.sales_orders.agg(F.date_sub(F.max(day), 28)).first()[0]
+    past = t.sales_orders.where(day <= F.lit(cut))
+    got = D.daily_demand_forecast(past, t.products)
+    recent = past.where((day > F.date_sub(F.lit(cut), 56)) & (F.col("quantity") > 0)).groupBy("product_id").agg(
+        (F.sum("quantity") / 56).alias("mean"))
+    plain = got.join(recent, "product_id", "left").select(
+        "product_id", "forecast_date", F.coalesce("mean", F.lit(0.0)).alias("forecast_units"))
+    assert _error(t.sales_orders, got) < _error(t.sales_orders, plain)
+
+
+def test_forecast_follows_the_week(spark):
+    """Made-up orders: a shop that sells three times as much on Saturdays."""
+    start = dt.date(2024, 1, 1)
+    rows = [(n, 1, 1, 2, dt.datetime.combine(start + dt.timedelta(n), dt.time(9)))
+            for n in range(70) for _ in range(3 if n % 7 == 5 else 1)]
+    orders = spark.createDataFrame(rows, "order_id long, product_id long, customer_id long, quantity int, ordered_at timestamp_ntz")
+    products = spark.createDataFrame([(1,), (2,), (None,)], "product_id long")
+    got = {(r.product_id, r.forecast_date): r.forecast_units for r in D.daily_demand_forecast(orders, products, horizon_days=7).collect()}
+    ahead = [start + dt.timedelta(70 + n) for n in range(7)]
+    assert [round(got[1, d], 9) for d in ahead] == [2, 2, 2, 2, 2, 6, 2]
+    assert [got[2, d] for d in ahead] == [0] * 7 and len(got) == 14
+    assert D.daily_demand_forecast(orders.limit(0), products).count() == 0
