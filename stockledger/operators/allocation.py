@@ -3,8 +3,11 @@ earlier accepted requests left, with no partial fills and the free-unit offer.
 
 The rule is sequential per product: a rejected request takes nothing, so a later,
 smaller one can still succeed (stock 10, requests 6, 6, 3, 2, 1 give yes, no,
-yes, no, yes). A running sum alone is therefore wrong, yet no task has to walk
-through all requests of a product:
+yes, no, yes). A running sum alone is therefore wrong. The requests of a product are
+walked through in order, streaming through ``mapInArrow``, and each gets the stock
+before it. Products are dealt over all tasks.
+
+No task has to walk through all requests of a product that has very many of them:
 
 1. **Prefix sums.** Assume that every competing request is accepted. A running sum
    then gives the stock before each, and is right up to the first request that
@@ -12,10 +15,8 @@ through all requests of a product:
    chunk of request_seq): a window inside each chunk plus per-chunk totals.
 2. **Effects of chunks.** What is left of a product's stock by then is mostly little,
    so for each further chunk a table can say which stock it leaves for each stock it
-   may find. Looking the chunks up in turn gives the stock before every chunk. Only
-   products with very many requests have more than one.
-3. **Replay.** All chunks are then walked through at once, each from its own stock,
-   streaming through ``mapInPandas`` in request order.
+   may find. Looking the chunks up in turn gives the stock before every chunk.
+3. **Replay.** All chunks are then walked through at once, each from its own stock.
 
 A chunk that finds more stock than its table covers goes back to step 1 with all
 later ones of its product. From then on only requests for at most half the stock are
@@ -35,6 +36,7 @@ from typing import Iterator
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -50,7 +52,7 @@ from stockledger.schemas import (
 )
 from stockledger.sources.tables import cut_lineage
 
-DEFAULT_CHUNK = 1 << 20  # request_seq values per chunk
+DEFAULT_CHUNK = 1 << 20  # the most requests of a product that one task walks through
 LOW_STOCK = 1023  # the most stock that the table of a chunk's effects covers
 
 OUTCOME_SCHEMA = T.StructType(
@@ -69,9 +71,10 @@ def classify_requests(
     customers: DataFrame,
     policy: Policy = DEFAULT_POLICY,
     keys: tuple[str, ...] = ("product_id",),
+    details: tuple[str, ...] = (),
 ) -> DataFrame:
     """Join each request to its customer check and its product's opening stock, found by
-    ``keys``.
+    ``keys``, and to the columns ``details`` of that product.
 
     Adds: ``_tracked`` (known product with non-null units), ``_forced`` (a status
     fixed before any stock test, or null), ``_ship`` (units the request takes if
@@ -84,11 +87,12 @@ def classify_requests(
         .withColumn("_cust_ok", F.lit(True))
     )
     stock = products.select(
-        *keys, F.col("units").alias("_opening"), F.lit(True).alias("_known_p")
+        *keys, *details, F.col("units").alias("_opening"), F.lit(True).alias("_known_p")
     )
     more = [k for k in keys if k != "product_id"]
     r = requests.select("request_seq", "product_id", "customer_id", "quantity", "requested_at", *more)
-    r = r.join(known, "customer_id", "left").join(stock, list(keys), "left")
+    # Hashing the customers saves sorting the whole log by customer.
+    r = r.join(known.hint("shuffle_hash"), "customer_id", "left").join(stock, list(keys), "left")
     q = F.col("quantity")
     unknown_cust = F.col("customer_id").isNotNull() & F.col("_cust_ok").isNull()
     tracked = F.col("_known_p").isNotNull() & F.col("_opening").isNotNull()
@@ -104,6 +108,7 @@ def classify_requests(
         "quantity",
         "requested_at",
         *more,
+        *details,
         tracked.alias("_tracked"),
         forced.alias("_forced"),
         F.coalesce(offer, F.lit(False)).alias("_offer"),
@@ -143,13 +148,18 @@ def _assumed(rest: DataFrame, chunk: int, halving: bool) -> DataFrame:
     )
 
 
+def _carried(rows: DataFrame) -> list[str]:
+    """The columns of the requests themselves, which outcomes keep."""
+    return [c for c in rows.columns if not c.startswith("_")]
+
+
 def _settled(rows: DataFrame) -> DataFrame:
     """Outcomes of requests before which the stock ``_s`` is known."""
     fits = F.col("_ship") <= F.col("_s")
     shipped = F.when(F.col("_forced").isNull() & fits, F.col("_ship")).otherwise(0)
-    short = F.when(F.col("_offer") & (F.col("_q") <= F.col("_s")), PROMO_SHORTAGE).otherwise(SHORTAGE)
+    short = F.when(F.col("_offer") & (F.col("quantity") <= F.col("_s")), PROMO_SHORTAGE).otherwise(SHORTAGE)
     return rows.select(
-        "request_seq",
+        *_carried(rows),
         F.coalesce(F.col("_forced"), F.when(fits, ACCEPTED).otherwise(short)).alias("status"),
         shipped.cast("int").alias("shipped_units"),
         (F.col("_s") - F.when(F.col("_forced").isNull(), shipped).otherwise(F.col("_ship"))).cast("int").alias("stock_after"),
@@ -175,6 +185,10 @@ def _effects(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
                 current, lowest = key, starts[i] if known[i] else 0
                 left = np.arange(lowest, lowest + (1 if known[i] else LOW_STOCK + 1), dtype=np.int64)
                 place = np.arange(len(left))
+            if len(left) == 1:
+                if forced[i] or left[0] >= ships[i]:
+                    left[0] -= ships[i]
+                continue
             left = left - ships[i] if forced[i] else np.where(left >= ships[i], left - ships[i], left)
             if i % 16 == 0 and len(left) > 1:  # different stocks soon come to the same
                 left, same = np.unique(left, return_inverse=True)
@@ -197,73 +211,66 @@ def _chain(chunks: pd.DataFrame) -> pd.DataFrame:
     return chunks[["product_id", "_chunk"]].assign(_stock=[s for s, _ in found], _known=[k for _, k in found])
 
 
-def _sequential_pass(
-    batches: Iterator[pd.DataFrame],
-) -> Iterator[pd.DataFrame]:
-    """Walk rows sorted by product, chunk and request_seq, carrying each chunk's stock."""
-    current = None
-    stock = 0
-    for pdf in batches:
-        n = len(pdf)
-        keys = list(zip(pdf["product_id"].tolist(), pdf["_chunk"].tolist(), strict=True))
-        seqs = pdf["request_seq"].tolist()
-        forced = pdf["_forced"].tolist()
-        ships = pdf["_ship"].tolist()
-        qs = pdf["_q"].tolist()
-        offers = pdf["_offer"].tolist()
-        starts = pdf["_start"].tolist()
-        status = [None] * n
-        shipped = [0] * n
-        after = [0] * n
-        for i in range(n):
-            if keys[i] != current:
-                current = keys[i]
-                stock = int(starts[i])
-            f = forced[i]
-            if f is not None and f == f:
-                status[i] = f
-                stock -= int(ships[i])
-            else:
-                ship = int(ships[i])
-                if ship <= stock:
-                    stock -= ship
-                    status[i] = ACCEPTED
-                    shipped[i] = ship
-                elif offers[i] and int(qs[i]) <= stock:
-                    status[i] = PROMO_SHORTAGE
-                else:
-                    status[i] = SHORTAGE
-            after[i] = stock
-        yield pd.DataFrame(
-            {
-                "request_seq": pd.Series(seqs, dtype="int64"),
-                "status": status,
-                "shipped_units": pd.Series(shipped, dtype="int32"),
-                "stock_after": pd.Series(after, dtype="int64").astype("int32"),
-            }
-        )
+def _walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add the stock before each request (``_s``) to rows in request order. Each product, or
+    chunk of one, begins with the stock ``_start``."""
+    left: dict = {}
+    for batch in batches:
+        products, starts, ships = (batch[c].to_numpy().tolist() for c in ("product_id", "_start", "_ship"))
+        keys = zip(products, batch["_chunk"].to_numpy().tolist(), strict=True) if "_chunk" in batch.schema.names else products
+        fixed = batch["_forced"].is_valid().to_pylist()
+        before = []
+        for key, start, ship, is_fixed in zip(keys, starts, ships, fixed, strict=True):
+            stock = left.get(key, start)
+            before.append(stock)
+            left[key] = stock - ship if is_fixed or ship <= stock else stock
+        columns = [*batch.columns, pa.array(before, pa.int64())]
+        yield pa.RecordBatch.from_arrays(columns, names=[*batch.schema.names, "_s"])
+
+
+def _dealt(rows: DataFrame, *keys: str) -> DataFrame:
+    """Rows with equal ``keys`` in one partition. The hash matters: after a join on the same keys,
+    Spark would drop a repartition by the bare keys and might then split a key's rows."""
+    return rows.repartition(F.xxhash64(*keys))
+
+
+def _replayed(rows: DataFrame, *keys: str) -> DataFrame:
+    """Outcomes of requests whose ``keys`` (product, or product and chunk) find the stock
+    ``_start``. Sorting by one number is much cheaper than by product and number."""
+    walked = T.StructType([*rows.schema.fields, T.StructField("_s", T.LongType())])
+    return _settled(_dealt(rows, *keys).sortWithinPartitions("request_seq").mapInArrow(_walk, walked))
 
 
 def allocate_classified(classified: DataFrame, chunk: int = DEFAULT_CHUNK) -> DataFrame:
-    """Outcomes for classified requests (see :func:`classify_requests`)."""
+    """Outcomes for classified requests (see :func:`classify_requests`), with the columns of
+    the requests. ``classified`` is read more than once, so it should be materialized."""
     untracked = classified.where(~F.col("_tracked")).select(
-        "request_seq",
+        *_carried(classified),
         F.col("_forced").alias("status"),
         F.lit(0).cast("int").alias("shipped_units"),
         F.lit(None).cast("int").alias("stock_after"),
     )
-    outcomes = untracked
-    rest = classified.where(F.col("_tracked")).select(
-        "product_id", "request_seq", "_forced", "_ship", "_offer",
-        F.coalesce(F.col("quantity"), F.lit(0)).cast("long").alias("_q"), F.col("_opening").alias("_start"),
+    tracked = classified.where(F.col("_tracked")).select(
+        *_carried(classified), "_forced", "_ship", "_offer", F.col("_opening").alias("_start")
     )
-    halving = False
+    sizes = tracked.groupBy("product_id").agg(F.count("*").alias("_n"))
+    large = cut_lineage(sizes.where(F.col("_n") > chunk).select("product_id"))
+    if large.isEmpty():
+        return untracked.unionByName(_replayed(tracked, "product_id"))
+    whole = tracked.join(F.broadcast(large), "product_id", "left_anti")
+    in_chunks = _allocate_chunks(tracked.join(F.broadcast(large), "product_id", "left_semi"), chunk)
+    return untracked.unionByName(_replayed(whole, "product_id")).unionByName(in_chunks)
+
+
+def _allocate_chunks(rest: DataFrame, chunk: int) -> DataFrame:
+    """Outcomes for products with more requests than one task should walk through."""
+    outcomes, halving = None, False
     while True:
         settled, tail = _first_part(cut_lineage(_assumed(rest, chunk, halving)), chunk)
         found = cut_lineage(_found_stock(tail))
         placed = tail.drop("_start").join(found, ["product_id", "_chunk"]).withColumnRenamed("_stock", "_start")
-        replayed = _in_order(placed.where("_known")).mapInPandas(_sequential_pass, OUTCOME_SCHEMA)
-        outcomes = outcomes.unionByName(settled).unionByName(replayed)
+        done = settled.unionByName(_replayed(placed.where("_known").drop("_known"), "product_id", "_chunk"))
+        outcomes = done if outcomes is None else outcomes.unionByName(done)
         if found.where(~F.col("_known")).isEmpty():
             return outcomes
         rest, halving = placed.where(~F.col("_known")).drop("_known", "_chunk"), True
@@ -288,16 +295,12 @@ def _first_part(assumed: DataFrame, chunk: int) -> tuple[DataFrame, DataFrame]:
     joined = assumed.join(stops, ["product_id", "_chunk"], "left")
     settled = F.col("_stop").isNull() | (F.col("request_seq") <= F.col("_stop.seq"))
     tail = joined.where(~settled).select(
-        "product_id", "request_seq", "_forced", "_ship", "_offer", "_q",
+        *_carried(assumed), "_forced", "_ship", "_offer",
         F.col("_merged").alias("_chunk"), F.col("_stop.stock").alias("_start"),
     )
     return _settled(joined.where(settled)), tail
 
 
-def _in_order(rows: DataFrame) -> DataFrame:
-    return rows.repartition("product_id", "_chunk").sortWithinPartitions("product_id", "_chunk", "request_seq")
-
-
 def _found_stock(tail: DataFrame) -> DataFrame:
     """The stock that each chunk of ``tail`` finds (see :func:`_chain`)."""
     chunks = tail.groupBy("product_id", "_chunk").agg(F.first("_start").alias("_start"))
@@ -305,8 +308,9 @@ def _found_stock(tail: DataFrame) -> DataFrame:
     chunks = chunks.select(
         "*", F.lag("_chunk").over(turn).isNull().alias("_first"), F.lead("_chunk").over(turn).isNull().alias("_last")
     )
-    rows = tail.drop("_start").join(chunks.where(~F.col("_last")), ["product_id", "_chunk"])
-    effects = _in_order(rows).mapInPandas(_effects, "product_id long, _chunk long, _lowest long, _left array<long>")
+    rows = tail.select("product_id", "_chunk", "request_seq", "_forced", "_ship").join(chunks.where(~F.col("_last")), ["product_id", "_chunk"])
+    ordered = _dealt(rows, "product_id", "_chunk").sortWithinPartitions("product_id", "_chunk", "request_seq")
+    effects = ordered.mapInPandas(_effects, "product_id long, _chunk long, _lowest long, _left array<long>")
     only = F.col("_first") & F.col("_last")
     several = chunks.where(~only).join(effects, ["product_id", "_chunk"], "left").groupBy("product_id")
     return (
@@ -316,6 +320,18 @@ def _found_stock(tail: DataFrame) -> DataFrame:
     )
 
 
+def allocate_requests(
+    requests: DataFrame,
+    products: DataFrame,
+    customers: DataFrame,
+    policy: Policy = DEFAULT_POLICY,
+    chunk: int = DEFAULT_CHUNK,
+) -> DataFrame:
+    """The outcomes of :func:`allocate_stock` beside the product_id and quantity of each request."""
+    classified = classify_requests(requests, products, customers, policy).drop("customer_id", "requested_at")
+    return allocate_classified(cut_lineage(classified), chunk)
+
+
 def allocate_stock(
     requests: DataFrame,
     products: DataFrame,
@@ -327,5 +343,4 @@ def allocate_stock(
 
     ``requests`` must hold each request_seq once (see ``distinct_requests``).
     """
-    classified = cut_lineage(classify_requests(requests, products, customers, policy))
-    return allocate_classified(classified, chunk)
+    return allocate_requests(requests, products, customers, policy, chunk).select(*OUTCOME_SCHEMA.fieldNames())

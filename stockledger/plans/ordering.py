@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stockledger.functions.money import delivery_date, money, price_with_tax
-from stockledger.operators.allocation import allocate_classified, classify_requests
+from stockledger.operators.allocation import OUTCOME_SCHEMA, allocate_classified, classify_requests
 from stockledger.operators.numbering import dense_number
 from stockledger.operators.quality import distinct_requests
 from stockledger.schemas import (
@@ -64,7 +64,7 @@ def place_orders(
     only the appended rows.
     """
     classified = cut_lineage(classify_requests(requests, products, customers, policy))
-    outcome = cut_lineage(allocate_classified(classified))
+    outcome = cut_lineage(allocate_classified(classified).select(*OUTCOME_SCHEMA.fieldNames()))
     req = classified.select("request_seq", "product_id", "customer_id", "quantity", "requested_at")
     accepted = order_price(outcome.where(F.col("status") == ACCEPTED).join(req, "request_seq"), products)
     shipped = outcome.where(F.col("status") == ACCEPTED).join(

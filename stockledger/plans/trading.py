@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stockledger.functions.money import money
-from stockledger.operators.allocation import allocate_classified, classify_requests
+from stockledger.operators.allocation import OUTCOME_SCHEMA, allocate_classified, classify_requests
 from stockledger.operators.customers import resolve_customers
 from stockledger.operators.numbering import dense_number
 from stockledger.operators.quality import distinct_requests
@@ -264,7 +264,8 @@ def _sell(t: Ledger, requests: DataFrame, run: P.PurchaseRun, days: int) -> tupl
         F.lit(True).alias("_tracked"), F.lit(_SUPPLY).alias("_forced"), F.lit(False).alias("_offer"),
         (-F.col("added")).alias("_ship"), F.lit(0).cast("long").alias("_opening"))
     classified = cut_lineage(asked.unionByName(supply, allowMissingColumns=True))
-    outcomes = cut_lineage(allocate_classified(classified).where(F.col("status") != _SUPPLY))
+    outcomes = allocate_classified(classified).where(F.col("status") != _SUPPLY)
+    outcomes = cut_lineage(outcomes.select(*OUTCOME_SCHEMA.fieldNames()))
     asked = classified.select("request_seq", "day", "product_id", "customer_id", "quantity", "requested_at")
     accepted = outcomes.where(F.col("status") == ACCEPTED).join(asked, "request_seq")
     return outcomes, cut_lineage(O.order_price(accepted, shelf, ("product_id", "day"))), shelf

@@ -130,3 +130,28 @@ def test_large_stock_with_large_orders_and_returns(spark):
     stock = {1: 50_000, 2: 20_000, 3: 10, 4: -30}
     got = _run(spark, *_frames(spark, reqs, stock), chunk=400)
     assert got == allocation_oracle([(i + 1, *r) for i, r in enumerate(reqs)], stock, {1})
+
+
+def test_chunks_stay_whole_when_joins_are_planned_anew(spark):
+    """A made-up log of busy products, whose chunks are each spread over several files. As in
+    large logs, Spark finds only while it runs that one side of a join is small."""
+    stock = dict.fromkeys(range(1, 11), 100)
+    reqs = [(1 + i % 10, 1, 1 + i % 7) for i in range(6000)]
+    r, p, c = _frames(spark, reqs, stock)
+    settings = {
+        "spark.sql.files.openCostInBytes": str(1 << 27),  # one task a file
+        "spark.sql.autoBroadcastJoinThreshold": "-1",
+        "spark.sql.adaptive.autoBroadcastJoinThreshold": "10MB",
+        "spark.sql.adaptive.coalescePartitions.enabled": "false",
+    }
+    previous = {key: spark.conf.get(key, None) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        rows = allocate_stock(r.repartition(8), p, c, chunk=200).collect()
+    finally:
+        for key, value in previous.items():
+            spark.conf.unset(key) if value is None else spark.conf.set(key, value)
+    assert len(rows) == len(reqs)
+    got = {o.request_seq: (o.status, o.shipped_units, o.stock_after) for o in rows}
+    assert got == allocation_oracle([(i + 1, *q) for i, q in enumerate(reqs)], stock, {1})
