@@ -52,9 +52,8 @@ def sell(t: Ledger, requests: DataFrame | None = None) -> DataFrame:
     lowered stock. Returns one outcome per request."""
     requests = distinct_requests(t.order_requests) if requests is None else requests
     run = O.place_orders(requests, t.products, t.customers, last_order_ids(t))
-    outcomes = cut_lineage(run.outcomes)
     t.commit({"products": run.products}, {name: getattr(run, name) for name in ORDER_TABLES}, run.last_ids)
-    return outcomes
+    return run.outcomes
 
 
 def buy(t: Ledger) -> DataFrame:

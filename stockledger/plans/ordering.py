@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stockledger.functions.money import delivery_date, money, price_with_tax
-from stockledger.operators.allocation import OUTCOME_SCHEMA, allocate_classified, classify_requests
+from stockledger.operators.allocation import allocate_classified, classify_requests
 from stockledger.operators.numbering import dense_number
 from stockledger.operators.quality import distinct_requests
 from stockledger.schemas import (
@@ -63,22 +63,24 @@ def place_orders(
     ``order_detail_id``, ``invoice_id`` and ``shipment_id``. The new tables hold
     only the appended rows.
     """
-    classified = cut_lineage(classify_requests(requests, products, customers, policy))
-    outcome = cut_lineage(allocate_classified(classified).select(*OUTCOME_SCHEMA.fieldNames()))
-    req = classified.select("request_seq", "product_id", "customer_id", "quantity", "requested_at")
-    accepted = order_price(outcome.where(F.col("status") == ACCEPTED).join(req, "request_seq"), products)
-    shipped = outcome.where(F.col("status") == ACCEPTED).join(
-        req.select("request_seq", "product_id"), "request_seq"
-    )
-    return record_orders(outcome, accepted, decrement_stock(products, shipped), last_ids, policy)
+    priced = ("retail_unit_price",)
+    classified = cut_lineage(classify_requests(requests, products, customers, policy, details=priced))
+    outcome = cut_lineage(with_total(allocate_classified(classified)))
+    shipped = outcome.where(F.col("status") == ACCEPTED)
+    return record_orders(outcome, decrement_stock(products, shipped), last_ids, policy)
 
 
 def record_orders(
-    outcome: DataFrame, accepted: DataFrame, new_products: DataFrame, last_ids: dict, policy: Policy = DEFAULT_POLICY
+    outcome: DataFrame, new_products: DataFrame, last_ids: dict, policy: Policy = DEFAULT_POLICY
 ) -> OrderRun:
-    """The orders, details, invoices and shipments of ``accepted`` requests (with their
-    ``total_amount``), numbered in request order. A column ``day`` is kept."""
-    day = [c for c in ("day",) if c in accepted.columns]
+    """The orders, details, invoices and shipments of the accepted requests in ``outcome``, which
+    holds every request with its ``total_amount``, numbered in request order. A column ``day``
+    is kept."""
+    day = [c for c in ("day",) if c in outcome.columns]
+    is_accepted = F.col("status") == ACCEPTED
+    accepted = outcome.where(is_accepted).select(
+        "request_seq", "product_id", "customer_id", "shipped_units", "requested_at", "total_amount", *day
+    )
     # dense_number materializes its range-partitioned rows; the numbering on top is
     # a broadcast join of a per-partition offset table, cheap to repeat per output.
     numbered = dense_number(accepted, "request_seq", "_n")
@@ -110,13 +112,11 @@ def record_orders(
         delivery_date(F.col("requested_at"), policy).alias("delivery_date"),
         *day,
     )
-    full = numbered.select(
-        "request_seq", "total_amount", price_with_tax(F.col("total_amount"), policy).alias("amount_including_tax"),
-        delivery_date(F.col("requested_at"), policy).alias("delivery_date"),
-    )
-    outcomes = outcome.join(full, "request_seq", "left").select(
-        "request_seq", "status", "shipped_units", "total_amount", "amount_including_tax",
-        "delivery_date",
+    total = F.when(is_accepted, F.col("total_amount"))
+    outcomes = outcome.select(
+        "request_seq", "status", "shipped_units", total.alias("total_amount"),
+        price_with_tax(total, policy).alias("amount_including_tax"),
+        F.when(is_accepted, delivery_date(F.col("requested_at"), policy)).alias("delivery_date"),
     )
     accepted_count = numbered.count()
     new_last = {k: v + accepted_count for k, v in last_ids.items()}
@@ -127,9 +127,13 @@ def order_price(requests: DataFrame, products: DataFrame, keys: tuple[str, ...]
     """Add ``total_amount``: the product's retail price, found by ``keys``, times the quantity
     asked for (free units are not charged); null for an unknown product or a null price."""
     price = products.select(*keys, "retail_unit_price")
-    return requests.join(price, list(keys), "left").withColumn(
-        "total_amount", money(F.col("retail_unit_price") * F.col("quantity"))
-    )
+    return with_total(requests.join(price, list(keys), "left"))
+
+
+def with_total(requests: DataFrame) -> DataFrame:
+    """Turn the ``retail_unit_price`` of each request into its ``total_amount``."""
+    total = money(F.col("retail_unit_price") * F.col("quantity"))
+    return requests.withColumn("total_amount", total).drop("retail_unit_price")
 
 
 def decrement_stock(products: DataFrame, shipped: DataFrame) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from stockledger.functions.money import money
-from stockledger.operators.allocation import OUTCOME_SCHEMA, allocate_classified, classify_requests
+from stockledger.operators.allocation import allocate_classified, classify_requests
 from stockledger.operators.customers import resolve_customers
 from stockledger.operators.numbering import dense_number
 from stockledger.operators.quality import distinct_requests
@@ -252,23 +252,22 @@ def _shelf_steps(products: DataFrame, changes: DataFrame) -> DataFrame:
     return steps.select("product_id", "day", "added", units.alias("units"), "last.*").drop("turn")
 
 
-def _sell(t: Ledger, requests: DataFrame, run: P.PurchaseRun, days: int) -> tuple[DataFrame, DataFrame, DataFrame]:
-    """Allocate the stock that each day's purchases leave to its requests. Returns the outcomes,
-    the accepted requests with their totals, and every day's products before sales."""
+def _sell(t: Ledger, requests: DataFrame, run: P.PurchaseRun, days: int) -> tuple[DataFrame, DataFrame]:
+    """Allocate the stock that each day's purchases leave to its requests. Returns the outcomes
+    with the total of each request, and every day's products before sales."""
     steps = cut_lineage(_shelf_steps(t.products, run.changes))
     shelf = cut_lineage(_daily(steps, "product_id", days).where(~F.col("gone")))
-    stocked = shelf.select("product_id", "day", (F.col("units") * 0).alias("units"))
-    asked = classify_requests(requests, stocked, t.customers, keys=("product_id", "day"))
+    stocked = shelf.select("product_id", "day", "retail_unit_price", (F.col("units") * 0).alias("units"))
+    asked = classify_requests(
+        requests, stocked, t.customers, keys=("product_id", "day"), details=("retail_unit_price",)
+    )
     supply = steps.where(~F.col("gone") & F.col("units").isNotNull()).select(
         F.shiftleft("day", _NUMBER_BITS).alias("request_seq"), "product_id", "day",
         F.lit(True).alias("_tracked"), F.lit(_SUPPLY).alias("_forced"), F.lit(False).alias("_offer"),
         (-F.col("added")).alias("_ship"), F.lit(0).cast("long").alias("_opening"))
     classified = cut_lineage(asked.unionByName(supply, allowMissingColumns=True))
     outcomes = allocate_classified(classified).where(F.col("status") != _SUPPLY)
-    outcomes = cut_lineage(outcomes.select(*OUTCOME_SCHEMA.fieldNames()))
-    asked = classified.select("request_seq", "day", "product_id", "customer_id", "quantity", "requested_at")
-    accepted = outcomes.where(F.col("status") == ACCEPTED).join(asked, "request_seq")
-    return outcomes, cut_lineage(O.order_price(accepted, shelf, ("product_id", "day"))), shelf
+    return cut_lineage(O.with_total(outcomes)), shelf
 
 
 def _daily_purchases(t: Ledger, log: DataFrame, run: P.PurchaseRun, days: int) -> DataFrame:
@@ -300,12 +299,13 @@ def _trade(t: Ledger, days: list[dt.date | None], purchases: DataFrame, orders:
 
     def ordered(run: P.PurchaseRun) -> DataFrame:
         sold[:] = _sell(t, asked, run, len(days))
-        return sold[1].groupBy("product_id").agg(F.min("day").alias("since"))
+        return sold[0].where(F.col("status") == ACCEPTED).groupBy("product_id").agg(F.min("day").alias("since"))
 
     run = P.apply_purchase_log(bought, t.purchases, t.products, t.sales_orders, dimensions(t), last_ids=last, ordered=ordered)
-    outcomes, accepted, shelf = sold
+    outcomes, shelf = sold
+    accepted = outcomes.where(F.col("status") == ACCEPTED)
     last_ids = last_order_ids(t)
-    made = O.record_orders(outcomes, accepted, t.products, last_ids)
+    made = O.record_orders(outcomes, t.products, last_ids)
 
     shipped = accepted.groupBy("product_id", "day").agg(F.sum("shipped_units").alias("_shipped"))
     so_far = Window.partitionBy("product_id").orderBy("day")
