@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from stockledger.llm import linear
-from stockledger.llm.texts import annotate, sampled, utf8, word_hashes, word_spans
+from stockledger.llm.texts import STRETCH_BYTES, annotate, sampled, utf8, word_hashes, word_spans
 
 PATTERNS = 256
 GROUPS = 16
@@ -55,13 +55,15 @@ def content_view(texts: pa.Array) -> np.ndarray:
     """Shares of hashed runs of three kinds of bytes, and shares of repeated words."""
     data, ends = utf8(texts)
     n, sizes = len(texts), np.maximum(np.diff(ends), 1)
-    kinds = _KINDS[data]
     runs = np.zeros((n, PATTERNS))
-    if len(data) > 2:
+    for at in range(0, len(data) - 2, STRETCH_BYTES):
+        kinds = _KINDS[data[at : at + STRETCH_BYTES + 2]]
         code = kinds[:-2] * np.uint64(65_536) + kinds[1:-1] * np.uint64(256) + kinds[2:]
         cell = (code * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(56)).astype(np.int64)
-        owner = np.repeat(np.arange(n), np.diff(ends))[:-2]
-        runs = np.bincount(owner * PATTERNS + cell, minlength=n * PATTERNS).reshape(n, PATTERNS)
+        owner = np.searchsorted(ends, np.arange(at, at + len(cell)), side="right") - 1
+        first, last = owner[0], owner[-1] + 1
+        found = np.bincount((owner - first) * PATTERNS + cell, minlength=(last - first) * PATTERNS)
+        runs[first:last] += found.reshape(-1, PATTERNS)
     starts, stops, first = word_spans(data, ends)
     words = word_hashes(data, starts, stops)
     count = np.diff(first)
@@ -86,8 +88,7 @@ def metadata_view(texts: pa.Array, source: pa.Array, lang: pa.Array) -> np.ndarr
     data, ends = utf8(texts)
     n = len(texts)
     size = np.diff(ends)
-    owner = np.repeat(np.arange(n), size)
-    lines = np.bincount(owner[data == 10], minlength=n) + 1
+    lines = np.diff(np.searchsorted(np.flatnonzero(data == 10), ends)) + 1
     words = np.diff(word_spans(data, ends)[2])
     layout = [np.log1p(size), np.log(lines), np.log1p(size / lines), size / np.maximum(words, 1)]
     return np.column_stack([_one_hot(source), _one_hot(lang), *np.minimum(layout, 50)])

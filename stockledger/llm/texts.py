@@ -111,12 +111,16 @@ def word_spans(data: np.ndarray, ends: np.ndarray) -> tuple[np.ndarray, np.ndarr
     return starts, stops, np.searchsorted(starts, ends)
 
 
+#: Bytes whose eight-byte codes are held at a time.
+STRETCH_BYTES = 1 << 18
+
+
 def _odd_powers(n: int) -> tuple[np.ndarray, np.ndarray]:
     """Powers of an odd number and of its inverse, modulo 2 ** 64."""
     base = 0x9E3779B97F4A7C15
     up, down = np.full(n, base, np.uint64), np.full(n, pow(base, -1, 1 << 64), np.uint64)
     up[:1] = down[:1] = 1
-    return np.cumprod(up, dtype=np.uint64), np.cumprod(down, dtype=np.uint64)
+    return np.cumprod(up, out=up), np.cumprod(down, out=down)
 
 
 _CODES = np.random.default_rng(20240229).integers(1, 1 << 63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -132,11 +136,20 @@ def mixed(x: np.ndarray) -> np.ndarray:
 
 
 def word_hashes(data: np.ndarray, starts: np.ndarray, stops: np.ndarray) -> np.ndarray:
-    """A 64-bit hash of each word, from running sums of its bytes' codes."""
-    up, down = _odd_powers(len(data) + 1)
-    sums = np.zeros(len(data) + 1, np.uint64)
-    np.cumsum(_CODES[data] * up[:-1], out=sums[1:])
-    return mixed((sums[stops] - sums[starts]) * down[starts] + (stops - starts).astype(np.uint64))
+    """A 64-bit hash of each word, from running sums of its bytes' codes. Words are taken in
+    stretches, or one longer word, as the sums need many times the memory of the bytes."""
+    hashes, at = np.empty(len(starts), np.uint64), 0
+    longest = min(len(data), max(STRETCH_BYTES, int((stops - starts).max(initial=0))))
+    up, down = _odd_powers(longest + 1)
+    while at < len(starts):
+        begin = starts[at]
+        to = max(at + 1, int(np.searchsorted(stops, begin + STRETCH_BYTES, side="right")))
+        first, last = starts[at:to] - begin, stops[at:to] - begin
+        sums = np.zeros(last[-1] + 1, np.uint64)
+        np.cumsum(_CODES[data[begin : stops[to - 1]]] * up[: last[-1]], out=sums[1:])
+        hashes[at:to] = mixed((sums[last] - sums[first]) * down[first] + (last - first).astype(np.uint64))
+        at = to
+    return hashes
 
 
 def crc_mod(column: str, n: int) -> Column:

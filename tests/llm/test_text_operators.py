@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import os
 import re
+import tracemalloc
 from collections import Counter
 from random import Random
 
@@ -21,6 +22,7 @@ from stockledger.llm import (
 )
 from stockledger.llm.labelled_pages import MAIN, labelled_pages
 from stockledger.llm.queries import VOCABULARY
+from stockledger.llm.texts import utf8, word_hashes, word_spans
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 DOCS = "doc_id long, text string, lang string, source string, n_chars long"
@@ -282,3 +284,18 @@ def test_a_rare_source_teaches(spark, monkeypatch):
     quality.fit(docs, labels, surest=5)
     rare = 1 + quality.crc32(b"rare") % (quality.GROUPS - 1)
     assert taught and all((pages[1][:, rare] == 1).any() for found in taught for pages, _ in found)
+
+
+def test_document_views_need_memory_for_stretches_only():
+    line = "Some words of a text made up for this test, 12 of them\n"
+    texts = pa.array([line * 30_000, None, "", line * 2, "one" * 200_000 + " more"])
+    whole = utf8(texts)
+    starts, stops, _ = word_spans(*whole)
+    alone = [word_hashes(whole[0][a:b], np.array([0]), np.array([b - a]))[0] for a, b in zip(starts[-40:], stops[-40:], strict=True)]
+    assert word_hashes(whole[0], starts, stops)[-40:].tolist() == alone
+    tracemalloc.start()
+    quality.content_view(texts)
+    quality.metadata_view(texts, pa.array([None] * 5, pa.string()), pa.array(["en"] * 5))
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 40 * len(whole[0])
