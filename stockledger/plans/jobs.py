@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from stockledger.functions.money import delivery_date, price_with_tax
 from stockledger.operators import customers as C
 from stockledger.operators import quality as Q
-from stockledger.operators.allocation import allocate_stock
+from stockledger.operators.allocation import allocate_requests, allocate_stock
 from stockledger.operators.numbering import dense_number
 from stockledger.plans import analysis as A
 from stockledger.plans import demand as D
@@ -396,9 +396,7 @@ def order_allocate_stock(spark, data_dir):
 def stockout_products(spark, data_dir):
     """Products that turned away requests for lack of stock, for reordering."""
     t = _t(spark, data_dir)
-    requests = _requests(t)
-    outcomes = allocate_stock(requests, t.products, t.customers)
-    return O.stockout_products(outcomes, requests, t.products)
+    return O.stockout_products(allocate_requests(_requests(t), t.products, t.customers), t.products)
 
 
 def assign_identity(spark, data_dir, ledger: str | None = None):

@@ -42,6 +42,7 @@ class OrderRun:
     """Everything one application of an order log produces."""
 
     outcomes: DataFrame
+    requests: DataFrame  # every request's own columns beside its status and shipped units
     sales_orders: DataFrame
     order_details: DataFrame
     invoices: DataFrame
@@ -120,7 +121,7 @@ def record_orders(
     )
     accepted_count = numbered.count()
     new_last = {k: v + accepted_count for k, v in last_ids.items()}
-    return OrderRun(outcomes, sales_orders, details, invoices, shipments, new_products, new_last)
+    return OrderRun(outcomes, outcome, sales_orders, details, invoices, shipments, new_products, new_last)
 
 
 def order_price(requests: DataFrame, products: DataFrame, keys: tuple[str, ...] = ("product_id",)) -> DataFrame:
@@ -160,20 +161,18 @@ def current_last_ids(
     }
 
 
-def stockout_products(outcomes: DataFrame, requests: DataFrame, products: DataFrame) -> DataFrame:
-    """Products that turned away at least one request for lack of stock."""
-    rejected = outcomes.where(F.col("status").isin(SHORTAGE, PROMO_SHORTAGE)).join(
-        requests.select("request_seq", "product_id", "quantity"), "request_seq"
-    )
-    known = products.select("product_id").distinct()
+def stockout_products(outcomes: DataFrame, products: DataFrame) -> DataFrame:
+    """Products that turned away at least one request for lack of stock. ``outcomes`` holds the
+    product_id and quantity of each request."""
     return (
-        rejected.join(known, "product_id", "left_semi")
+        outcomes.where(F.col("status").isin(SHORTAGE, PROMO_SHORTAGE))
         .groupBy("product_id")
         .agg(
             F.count(F.lit(1)).alias("rejected_requests"),
             F.sum("quantity").cast("long").alias("rejected_units"),
             F.min("request_seq").alias("first_rejected_seq"),
         )
+        .join(products.select("product_id"), "product_id", "left_semi")
     )
 
 

@@ -59,10 +59,9 @@ def restock_stockouts(
     product, from the source of its first purchase. Products of unknown stock are left alone.
     ``purchased_at`` defaults to the time of the run."""
     t = open_ledger(spark, data_dir, ledger)
-    requests = distinct_requests(t.order_requests)
-    run = O.place_orders(requests, t.products, t.customers, last_order_ids(t))
+    run = O.place_orders(distinct_requests(t.order_requests), t.products, t.customers, last_order_ids(t))
     products = cut_lineage(run.products)
-    wanted = O.stockout_products(run.outcomes, requests, products).where(F.col("rejected_units") > 0)
+    wanted = O.stockout_products(run.requests, products).where(F.col("rejected_units") > 0)
     source = t.purchases.select(
         "purchase_id", "supplier_id", "category_id", "brand_id", "item_id", "unit_price"
     )

@@ -126,6 +126,12 @@ def test_allocation_and_stockouts_match_loop(spark, data_root, folder):
     assert got == want
 
 
+def test_stockouts_read_the_request_log_once(spark, data_root):
+    """The log was read for the allocation; what is left to do needs only its outcomes."""
+    files = J.stockout_products(spark, f"{data_root}/sf0.001").inputFiles()
+    assert files and not any("order_requests" in f for f in files)
+
+
 def test_restart_after_a_stop_inside_a_batch(spark, data_root):
     """A stop after some of a batch's tables were written, before its commit: the
     restart redoes that batch over the partial files."""
