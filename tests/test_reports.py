@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import pytest
 
+from stockledger.plans import jobs as J
 from stockledger.plans import reports as R
 from stockledger.sources.tables import Tables
 from tests.oracle import assert_same
@@ -144,3 +145,15 @@ def test_orders_with_totals_above_zero(small):
 
 def test_details_outside_the_middle_range_keep_missing_orders(small):
     assert _values(R.join_right(*small[1:]), "order_id", "total_amount") == [(1, 100), (2, 100), (3, 0), (None, 900)]
+
+
+def test_orders_of_a_busy_product_are_not_sorted_in_one_task(spark, data_root, capsys):
+    held = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(held)
+    spark.conf.set(held, "-1")
+    try:
+        J.revenue_by_category(spark, f"{data_root}/sf0.001").explain()
+    finally:
+        spark.conf.set(held, before)
+    joins = [line for line in capsys.readouterr().out.splitlines() if "Join [product_id" in line]
+    assert joins and all("ShuffledHashJoin" in line for line in joins)
