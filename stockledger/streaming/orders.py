@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from stockledger.operators.allocation import OUTCOME_SCHEMA, allocate_stock
+from stockledger.operators.allocation import OUTCOME_SCHEMA, allocate_requests
 from stockledger.operators.quality import distinct_requests
 from stockledger.plans.reports import offer_notice
 from stockledger.schemas import ACCEPTED, DEFAULT_POLICY, SCHEMAS, Policy
@@ -31,6 +31,7 @@ REQUESTS = SCHEMAS["order_requests"]
 STOCK = T.StructType(
     [T.StructField("product_id", T.LongType()), T.StructField("units", T.IntegerType())]
 )
+OF_PRODUCTS = T.StructType([*OUTCOME_SCHEMA.fields, T.StructField("product_id", T.LongType())])
 STOCK_BUCKETED = T.StructType(list(STOCK.fields) + [T.StructField("bucket", T.LongType())])
 HOURLY = T.StructType(
     [
@@ -47,12 +48,11 @@ def _new_requests(
     """The batch's requests, each once, less those earlier batches already wrote
     under ``written_root``, and the new high-water request_seq; None for an empty
     batch."""
-    rows = distinct_requests(batch)
-    hi = rows.agg(F.max("request_seq")).first()[0]
+    hi = batch.agg(F.max("request_seq")).first()[0]
     if hi is None:
         return None
     previous = None if state is None else state.get("high_water")
-    new = B.unseen(rows, written_root, written_schema, batch_id, previous)
+    new = B.unseen(distinct_requests(batch), written_root, written_schema, batch_id, previous)
     return new, B.next_high_water(previous, hi)
 
 
@@ -137,12 +137,12 @@ def allocation_batch(
                 {r[0] for r in new.select(_bucket(F.col("product_id"), buckets)).distinct().collect()}
             )
             stock = _read_stock(spark, {b: layout[str(b)] for b in touched if str(b) in layout})
-        outcomes = allocate_stock(new, stock, customers, policy)
+        # The product of each request is stored with its outcome, to lower the stock by.
+        outcomes = allocate_requests(new, stock, customers, policy).select(*OF_PRODUCTS.fieldNames())
         path = B.write_batch(outcomes, outcomes_root, batch_id)
-        written = spark.read.schema(OUTCOME_SCHEMA).parquet(path)
         taken = (
-            written.where(F.col("status") == ACCEPTED)
-            .join(new.select("request_seq", "product_id"), "request_seq")
+            spark.read.schema(OF_PRODUCTS).parquet(path)
+            .where(F.col("status") == ACCEPTED)
             .groupBy("product_id")
             .agg(F.sum("shipped_units").alias("_taken"))
         )

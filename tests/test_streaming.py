@@ -75,6 +75,8 @@ def test_allocation_stream(spark, data_root):
     assert got.count() == got.select("request_seq").distinct().count()
     requests = distinct_requests(t.order_requests)
     want = allocate_stock(requests, t.products, t.customers)
+    stored = spark.read.parquet(f"{root}/outcomes").select("request_seq", "product_id")
+    assert norm_rows(stored.collect()) == norm_rows(requests.select("request_seq", "product_id").collect())
     assert norm_rows(got.collect()) == norm_rows(want.collect())
     shipped = want.where("status = 'accepted'").join(requests.select("request_seq", "product_id"), "request_seq")
     closing = decrement_stock(t.products, shipped).select("product_id", "units")
