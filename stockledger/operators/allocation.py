@@ -218,7 +218,7 @@ def _walk(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         products, starts, ships = (batch[c].to_numpy().tolist() for c in ("product_id", "_start", "_ship"))
         keys = zip(products, batch["_chunk"].to_numpy().tolist(), strict=True) if "_chunk" in batch.schema.names else products
-        fixed = batch["_forced"].is_valid().to_pylist()
+        fixed = batch["_forced"].is_valid().to_numpy(zero_copy_only=False).tolist()
         before = []
         for key, start, ship, is_fixed in zip(keys, starts, ships, fixed, strict=True):
             stock = left.get(key, start)
