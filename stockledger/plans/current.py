@@ -50,10 +50,15 @@ def issued(last_ids: dict, **tables: DataFrame) -> dict:
 def sell(t: Ledger, requests: DataFrame | None = None) -> DataFrame:
     """Apply order requests (the order log by default) and commit the new orders and the
     lowered stock. Returns one outcome per request."""
+    return sales_run(t, requests).outcomes
+
+
+def sales_run(t: Ledger, requests: DataFrame | None = None) -> O.OrderRun:
+    """:func:`sell`, with all that it produced."""
     requests = distinct_requests(t.order_requests) if requests is None else requests
     run = O.place_orders(requests, t.products, t.customers, last_order_ids(t))
     t.commit({"products": run.products}, {name: getattr(run, name) for name in ORDER_TABLES}, run.last_ids)
-    return run.outcomes
+    return run
 
 
 def buy(t: Ledger) -> DataFrame:

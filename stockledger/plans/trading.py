@@ -19,9 +19,9 @@ from stockledger.plans import ordering as O
 from stockledger.plans import purchasing as P
 from stockledger.plans import reports as R
 from stockledger.plans.current import (
-    ORDER_TABLES, buy, dimensions, issued, last_order_ids, last_purchase_ids, open_ledger, sell,
+    ORDER_TABLES, buy, dimensions, issued, last_order_ids, last_purchase_ids, open_ledger, sales_run, sell,
 )
-from stockledger.schemas import ACCEPTED, PROMO_SHORTAGE, SHORTAGE
+from stockledger.schemas import ACCEPTED, PROMO_SHORTAGE, SCHEMAS, SHORTAGE
 from stockledger.sources.ledger import Ledger, StaleTables, stored_schema
 from stockledger.sources.tables import cut_lineage, default_timestamp, update_where
 
@@ -101,11 +101,9 @@ def serve_backorders(spark: SparkSession, data_dir: str, ledger: str | None = No
     """Sell the order log, apply the purchase log, then offer again what was refused for lack of
     stock, in request order. One row per request offered again, with its status each time."""
     t = open_ledger(spark, data_dir, ledger)
-    requests = cut_lineage(distinct_requests(t.order_requests))
-    first = sell(t, requests).where(F.col("status").isin(SHORTAGE, PROMO_SHORTAGE))
-    first = first.select("request_seq", F.col("status").alias("first_status"))
+    refused = sales_run(t).requests.where(F.col("status").isin(SHORTAGE, PROMO_SHORTAGE))
+    again = refused.select(*SCHEMAS["order_requests"].fieldNames(), F.col("status").alias("first_status"))
     buy(t)
-    again = cut_lineage(requests.join(first, "request_seq"))
     second = sell(t, again).select("request_seq", F.col("status").alias("second_status"), "shipped_units", "total_amount")
     return again.join(second, "request_seq").select(
         "request_seq", "product_id", "first_status", "second_status", "shipped_units", "total_amount"

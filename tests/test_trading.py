@@ -5,11 +5,12 @@ from __future__ import annotations
 import pytest
 from pyspark.sql import functions as F
 
+from stockledger.operators.quality import distinct_requests
 from stockledger.plans import jobs, trading
 from stockledger.plans import ordering as O
 from stockledger.plans import purchasing as P
 from stockledger.plans import reports as R
-from stockledger.plans.current import dimensions, issued, last_order_ids, last_purchase_ids
+from stockledger.plans.current import dimensions, issued, last_order_ids, last_purchase_ids, sales_run
 from stockledger.sources.ledger import Ledger
 from stockledger.sources.tables import Tables, cut_lineage, new_output_path
 from tests.oracle import norm_rows
@@ -240,3 +241,12 @@ def test_no_requests_give_no_closing_line(spark, few_days):
     assert trading.trading_days(spark, folder).count() == 0
     rows = trading.concurrent_trading(spark, folder).collect()
     assert [r.committed for r in rows] == [True, False, True] and len({r.units_after for r in rows}) == 1
+
+
+def test_a_run_keeps_the_columns_of_each_request(spark, data_dir):
+    """Later steps find products and quantities there, so they need not read the log again."""
+    t = Ledger(spark, data_dir, new_output_path(spark, "ledger"))
+    log = distinct_requests(t.order_requests)
+    kept = sales_run(t).requests
+    assert norm_rows(kept.select(log.columns).collect()) == norm_rows(log.collect())
+    assert not any("order_requests" in f for f in kept.inputFiles())
