@@ -146,8 +146,7 @@ def archive_orders(spark: SparkSession, data_dir: str, ledger: str | None = None
         cutoff = t.sales_orders.agg(F.date_trunc("year", F.max("ordered_at"))).first()[0]
     month = F.trunc("ordered_at", "month").alias("order_month")
     past = cut_lineage(t.sales_orders.where(F.col("ordered_at") < F.lit(cutoff)).select("order_id", month))
-    details = t.order_details.join(past, "order_id")
-    named = cut_lineage(details.select("order_detail_id", "order_month"))
+    named = cut_lineage(t.order_details.join(past, "order_id").select("order_detail_id", "order_month", "total_amount"))
     moved = {
         "sales_orders": (past.select("order_id"), "order_id"),
         "order_details": (past.select("order_id"), "order_id"),
@@ -155,7 +154,7 @@ def archive_orders(spark: SparkSession, data_dir: str, ledger: str | None = None
     }
     summary = cut_lineage(
         past.groupBy("order_month").agg(F.count("*").alias("orders"))
-        .join(details.groupBy("order_month").agg(F.count("*").alias("details"), F.sum("total_amount").alias("_total")), "order_month", "left")
+        .join(named.groupBy("order_month").agg(F.count("*").alias("details"), F.sum("total_amount").alias("_total")), "order_month", "left")
         .join(t.shipments.join(named, "order_detail_id").groupBy("order_month").agg(F.count("*").alias("shipments")), "order_month", "left")
         .select("order_month", "orders", *(F.coalesce(c, F.lit(0)).alias(c) for c in ("details", "shipments")),
                 money(F.coalesce("_total", F.lit(0))).alias("total_amount"))
