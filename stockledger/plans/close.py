@@ -84,12 +84,10 @@ def close_day(
     )
     restocked = cut_lineage(prun.products)
     bought = cut_lineage(prun.bought)
-    requests = distinct_requests(order_requests)
     ids = O.current_last_ids(sales_orders, order_details, shipments)
-    orun = O.place_orders(requests, restocked, customers, ids, policy)
+    orun = O.place_orders(distinct_requests(order_requests), restocked, customers, ids, policy)
     shipped = (
-        orun.outcomes.where(F.col("status") == ACCEPTED)
-        .join(requests.select("request_seq", "product_id"), "request_seq")
+        orun.requests.where(F.col("status") == ACCEPTED)
         .groupBy("product_id")
         .agg(F.sum("shipped_units").alias("shipped"))
     )
