@@ -104,6 +104,7 @@ class Ledger(Tables):
     ) -> None:
         """Write the next version: whole new tables, rows added to tables, and ``state``.
         Raises :class:`StaleTables` and leaves nothing behind if another job was faster."""
+        self._check_current(self.version + 1)
         folder = self.new_folder()
         files: dict[str, list[str]] = {}
         for changes, keep in ((replaced or {}, False), (appended or {}, True)):
@@ -118,13 +119,17 @@ class Ledger(Tables):
             self._entry(1)[1].delete(path, True)
             raise
 
+    def _check_current(self, version: int) -> None:
+        path, store = self._entry(version)
+        if store.exists(path):
+            raise StaleTables(f"version {version} of {self.root} was written by another job")
+
     def enter(self, files: dict[str, list[str]], state: dict | None = None) -> None:
         """Make written ``files`` of some tables the next version."""
         version = self.version + 1
         files, state = {**self._files, **files}, {**self.state, **(state or {})}
+        self._check_current(version)
         path, store = self._entry(version)
-        if store.exists(path):
-            raise StaleTables(f"version {version} of {self.root} was written by another job")
         try:
             out = store.create(path, False)  # fails if the file exists
         except Exception as err:

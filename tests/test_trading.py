@@ -11,6 +11,7 @@ from stockledger.plans import ordering as O
 from stockledger.plans import purchasing as P
 from stockledger.plans import reports as R
 from stockledger.plans.current import dimensions, issued, last_order_ids, last_purchase_ids, sales_run
+from stockledger.sources import ledger
 from stockledger.sources.ledger import Ledger
 from stockledger.sources.tables import Tables, cut_lineage, new_output_path
 from tests.oracle import norm_rows
@@ -243,6 +244,15 @@ def test_no_requests_give_no_closing_line(spark, few_days):
     assert [r.committed for r in rows] == [True, False, True] and len({r.units_after for r in rows}) == 1
 
 
+def test_a_late_job_writes_no_tables(spark, few_days, monkeypatch):
+    root = new_output_path(spark, "ledger")
+    late = Ledger(spark, few_days, root)
+    Ledger(spark, few_days, root).commit(state={"order_id": 1})
+    monkeypatch.setattr(ledger, "write_table", lambda *_: pytest.fail("written in vain"))
+    with pytest.raises(ledger.StaleTables):
+        late.commit({"products": late.products})
+
+
 def test_a_run_keeps_the_columns_of_each_request(spark, data_dir):
     """Later steps find products and quantities there, so they need not read the log again."""
     t = Ledger(spark, data_dir, new_output_path(spark, "ledger"))
