@@ -427,7 +427,7 @@ def place_orders_restart(spark, data_dir, batches: int = 4, run: str | None = No
     """The order flow in committed batches; returns the final stock. After a stop, a call with
     the same ``run`` goes on after the last committed batch."""
     t = _t(spark, data_dir)
-    requests = _requests(t)
+    requests = t.order_requests
     lo, hi = requests.agg(F.min("request_seq"), F.max("request_seq")).first()
     span = max(1, ((hi or 0) - (lo or 0)) // batches + 1)
     ids = O.current_last_ids(t.sales_orders, t.order_details, t.shipments)

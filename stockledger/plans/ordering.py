@@ -219,7 +219,7 @@ def run_in_batches(
     :class:`BatchStop` after that many batches in this call, to simulate a stop.
     """
     reqs = distinct_requests(requests)
-    bounds = reqs.agg(F.min("request_seq"), F.max("request_seq")).first()
+    bounds = requests.agg(F.min("request_seq"), F.max("request_seq")).first()
     commits = _committed(spark, root)
     if commits:
         state = json.loads(commits[-1].state)
