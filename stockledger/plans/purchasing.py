@@ -505,7 +505,7 @@ def apply_purchase_log(
     dims: dict[str, DataFrame],
     policy: Policy = DEFAULT_POLICY,
     last_ids: dict | None = None,
-    ordered: Callable[[PurchaseRun], DataFrame] | None = None,
+    ordered: Callable[[PurchaseRun, DataFrame], DataFrame] | None = None,
 ) -> PurchaseRun:
     """Apply a landed purchase log (see :func:`land_purchase_requests`) in request order.
 
@@ -518,10 +518,10 @@ def apply_purchase_log(
 
     An order for a product blocks its deletion. Which orders there are may depend on the log
     itself: they may name products that it creates, or be placed between its days (column
-    ``day`` of ``landed``). ``ordered`` then gives for a run the product_id and ``since``, the
-    first day after whose purchases each was ordered. The log is replayed until the blocked
-    Deletes are those that its own orders block; each replay settles at least the earliest
-    one that was wrong.
+    ``day`` of ``landed``). ``ordered`` then gives, for a run and the products whose purchase
+    some Delete names, the product_id and ``since``, the first day after whose purchases each
+    was ordered. The log is replayed until the blocked Deletes are those that its own orders
+    block; each replay settles at least the earliest one that was wrong.
     """
     history = ordered is not None
     landed = cut_lineage(landed if "day" in landed.columns else landed.withColumn("day", F.lit(0).cast("long")))
@@ -761,8 +761,11 @@ def apply_purchase_log(
         if settled_now:
             return run
         made = run.created.join(inserts.select("request_seq", "purchase_id"), "request_seq").select("product_id", "purchase_id")
-        orders = old_orders.unionByName(ordered(run)) if ordered else old_orders
-        found = cut_lineage(blocking(owned.unionByName(made), orders))
+        owners, orders = owned.unionByName(made), old_orders
+        if ordered:
+            at_risk = owners.join(deletes, "purchase_id", "left_semi").select("product_id").distinct()
+            orders = orders.unionByName(ordered(run, cut_lineage(at_risk)))
+        found = cut_lineage(blocking(owners, orders))
         differing = found.unionByName(blocked).groupBy("purchase_id", "day").count().where(F.col("count") == 1)
         if differing.limit(1).count() == 0:
             return run

@@ -234,6 +234,32 @@ def _daily(steps: DataFrame, key: str, days: int) -> DataFrame:
     return held.withColumn("day", F.explode(F.sequence("day", "_until"))).drop("_until")
 
 
+class _Blocks:
+    """Blocks of 1, 2, 4, ... days, by which a table is stored for every day without repeating the
+    rows that stay the same: a row goes into the few blocks that make up the days it holds for,
+    and the table of a day is made up of the blocks around that day. Block 1 holds all days;
+    blocks 2 n and 2 n + 1 are the halves of block n."""
+
+    def __init__(self, days: int):
+        self.levels = range((days - 1).bit_length() + 1)
+        self.size = 1 << self.levels[-1]  # also the block of day 0 alone
+
+    def around(self, day: int) -> list[int]:
+        return [self.size + day >> level for level in self.levels]
+
+    def of(self, steps: DataFrame, key: str) -> DataFrame:
+        """``steps`` (one row for each key and day with a change) in each ``block`` of the days
+        until the next one."""
+        later = F.lead("day").over(Window.partitionBy(key).orderBy("day"))
+        held = steps.withColumn("_until", F.coalesce(later, F.lit(self.size)))
+        blocks = []
+        for level in self.levels:
+            start = F.shiftright(F.col("day") + self.size + (1 << level) - 1, level)
+            end = F.shiftright(F.col("_until") + self.size, level)
+            blocks += [F.when((start < end) & (start % 2 == 1), start), F.when((start < end) & (end % 2 == 1), end - 1)]
+        return held.withColumn("block", F.explode(F.array_compact(F.array(*blocks)))).drop("_until", "day")
+
+
 def _shelf_steps(products: DataFrame, changes: DataFrame) -> DataFrame:
     """For each product and day with a purchase that changed it: the units ``added``, those
     bought so far (``units``, null once unknown), its price, and whether it is ``gone``."""
@@ -248,11 +274,10 @@ def _shelf_steps(products: DataFrame, changes: DataFrame) -> DataFrame:
     return steps.select("product_id", "day", "added", units.alias("units"), "last.*").drop("turn")
 
 
-def _sell(t: Ledger, requests: DataFrame, run: P.PurchaseRun, days: int) -> tuple[DataFrame, DataFrame]:
-    """Allocate the stock that each day's purchases leave to its requests. Returns the outcomes
-    with the total of each request, and every day's products before sales."""
-    steps = cut_lineage(_shelf_steps(t.products, run.changes))
-    shelf = cut_lineage(_daily(steps, "product_id", days).where(~F.col("gone")))
+def _sell(t: Ledger, requests: DataFrame, steps: DataFrame, days: int) -> DataFrame:
+    """Allocate the stock that each day's purchases leave (see :func:`_shelf_steps`) to its
+    requests. Returns the outcomes with the total of each request."""
+    shelf = _daily(steps, "product_id", days).where(~F.col("gone"))
     stocked = shelf.select("product_id", "day", "retail_unit_price", (F.col("units") * 0).alias("units"))
     asked = classify_requests(
         requests, stocked, t.customers, keys=("product_id", "day"), details=("retail_unit_price",)
@@ -263,11 +288,24 @@ def _sell(t: Ledger, requests: DataFrame, run: P.PurchaseRun, days: int) -> tupl
         (-F.col("added")).alias("_ship"), F.lit(0).cast("long").alias("_opening"))
     classified = cut_lineage(asked.unionByName(supply, allowMissingColumns=True))
     outcomes = allocate_classified(classified).where(F.col("status") != _SUPPLY)
-    return cut_lineage(O.with_total(outcomes)), shelf
+    return cut_lineage(O.with_total(outcomes))
+
+
+def _stock_steps(steps: DataFrame, accepted: DataFrame) -> DataFrame:
+    """The products after each day that changed them, by purchases (``steps``) or by sales."""
+    shipped = accepted.groupBy("product_id", "day").agg(F.sum("shipped_units").alias("_shipped"))
+    values = F.struct("product_name", "purchase_id", "units", "retail_unit_price", "gone")
+    bought = steps.select("product_id", "day", values.alias("_bought"))
+    so_far = Window.partitionBy("product_id").orderBy("day")
+    changed = bought.join(shipped, ["product_id", "day"], "full").select(
+        "product_id", "day", F.last("_bought", ignorenulls=True).over(so_far).alias("_bought"),
+        F.coalesce(F.sum("_shipped").over(so_far), F.lit(0)).alias("_sold"),
+    )
+    return changed.select("product_id", "day", "_bought.*", "_sold").withColumn("units", F.col("units") - F.col("_sold"))
 
 
-def _daily_purchases(t: Ledger, log: DataFrame, run: P.PurchaseRun, days: int) -> DataFrame:
-    """The purchases table after each day: new rows, and old ones as updated until then."""
+def _purchase_steps(t: Ledger, log: DataFrame, run: P.PurchaseRun) -> DataFrame:
+    """The purchases after each day that changed them: new rows, and old ones as updated until then."""
     values = ["category_id", "brand_id", "item_id", "units", "unit_price"]
     made = ["supplier_id", "purchased_at"]
     start = F.lit(-1).cast("long").alias("request_seq"), F.lit(0).cast("long").alias("day")
@@ -279,7 +317,7 @@ def _daily_purchases(t: Ledger, log: DataFrame, run: P.PurchaseRun, days: int) -
     first = Window.partitionBy("purchase_id").orderBy("request_seq")
     rows = rows.select("purchase_id", "day", "request_seq", *values, *(F.first(c).over(first).alias(c) for c in made))
     steps = rows.groupBy("purchase_id", "day").agg(F.max_by(F.struct(*made, *values), "request_seq").alias("row"))
-    return _daily(steps, "purchase_id", days).select("day", "purchase_id", "row.*")
+    return steps.select("day", "purchase_id", "row.*")
 
 
 def _total(column) -> Column:
@@ -290,31 +328,34 @@ def _trade(t: Ledger, days: list[dt.date | None], purchases: DataFrame, orders:
     """Some days at once, each day's purchases before its orders. Their tables are written
     together and then entered one version a day."""
     calendar = t.spark.createDataFrame(list(enumerate(days)), "day long, date date")
-    bought, asked = (cut_lineage(_turns(log, calendar)) for log in (purchases, orders))
-    last, sold = last_purchase_ids(t), []
+    bought, asked = cut_lineage(_turns(purchases, calendar)), _turns(orders, calendar)
+    last = last_purchase_ids(t)
 
-    def ordered(run: P.PurchaseRun) -> DataFrame:
-        sold[:] = _sell(t, asked, run, len(days))
-        return sold[0].where(F.col("status") == ACCEPTED).groupBy("product_id").agg(F.min("day").alias("since"))
+    def ordered(run: P.PurchaseRun, products: DataFrame) -> DataFrame:
+        # Products sell independently of each other, so these few can be sold by themselves.
+        stock, changes, requests = (df.join(products, "product_id", "left_semi") for df in (t.products, run.changes, asked))
+        outcomes = _sell(t, requests, cut_lineage(_shelf_steps(stock, changes)), len(days))
+        return outcomes.where(F.col("status") == ACCEPTED).groupBy("product_id").agg(F.min("day").alias("since"))
 
     run = P.apply_purchase_log(bought, t.purchases, t.products, t.sales_orders, dimensions(t), last_ids=last, ordered=ordered)
-    outcomes, shelf = sold
+    steps = cut_lineage(_shelf_steps(t.products, run.changes))
+    outcomes = _sell(t, asked, steps, len(days))
     accepted = outcomes.where(F.col("status") == ACCEPTED)
     last_ids = last_order_ids(t)
     made = O.record_orders(outcomes, t.products, last_ids)
 
-    shipped = accepted.groupBy("product_id", "day").agg(F.sum("shipped_units").alias("_shipped"))
-    so_far = Window.partitionBy("product_id").orderBy("day")
-    left = F.col("units") - F.coalesce(F.sum("_shipped").over(so_far), F.lit(0))
-    stock = shelf.join(shipped, ["product_id", "day"], "left").withColumn("units", left)
-
-    folder = t.new_folder()
-    tables = {"products": stock, "purchases": _daily_purchases(t, bought, run, len(days))}
-    tables |= {name: getattr(made, name) for name in ORDER_TABLES}
-    for name, df in tables.items():
-        typed = df.select("day", *[F.col(f.name).cast(f.dataType) for f in stored_schema(name).fields])
-        typed.write.partitionBy("day").parquet(f"{folder}/{name}")
-    closing = t.spark.read.schema(stored_schema("products").add("day", "long")).parquet(f"{folder}/products")
+    folder, blocks = t.new_folder(), _Blocks(len(days))
+    tables = {
+        "products": blocks.of(_stock_steps(steps, accepted), "product_id").where(~F.col("gone")),
+        "purchases": blocks.of(_purchase_steps(t, bought, run), "purchase_id"),
+    }
+    for name, df in (tables | {name: getattr(made, name) for name in ORDER_TABLES}).items():
+        part = "block" if name in tables else "day"
+        typed = df.select(part, *[F.col(f.name).cast(f.dataType) for f in stored_schema(name).fields])
+        typed.write.partitionBy(part).parquet(f"{folder}/{name}")
+    units = t.spark.read.schema(stored_schema("products").add("block", "long")).parquet(f"{folder}/products").groupBy("block").agg(_total("units").alias("units"))
+    around = t.spark.createDataFrame([(day, block) for day in range(len(days)) for block in blocks.around(day)], "day long, block long")
+    closing = around.join(units, "block")
 
     accepts = F.col("status") == ACCEPTED
     # One row for each day in each of these.
@@ -330,11 +371,11 @@ def _trade(t: Ledger, days: list[dt.date | None], purchases: DataFrame, orders:
     lines = cut_lineage(lines.withColumn("revenue", F.coalesce("revenue", money(F.lit(0)))))
     typed = lines.select("day", *[F.col(f.name).cast(f.dataType) for f in stored_schema("closings").fields])
     typed.write.partitionBy("day").parquet(f"{folder}/closings")
-    held = {name: {r.day for r in t.spark.read.parquet(f"{folder}/{name}").select("day").distinct().collect()}
-            for name in ("products", "purchases")}
+    # At most two blocks for each day.
+    held = {name: {r.block for r in t.spark.read.parquet(f"{folder}/{name}").select("block").distinct().collect()} for name in tables}
     for line in sorted(lines.collect(), key=lambda r: r.day):
         part = f"day={line.day}"
-        files = {name: [f"{folder}/{name}/{part}"] if line.day in held[name] else [] for name in held}
+        files = {name: [f"{folder}/{name}/block={block}" for block in blocks.around(line.day) if block in held[name]] for name in held}
         files["closings"] = [*t.files("closings"), f"{folder}/closings/{part}"]
         if line.orders:
             files |= {name: [*t.files(name), f"{folder}/{name}/{part}"] for name in ORDER_TABLES}

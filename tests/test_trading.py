@@ -143,6 +143,18 @@ def test_days_at_once_equal_days_one_by_one(spark, few_days):
     assert first.products.agg(F.sum("units")).first()[0] == lines[0][-1]
 
 
+def test_rows_that_stay_the_same_are_stored_once_for_all_days(spark):
+    days = 35
+    changes = [(1, 0, "a"), (2, 0, "b"), (2, 7, "c"), (2, 8, "d"), (3, 34, "e")]
+    blocks = trading._Blocks(days)
+    stored = blocks.of(spark.createDataFrame(changes, "id long, day long, value string"), "id").collect()
+    assert [r.id for r in stored].count(1) == 1 and len(stored) < days
+    for day in range(days):
+        last = {key: value for key, since, value in changes if since <= day}
+        table = [(r.id, r.value) for r in stored if r.block in blocks.around(day)]
+        assert sorted(table) == sorted(last.items())
+
+
 def test_trading_days_resume_after_a_stop(spark, few_days, monkeypatch):
     trade, calls = trading._trade, []
 
