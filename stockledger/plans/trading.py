@@ -41,14 +41,16 @@ def sales_report_refresh(spark: SparkSession, data_dir: str, ledger: str | None
     """Sell the order log, store the new orders and lowered stock, and give the sales report
     over old and new orders, published as ``vw_product_order_details``.
 
-    The ledger keeps the report's totals, so the next refresh reads only the orders added
-    since. New orders never share an id with old details."""
+    The ledger keeps the report's totals, so the next refresh reads only the orders that other
+    jobs have added since. New orders never share an id with old details, so their totals come
+    straight from the sale."""
     t = open_ledger(spark, data_dir, ledger)
-    sell(t)
     rows, known = uncounted(t, t.state.get("counted", {}))
     totals = R.sales_totals(t.products, rows["sales_orders"], rows["order_details"])
-    counted = {name: t.files(name) for name in rows}
-    t.commit({"sales_totals": R.added_totals(t.sales_totals, totals) if known else totals}, state={"counted": counted})
+    sold = sales_run(t).requests.where(F.col("status") == ACCEPTED)
+    new = R.sold_totals(t.products, sold.select("product_id", F.col("shipped_units").alias("quantity"), "total_amount"))
+    totals = R.added_totals(totals.unionByName(t.sales_totals) if known else totals, new)
+    t.commit({"sales_totals": totals}, state={"counted": {name: t.files(name) for name in rows}})
     return R.publish_view(t.sales_totals.drop("total_amount"), "vw_product_order_details")
 
 

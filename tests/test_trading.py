@@ -58,6 +58,18 @@ def test_a_refresh_reads_only_the_orders_added_since(spark, few_days):
     assert not trading.uncounted(t, t.state["counted"])[1]
 
 
+def test_a_refresh_looks_up_no_details_of_the_orders_it_sells(spark, few_days, monkeypatch):
+    root, totals, read = new_output_path(spark, "ledger"), R.sales_totals, []
+
+    def noted(*tables):
+        read.extend(file for table in tables for file in table.inputFiles())
+        return totals(*tables)
+
+    monkeypatch.setattr(R, "sales_totals", noted)
+    trading.sales_report_refresh(spark, few_days, root)
+    assert read and not any(root in file for file in read)
+
+
 def test_the_snapshot_outlasts_its_session_and_later_sales(spark, few_days):
     root = new_output_path(spark, "ledger")
     copy = norm_rows(jobs.product_snapshot(spark, few_days, root).collect())
